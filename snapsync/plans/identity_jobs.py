@@ -44,3 +44,47 @@ def shared_email_conflicts(spark: SparkSession, base: str) -> DataFrame:
 def identity_clusters(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return G.identity_clusters(spark, t.table("mirror_users"), t.table("staff"))
+
+
+# Reference SQL (DuckDB) stating what the queries above return; the normal
+# form of an address is the trimmed, lower-cased text.
+
+LINK_CANDIDATES_SQL = r"""
+WITH um AS (SELECT DISTINCT lower(regexp_replace(mail, '^\s+|\s+$', '', 'g')) AS m
+            FROM mirror_users WHERE employee_id = 0)
+SELECT id, email, match_mail FROM (
+  SELECT id, email, dismissed, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS match_mail FROM staff) s
+WHERE NOT dismissed AND match_mail <> '' AND match_mail IN (SELECT m FROM um)
+"""
+
+USERS_LINKED_SQL = r"""
+WITH a AS (
+  SELECT nm, max(id) AS sid FROM (
+    SELECT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS nm, id FROM staff WHERE NOT dismissed) x
+  WHERE nm <> '' GROUP BY nm)
+SELECT u.id, u.login, u.firstname, u.lastname, u.mail,
+       CASE WHEN u.employee_id = 0 AND a.sid IS NOT NULL THEN a.sid ELSE u.employee_id END AS employee_id
+FROM mirror_users u LEFT JOIN a ON a.nm = lower(regexp_replace(u.mail, '^\s+|\s+$', '', 'g'))
+"""
+
+UNMATCHED_STAFF_SQL = r"""
+SELECT s.id, s.email, CASE WHEN s.nm IS NULL OR s.nm = '' THEN 'no_email' ELSE 'no_account' END AS reason
+FROM (SELECT *, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS nm FROM staff) s
+WHERE NOT s.dismissed
+  AND NOT EXISTS (SELECT 1 FROM mirror_users u WHERE u.employee_id = s.id)
+  AND (s.nm IS NULL OR s.nm = '' OR NOT EXISTS (
+       SELECT 1 FROM mirror_users u WHERE lower(regexp_replace(u.mail, '^\s+|\s+$', '', 'g')) = s.nm))
+"""
+
+SHARED_EMAIL_CONFLICTS_SQL = r"""
+WITH sn AS (SELECT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS nm, id, dismissed FROM staff),
+un AS (SELECT lower(regexp_replace(mail, '^\s+|\s+$', '', 'g')) AS nm, id FROM mirror_users),
+s AS (SELECT nm AS mail, list_sort(list(id)) AS staff_ids, count(*) FILTER (WHERE NOT dismissed) AS active_staff,
+             max(id) FILTER (WHERE NOT dismissed) AS linked_to
+      FROM sn WHERE nm IS NOT NULL AND nm <> '' GROUP BY nm),
+u AS (SELECT nm AS mail, list_sort(list(id)) AS user_ids FROM un WHERE nm IS NOT NULL AND nm <> '' GROUP BY nm)
+SELECT coalesce(s.mail, u.mail) AS mail, coalesce(s.staff_ids, []::BIGINT[]) AS staff_ids,
+       coalesce(s.active_staff, 0) AS active_staff, coalesce(u.user_ids, []::BIGINT[]) AS user_ids, s.linked_to
+FROM s FULL JOIN u ON s.mail = u.mail
+WHERE len(coalesce(s.staff_ids, []::BIGINT[])) >= 2 OR len(coalesce(u.user_ids, []::BIGINT[])) >= 2
+"""

@@ -131,3 +131,83 @@ def retract_deleted_entries(spark: SparkSession, base: str, out: str | None = No
     run.write("mirror_entries", entries_after)
     run.commit({"tables": ["work_ledger", "mirror_entries"]})
     return result
+
+
+# Reference SQL (DuckDB or Spark SQL over views named like the tables), used
+# as independent statements of what the queries above return.
+
+PENDING_ENTRIES_SQL = """
+SELECT id, issue_id, user_id, hours, spent_on, ledger_id
+FROM mirror_entries WHERE NOT deleted AND NOT posted
+"""
+
+ENRICHED_PENDING_ENTRIES_SQL = """
+SELECT e.id, i.work_order_id, e.spent_on AS work_date, e.hours, s.user_name AS who, e.comments
+FROM mirror_entries e
+JOIN mirror_issues i ON e.issue_id = i.id
+LEFT JOIN mirror_users u ON u.id = e.user_id AND u.employee_id <> 0
+LEFT JOIN staff s ON s.id = u.employee_id
+WHERE NOT e.deleted AND NOT e.posted
+"""
+
+RETRACTION_CANDIDATES_SQL = """
+SELECT id, ledger_id FROM mirror_entries e
+WHERE deleted AND NOT retracted AND ledger_id > 0
+  AND EXISTS (SELECT 1 FROM mirror_issues i WHERE i.id = e.issue_id)
+"""
+
+LEDGER_AFTER_RETRACTION_SQL = f"""
+SELECT * FROM work_ledger l
+WHERE NOT EXISTS (SELECT 1 FROM ({RETRACTION_CANDIDATES_SQL}) c WHERE c.ledger_id = l.id)
+"""
+
+TIME_ENTRIES_AFTER_RETRACTION_SQL = f"""
+SELECT e.id, e.issue_id, e.user_id, e.user_name, e.activity_id, e.activity_name, e.hours, e.comments,
+       e.spent_on, e.created_on, e.updated_on, e.deleted, e.posted, e.ledger_id,
+       e.retracted OR c.id IS NOT NULL AS retracted
+FROM mirror_entries e LEFT JOIN ({RETRACTION_CANDIDATES_SQL}) c ON c.id = e.id
+"""
+
+UNPOSTABLE_ENTRIES_SQL = """
+SELECT id, issue_id, CASE WHEN issue_id = 0 THEN 'no_issue' ELSE 'issue_not_mirrored' END AS reason,
+       hours, spent_on
+FROM mirror_entries e
+WHERE NOT deleted AND NOT posted AND NOT EXISTS (SELECT 1 FROM mirror_issues i WHERE i.id = e.issue_id)
+"""
+
+DUPLICATE_LEDGER_POSTINGS_SQL = """
+WITH d AS (
+  SELECT source_entry_id, count(*) AS copies, min(id) AS keep_id FROM work_ledger
+  WHERE source_entry_id IS NOT NULL GROUP BY source_entry_id HAVING count(*) >= 2)
+SELECT l.id, l.source_entry_id, d.copies, l.id = d.keep_id AS keep
+FROM work_ledger l JOIN d ON d.source_entry_id = l.source_entry_id
+"""
+
+LEDGER_RECONCILIATION_SQL = """
+WITH t AS (SELECT * FROM work_ledger WHERE source_entry_id IS NOT NULL),
+per AS (SELECT source_entry_id AS entry_id, count(*) AS ledger_rows FROM t GROUP BY source_entry_id),
+found AS (
+  SELECT e.id AS entry_id, 'missing_row' AS issue FROM mirror_entries e
+  WHERE e.posted AND NOT e.retracted AND e.ledger_id > 0 AND NOT EXISTS (SELECT 1 FROM t WHERE t.id = e.ledger_id)
+  UNION
+  SELECT p.entry_id, 'unflagged_row' FROM per p LEFT JOIN mirror_entries e ON e.id = p.entry_id
+  WHERE e.id IS NULL OR NOT e.posted
+  UNION
+  SELECT entry_id, 'double_posting' FROM per WHERE ledger_rows >= 2
+  UNION
+  SELECT e.id, 'hours_differ' FROM mirror_entries e JOIN t ON t.id = e.ledger_id
+  WHERE e.ledger_id > 0 AND e.hours IS DISTINCT FROM t.hours)
+SELECT f.entry_id, f.issue, coalesce(p.ledger_rows, 0) AS ledger_rows
+FROM found f LEFT JOIN per p ON p.entry_id = f.entry_id
+"""
+
+LEDGER_REFERENCE_CHECK_SQL = """
+SELECT id, 'no_work_order' AS problem, work_order_id AS value FROM work_ledger
+WHERE work_order_id IS NULL OR work_order_id = 0
+UNION ALL
+SELECT id, 'unknown_work_order', work_order_id FROM work_ledger l
+WHERE work_order_id <> 0 AND NOT EXISTS (SELECT 1 FROM work_orders w WHERE w.id = l.work_order_id)
+UNION ALL
+SELECT id, 'unknown_entry', source_entry_id FROM work_ledger l
+WHERE source_entry_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM mirror_entries e WHERE e.id = l.source_entry_id)
+"""

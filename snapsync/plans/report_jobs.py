@@ -48,3 +48,59 @@ def unlinked_user_hours(spark: SparkSession, base: str) -> DataFrame:
 def orphan_entry_references(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return R.orphan_entry_references(t.table("mirror_entries"), t.table("mirror_users"), t.table("mirror_issues"))
+
+
+# Reference SQL (DuckDB) stating what the reports above return.
+
+ACTIVITY_HOURS_SHARE_SQL = """
+WITH g AS (SELECT activity_id, min(activity_name) AS activity_name, CAST(sum(hours) AS DECIMAL(28,4)) AS hours,
+                  count(*) AS entries
+           FROM mirror_entries WHERE NOT deleted AND hours IS NOT NULL GROUP BY activity_id)
+SELECT activity_id, activity_name, hours, entries,
+       CAST(hours AS DOUBLE) / (SELECT CAST(sum(hours) AS DOUBLE) FROM g) AS share
+FROM g
+"""
+
+LEDGER_HOURS_BY_WORK_ORDER_MONTH_SQL = """
+SELECT work_order_id, CAST(date_trunc('month', work_date) AS DATE) AS month,
+       CAST(sum(hours) AS DECIMAL(28,4)) AS hours, count(*) AS rows, count(source_entry_id) AS from_tracker
+FROM work_ledger GROUP BY 1, 2
+"""
+
+WEEKLY_HOURS_PER_USER_SQL = """
+SELECT user_id, CAST(date_trunc('week', spent_on) AS DATE) AS week_start,
+       CAST(coalesce(sum(hours), 0) AS DECIMAL(28,4)) AS hours, count(*) AS entries
+FROM mirror_entries WHERE NOT deleted AND spent_on IS NOT NULL GROUP BY 1, 2
+"""
+
+LATE_LOGGED_ENTRIES_SQL = """
+SELECT id, user_id, spent_on, created_on,
+       CAST(CAST(timezone('UTC', created_on) AS DATE) - spent_on AS INTEGER) AS lag_days
+FROM mirror_entries
+WHERE NOT deleted AND spent_on IS NOT NULL AND created_on IS NOT NULL
+  AND CAST(timezone('UTC', created_on) AS DATE) - spent_on > 7
+"""
+
+TOP_ISSUES_BY_HOURS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY hours DESC, issue_id) AS INTEGER) AS rank, issue_id, hours, entries
+FROM (SELECT issue_id, CAST(sum(hours) AS DECIMAL(28,4)) AS hours, count(*) AS entries FROM mirror_entries
+      WHERE NOT deleted AND issue_id <> 0 AND hours IS NOT NULL GROUP BY issue_id) g
+QUALIFY rank <= 10
+"""
+
+UNLINKED_USER_HOURS_SQL = """
+SELECT e.user_id, bool_or(u.id IS NOT NULL) AS known, count(*) AS entries,
+       CAST(sum(e.hours) AS DECIMAL(28,4)) AS hours,
+       CAST(coalesce(sum(e.hours) FILTER (WHERE e.posted), 0) AS DECIMAL(28,4)) AS posted_hours
+FROM mirror_entries e LEFT JOIN mirror_users u ON u.id = e.user_id
+WHERE NOT e.deleted AND (u.id IS NULL OR u.employee_id = 0)
+GROUP BY e.user_id
+"""
+
+ORPHAN_ENTRY_REFERENCES_SQL = """
+SELECT id, 'unknown_user' AS problem, user_id AS ref_id, deleted FROM mirror_entries e
+WHERE NOT EXISTS (SELECT 1 FROM mirror_users u WHERE u.id = e.user_id)
+UNION ALL
+SELECT id, 'unknown_issue', issue_id, deleted FROM mirror_entries e
+WHERE issue_id <> 0 AND NOT EXISTS (SELECT 1 FROM mirror_issues i WHERE i.id = e.issue_id)
+"""
