@@ -17,7 +17,8 @@ from snapsync.functions import (parse_date, parse_decimal, parse_instant, parse_
                                 text_or_empty)
 from snapsync.sources.pages import SLOT_META
 
-SLOT_ORDER = F.struct(*[F.col(c) for c in SLOT_META])
+def slot_order() -> Column:
+    return F.struct(*[F.col(c) for c in SLOT_META])
 
 
 def latest_per_key(slots: DataFrame, key: str, order: list[str] | None = None) -> DataFrame:
@@ -231,7 +232,7 @@ def repeated_feed_keys(records_by_feed: dict[str, DataFrame]) -> DataFrame:
         g = (keyed_slots(rec).groupBy("key").agg(
             F.count(F.lit(1)).alias("slots"),
             F.count_distinct(F.struct(F.col("id"), *[F.col(c) for c in content])).alias("versions"),
-            F.max_by("page_offset", SLOT_ORDER).alias("last_page_offset"))
+            F.max_by("page_offset", slot_order()).alias("last_page_offset"))
             .where(F.col("slots") >= 2)
             .select(F.lit(name).alias("feed"), F.col("key").alias("id"), "slots", "versions",
                     "last_page_offset"))
