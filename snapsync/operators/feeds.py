@@ -147,7 +147,7 @@ def _feed_facts(parsed: DataFrame, feed: str) -> DataFrame:
                       F.when(F.col("well_formed"), F.filter(ids, lambda i: i.isNotNull()))
                       .otherwise(F.array().cast("array<bigint>")))
     return parsed.select(F.lit(feed).alias("feed"), "total_count", "well_formed",
-                         F.posexplode(values).alias("pos", "value")).select(
+                         F.posexplode_outer(values).alias("pos", "value")).select(
         "feed", F.when(F.col("pos") == 0, F.lit("p")).otherwise(F.lit("i")).alias("kind"), "value",
         F.when(F.col("pos") == 0, F.col("total_count")).alias("total_count"),
         (F.col("well_formed") & (F.col("pos") == 0)).alias("good_page"))

@@ -20,9 +20,23 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Spread landings over all task slots when the scan yields fewer splits.
+
+    Parsing XML bodies costs far more CPU than moving them, and a landing
+    table written as a few large row groups would otherwise be parsed by a
+    few tasks.  A large table already scans as many splits, and then this is
+    a no-op (no shuffle is added).
+    """
+    slots = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < slots:
+        return pages.repartition(slots)
+    return pages
+
+
 def read_landings(spark: SparkSession, base: str, feed: str) -> DataFrame:
     """Landed pages of one feed ('users', 'issues' or 'time_entries')."""
-    return spark.read.schema(schemas.PAGES).parquet(table_path(base, schemas.PAGE_TABLES[feed]))
+    return spread_for_parsing(spark.read.schema(schemas.PAGES).parquet(table_path(base, schemas.PAGE_TABLES[feed])))
 
 
 def table_scan(spark: SparkSession, source: str, columns=None, where=None, *, table: str | None = None,

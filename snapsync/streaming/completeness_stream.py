@@ -37,7 +37,7 @@ def landing_facts(landings: DataFrame, feed: str) -> DataFrame:
         F.when(F.col("well_formed"), F.transform(ids, lambda i: F.struct(F.lit("i").alias("kind"), i.alias("value"))))
         .otherwise(F.array().cast("array<struct<kind:string,value:bigint>>")),
     )
-    return parsed.select(F.lit(feed).alias("feed"), F.explode(facts).alias("f")).select(
+    return parsed.select(F.lit(feed).alias("feed"), F.explode_outer(facts).alias("f")).select(
         "feed", F.col("f")["kind"].alias("kind"), F.col("f")["value"].alias("value"))
 
 
