@@ -12,14 +12,19 @@ from snapsync.sources.tables import read_landings, read_table
 
 
 class Tables:
-    """State tables and landed pages under ``base`` (``<name>.parquet`` each)."""
+    """State tables and landed pages under ``base`` (``<name>.parquet`` each).
 
-    def __init__(self, spark: SparkSession, base: str):
+    ``state`` optionally names another folder for the six state tables, such
+    as the snapshot folder of a previous run.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, state: str | None = None):
         self.spark = configure(spark)
         self.base = base
+        self.state = state or base
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base, name)
+        return read_table(self.spark, self.state, name)
 
     def landings(self, feed: str) -> DataFrame:
         return read_landings(self.spark, self.base, feed)

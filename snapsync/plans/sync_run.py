@@ -42,9 +42,13 @@ def _flag_changes(before: DataFrame, after: DataFrame, col: str) -> int:
 
 
 def sync_all(spark: SparkSession, base: str, out: str | None = None, as_of: dt.date = DEFAULT_AS_OF,
-             hours_per_point: int = PL.HOURS_PER_POINT) -> tuple[RunFolder, dict]:
-    """Run every stage over the tables under ``base``; returns the run folder and stage counts."""
-    t = Tables(spark, base)
+             hours_per_point: int = PL.HOURS_PER_POINT, state: str | None = None) -> tuple[RunFolder, dict]:
+    """Run every stage over the landings under ``base`` and the state tables under ``state``.
+
+    ``state`` defaults to ``base``; pass a previous run's ``tables`` folder to
+    continue from it.  Returns the run folder and the stage counts.
+    """
+    t = Tables(spark, base, state)
     run = RunFolder(spark, out or fresh_folder(spark, "sync_all"))
     counts: dict[str, int] = {}
 

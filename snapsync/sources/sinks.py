@@ -22,7 +22,12 @@ class RunFolder:
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self.root}/tables/{name}"
+        return f"{self.root}/tables/{name}.parquet"
+
+    @property
+    def tables(self) -> str:
+        """Folder of this run's snapshots, readable as the state of a next run."""
+        return f"{self.root}/tables"
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as snapshot ``name`` and return it read back (lineage cut)."""
