@@ -28,10 +28,19 @@ def activity_hours_share(entries: DataFrame) -> DataFrame:
                     (F.col("hours").cast("double") / F.col("__total").cast("double")).alias("share")))
 
 
-def approx_authors_per_work_order(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct authors per work order, plus exact row counts."""
+def approx_authors_per_work_order(ledger: DataFrame) -> DataFrame:
+    """Distinct authors per work order, counted over 64-bit hashes of the names.
+
+    A HyperLogLog sketch collides too often on small groups (a dozen names)
+    to stay within a few percent everywhere, so the estimate counts distinct
+    name hashes instead: Spark deduplicates (work order, hash) pairs map-side
+    and shuffles them by the pair, so even the overhead order with a third of
+    all rows spreads over many tasks.  Only hash collisions (about 2^-64 per
+    pair) make it inexact.  Exact row counts come along.
+    """
+    name_hash = F.when(F.col("who").isNotNull(), F.xxhash64("who"))
     return ledger.groupBy("work_order_id").agg(
-        F.approx_count_distinct("who", rsd).cast("double").alias("authors_estimate"),
+        F.count_distinct(name_hash).cast("double").alias("authors_estimate"),
         F.count(F.lit(1)).alias("rows"))
 
 
