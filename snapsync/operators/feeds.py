@@ -54,55 +54,110 @@ ENTRY_TYPING = [
 USER_TYPING = [(c, text_or_empty, c) for c in schemas.USER_FEED_COLUMNS]
 
 
-def _typed(latest: DataFrame, typing) -> DataFrame:
+def _typed(latest: DataFrame, typing, keep: list[str]) -> DataFrame:
     values, checks = [], []
     for name, parser, raw in typing:
         value, ok = parser(F.col(raw))
         values.append(value.alias(name))
         checks.append((name, ok))
-    return latest.select(F.col("key").alias("id"), *values, _first_failure(checks).alias("reject_field"),
-                         F.col("id").alias("raw_id"), *SLOT_META)
+    return latest.select(F.col("key").alias("id"), *values, F.lit(True).alias("in_scope"),
+                         _first_failure(checks).alias("reject_field"), F.col("id").alias("raw_id"), *SLOT_META,
+                         *keep)
+
+
+def _typed_issues(latest: DataFrame, keep: list[str]) -> DataFrame:
+    work_order = parse_key(F.col("work_order_raw"))
+    points, points_ok = parse_decimal(F.col("story_points_raw"), missing_as=0)
+    return latest.select(
+        F.col("key").alias("id"), work_order.alias("work_order_id"), points.alias("story_points"),
+        work_order.isNotNull().alias("in_scope"),
+        F.when(work_order.isNotNull() & ~points_ok, F.lit("story_points")).alias("reject_field"),
+        F.col("id").alias("raw_id"), *SLOT_META, *keep)
+
+
+def type_versions(latest: DataFrame, feed: str, keep: list[str] | None = None) -> DataFrame:
+    """Type the chosen version of each key.
+
+    Output: ``id`` and the typed feed columns, ``in_scope`` (issues only can
+    be out of the work-order scope, which is not a rejection),
+    ``reject_field`` (the first column that fails to parse, NULL when the
+    version types), ``raw_id``, the slot position and any ``keep`` columns.
+    Blank story points count as 0; reference ids default to 0; text
+    defaults to ''.
+    """
+    keep = keep or []
+    if feed == "issues":
+        return _typed_issues(latest, keep)
+    return _typed(latest, ENTRY_TYPING if feed == "time_entries" else USER_TYPING, keep)
+
+
+def typed_versions(records: DataFrame, feed: str) -> DataFrame:
+    """Last version per integer id, typed (see ``type_versions``)."""
+    return type_versions(latest_per_key(keyed_slots(records), "key"), feed)
 
 
 def typed_entry_versions(records: DataFrame) -> DataFrame:
-    """Last version per entry id, typed, with ``reject_field`` (NULL when it types)."""
-    return _typed(latest_per_key(keyed_slots(records), "key"), ENTRY_TYPING)
+    return typed_versions(records, "time_entries")
 
 
 def typed_user_versions(records: DataFrame) -> DataFrame:
-    return _typed(latest_per_key(keyed_slots(records), "key"), USER_TYPING)
+    return typed_versions(records, "users")
 
 
 def typed_issue_versions(records: DataFrame) -> DataFrame:
-    """Last version per issue id with its work-order scope and story-point typing.
+    return typed_versions(records, "issues")
 
-    An issue whose work-order text is not a non-negative integer is out of
-    scope (``in_scope`` false); that is not a rejection.  Blank story points
-    count as 0; other text that is not a decimal rejects the issue.
-    """
-    latest = latest_per_key(keyed_slots(records), "key")
-    work_order = parse_key(F.col("work_order_raw"))
-    points, points_ok = parse_decimal(F.col("story_points_raw"), missing_as=0)
-    return latest.select(
-        F.col("key").alias("id"), work_order.alias("work_order_id"), points.alias("story_points"),
-        work_order.isNotNull().alias("in_scope"),
-        F.when(work_order.isNotNull() & ~points_ok, F.lit("story_points")).alias("reject_field"),
-        F.col("id").alias("raw_id"), *SLOT_META)
+
+def feed_of_versions(versions: DataFrame, feed: str) -> DataFrame:
+    """The typed feed: in-scope, non-rejected versions with an id."""
+    cols = {"users": schemas.USER_FEED_COLUMNS, "issues": schemas.ISSUE_FEED_COLUMNS,
+            "time_entries": schemas.ENTRY_FEED_COLUMNS}[feed]
+    return (versions.where(F.col("id").isNotNull() & F.col("in_scope") & F.col("reject_field").isNull())
+            .select("id", *cols))
 
 
 def typed_entry_feed(records: DataFrame) -> DataFrame:
-    v = typed_entry_versions(records)
-    return v.where(F.col("reject_field").isNull()).select("id", *schemas.ENTRY_FEED_COLUMNS)
+    return feed_of_versions(typed_entry_versions(records), "time_entries")
 
 
 def typed_user_feed(records: DataFrame) -> DataFrame:
-    v = typed_user_versions(records)
-    return v.select("id", *schemas.USER_FEED_COLUMNS)
+    return feed_of_versions(typed_user_versions(records), "users")
 
 
 def typed_issue_feed(records: DataFrame) -> DataFrame:
-    v = typed_issue_versions(records)
-    return v.where(F.col("in_scope") & F.col("reject_field").isNull()).select("id", *schemas.ISSUE_FEED_COLUMNS)
+    return feed_of_versions(typed_issue_versions(records), "issues")
+
+
+def slot_groups(records: DataFrame, feed: str) -> DataFrame:
+    """Typed versions plus keyless slots, from one aggregation over the slots.
+
+    Keyed slots group by their integer id (last version wins); a keyless slot
+    groups by its own position, and ``copies`` counts identical keyless slots
+    from repeated landings.  Rejects and the typed feed can both be read off
+    this one result, so the pages are parsed once.
+    """
+    key = parse_key(F.col("id"))
+    keyless = key.isNull()
+    group = F.struct(key.alias("k"), *[F.when(keyless, F.col(c)).alias(c) for c in SLOT_META])
+    rest = records.columns
+    best = F.max_by(F.struct(*[F.col(c) for c in rest]), slot_order())
+    g = (records.groupBy(group.alias("__g"))
+         .agg(best.alias("__v"), F.count(F.lit(1)).alias("copies"))
+         .select(F.col("__g")["k"].alias("key"), *[F.col("__v")[c].alias(c) for c in rest], "copies"))
+    return type_versions(g, feed, keep=["copies"])
+
+
+def rejects_of_groups(groups: DataFrame, feed: str) -> DataFrame:
+    """Quarantine rows of one feed from ``slot_groups``: keyless slots and rejected versions."""
+    no_key = F.col("id").isNull()
+    reason = F.when(no_key, F.lit("no_key")).when(F.col("in_scope") & F.col("reject_field").isNotNull(),
+                                                  F.lit("bad_value"))
+    repeat = F.array_repeat(F.lit(1), F.when(no_key, F.col("copies").cast("int")).otherwise(F.lit(1)))
+    return (groups.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select(F.lit(feed).alias("feed"), *SLOT_META, "raw_id", "reason",
+                    F.when(no_key, F.lit("")).otherwise(F.col("reject_field")).alias("field"),
+                    F.explode(repeat).alias("__copy"))
+            .drop("__copy"))
 
 
 def keyless_slots(records: DataFrame, feed: str) -> DataFrame:
@@ -119,11 +174,9 @@ def rejected_versions(versions: DataFrame, feed: str) -> DataFrame:
 
 def feed_rejects(user_records: DataFrame, issue_records: DataFrame, entry_records: DataFrame) -> DataFrame:
     """Quarantine rows for all three feeds: keyless slots and rejected last versions."""
-    return (keyless_slots(user_records, "users")
-            .unionByName(keyless_slots(issue_records, "issues"))
-            .unionByName(rejected_versions(typed_issue_versions(issue_records), "issues"))
-            .unionByName(keyless_slots(entry_records, "time_entries"))
-            .unionByName(rejected_versions(typed_entry_versions(entry_records), "time_entries")))
+    return (rejects_of_groups(slot_groups(user_records, "users"), "users")
+            .unionByName(rejects_of_groups(slot_groups(issue_records, "issues"), "issues"))
+            .unionByName(rejects_of_groups(slot_groups(entry_records, "time_entries"), "time_entries")))
 
 
 def present_ids(records: DataFrame) -> DataFrame:

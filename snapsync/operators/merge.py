@@ -33,12 +33,15 @@ def changed_rows(feed: DataFrame, mirror: DataFrame, cols: list[str], key: str =
 
 
 def upsert(mirror: DataFrame, feed: DataFrame, feed_cols: list[str], defaults: dict,
-           key: str = "id") -> DataFrame:
+           key: str = "id", markers: bool = False) -> DataFrame:
     """Insert new keys, overwrite feed columns of known keys, keep local state.
 
     A presence marker decides which side a value comes from, so a NULL in the
     feed overwrites a mirror value.  Mirror rows absent from the feed are kept
-    unchanged; state columns of new keys take ``defaults``.
+    unchanged; state columns of new keys take ``defaults``.  With ``markers``
+    the result also has boolean ``__new`` and ``__changed`` columns (feed key
+    unknown to the mirror; known key whose feed values differ, null-safely),
+    so a job can count changes while it writes the result.
     """
     f = feed.select(key, *[F.col(c).alias(f"__f_{c}") for c in feed_cols], F.lit(True).alias("__in_feed"))
     m = mirror.withColumn("__in_mirror", F.lit(True))
@@ -53,6 +56,13 @@ def upsert(mirror: DataFrame, feed: DataFrame, feed_cols: list[str], defaults: d
         else:
             default = F.lit(defaults.get(c)).cast(field.dataType)
             out.append(F.when(F.col("__in_mirror"), F.col(c)).otherwise(default).alias(c))
+    if markers:
+        same = F.lit(True)
+        for c in feed_cols:
+            same = same & F.col(f"__f_{c}").eqNullSafe(F.col(c))
+        in_feed = F.coalesce(F.col("__in_feed"), F.lit(False))
+        in_mirror = F.coalesce(F.col("__in_mirror"), F.lit(False))
+        out += [(in_feed & ~in_mirror).alias("__new"), (in_feed & in_mirror & ~same).alias("__changed")]
     return j.select(*out)
 
 

@@ -154,13 +154,7 @@ def _classified(t: Tables, e: Entity) -> DataFrame:
     'new', 'changed', 'unchanged', 'rejected' (last version rejected) for feed
     ids; 'absent' for mirror ids the feed no longer holds.
     """
-    rec = t.records(e.feed)
-    if e.name == "users":
-        v = FD.typed_user_versions(rec).withColumn("in_scope", F.lit(True))
-    elif e.name == "issues":
-        v = FD.typed_issue_versions(rec)
-    else:
-        v = FD.typed_entry_versions(rec).withColumn("in_scope", F.lit(True))
+    v = FD.typed_versions(t.records(e.feed), e.name)
     v = v.select("id", "in_scope", "reject_field", *[F.col(c).alias(f"__f_{c}") for c in e.feed_cols],
                  F.lit(True).alias("__in_feed"))
     m = t.table(e.mirror).select("id", *e.feed_cols, F.lit(True).alias("__in_mirror"))

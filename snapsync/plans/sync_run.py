@@ -25,7 +25,8 @@ from snapsync.operators import merge as M
 from snapsync.operators import planning as PL
 from snapsync.plans.inputs import Tables
 from snapsync.plans.planning_jobs import DEFAULT_AS_OF
-from snapsync.plans.sync import ENTRIES, ISSUES, USERS, typed_feed
+from snapsync.plans.sync import ENTRIES, ISSUES, USERS
+from snapsync.sources import pages as P
 from snapsync.session import fresh_folder
 from snapsync.sources.sinks import RunFolder
 
@@ -36,9 +37,8 @@ STAGES = ["users_new", "users_changed", "issues_new", "issues_changed", "entries
           "entries_retracted", "ledger_added", "ledger_removed", "orders_replanned"]
 
 
-def _flag_changes(before: DataFrame, after: DataFrame, col: str) -> int:
-    b = before.select("id", F.col(col).alias("__b"))
-    return after.join(b, "id", "left").where(~F.col(col).eqNullSafe(F.col("__b"))).count()
+def _count(c=None):
+    return F.count(F.lit(1)) if c is None else F.count_if(c)
 
 
 def sync_all(spark: SparkSession, base: str, out: str | None = None, as_of: dt.date = DEFAULT_AS_OF,
@@ -47,69 +47,90 @@ def sync_all(spark: SparkSession, base: str, out: str | None = None, as_of: dt.d
 
     ``state`` defaults to ``base``; pass a previous run's ``tables`` folder to
     continue from it.  Returns the run folder and the stage counts.
+
+    Counts are observed while the snapshots are written (no extra passes).
+    State flags only ever go from false to true and links from 0 to an id,
+    so the number of rows a stage changes is the difference of its flag
+    counts before and after.
     """
     t = Tables(spark, base, state)
     run = RunFolder(spark, out or fresh_folder(spark, "sync_all"))
     counts: dict[str, int] = {}
 
-    recs = {f: run.write(f"records_{f}", t.records(f)) for f in t.feeds}
-    run.write("feed_rejects", FD.feed_rejects(recs["users"], recs["issues"], recs["time_entries"]))
-    completeness = run.write("feed_completeness", FD.feed_completeness(
-        {f: t.parsed(f) for f in t.feeds}, {f: t.landings(f) for f in t.feeds}))
-
-    mirrors = {e.name: t.table(e.mirror) for e in (USERS, ISSUES, ENTRIES)}
-    upserted = {}
-    for e, prefix in ((USERS, "users"), (ISSUES, "issues"), (ENTRIES, "entries")):
-        feed = run.write(f"typed_{e.name}", typed_feed(recs[e.feed], e))
-        counts[f"{prefix}_new"] = M.new_rows(feed, mirrors[e.name]).count()
-        counts[f"{prefix}_changed"] = M.changed_rows(feed, mirrors[e.name], e.feed_cols).count()
-        upserted[e.name] = M.upsert(mirrors[e.name], feed, e.feed_cols, e.defaults)
-
-    counts["entries_rejected"] = (FD.typed_entry_versions(recs["time_entries"])
-                                  .where(F.col("reject_field").isNotNull()).count())
+    pages = {f: run.write(f"pages_{f}", t.parsed(f), {"landings": _count(),
+                                                      "malformed": _count(~F.col("well_formed"))})
+             for f in t.feeds}
+    versions = {}
+    for f in t.feeds:
+        records = P.records_of_parsed(pages[f], P.SPECS[f])
+        bad = F.col("id").isNotNull() & F.col("in_scope") & F.col("reject_field").isNotNull()
+        versions[f] = run.write(f"versions_{f}", FD.slot_groups(records, f), {"rejected": _count(bad)})
+    counts["entries_rejected"] = run.metrics["versions_time_entries"]["rejected"]
+    run.write("feed_rejects", FD.rejects_of_groups(versions["users"], "users")
+              .unionByName(FD.rejects_of_groups(versions["issues"], "issues"))
+              .unionByName(FD.rejects_of_groups(versions["time_entries"], "time_entries")))
+    completeness = run.write("feed_completeness", FD.feed_completeness(pages, pages))
     complete = bool(completeness.where(F.col("feed") == "time_entries").first()["complete"])
     counts["entry_feed_complete"] = int(complete)
 
-    users_up = run.write("_users_upserted", upserted["users"])
-    users = run.write("mirror_users", ID.link_identities(users_up, t.table("staff")))
-    counts["users_linked"] = _flag_changes(users_up, users, "employee_id")
+    upserted = {}
+    for e, prefix, flags in ((USERS, "users", {"linked": F.col("employee_id") != 0}),
+                             (ISSUES, "issues", {}),
+                             (ENTRIES, "entries", {"deleted": F.col("deleted"), "posted": F.col("posted"),
+                                                   "retracted": F.col("retracted")})):
+        feed = FD.feed_of_versions(versions[e.feed], e.feed)
+        up = M.upsert(t.table(e.mirror), feed, e.feed_cols, e.defaults, markers=True)
+        metrics = {"new": _count(F.col("__new")), "changed": _count(F.col("__changed")),
+                   **{k: _count(c) for k, c in flags.items()}}
+        upserted[e.name] = run.write(f"_{prefix}_upserted", up, metrics)
+        counts[f"{prefix}_new"] = run.metrics[f"_{prefix}_upserted"]["new"]
+        counts[f"{prefix}_changed"] = run.metrics[f"_{prefix}_upserted"]["changed"]
+
+    users = run.write("mirror_users", ID.link_identities(upserted["users"], t.table("staff")),
+                      {"linked": _count(F.col("employee_id") != 0)})
+    counts["users_linked"] = run.metrics["mirror_users"]["linked"] - run.metrics["_users_upserted"]["linked"]
     issues = run.write("mirror_issues", upserted["issues"])
     staff = run.write("staff", t.table("staff"))
 
-    entries_up = run.write("_entries_upserted", upserted["time_entries"])
+    before = run.metrics["_entries_upserted"]
+    entries = upserted["time_entries"]
     ledger = t.table("work_ledger")
+    ledger_rows = ledger.count()
     if complete:
-        entries_del = run.write("_entries_soft_deleted",
-                                M.soft_delete(entries_up, FD.present_ids(recs["time_entries"])))
-        counts["entries_deleted"] = _flag_changes(entries_up, entries_del, "deleted")
-        enriched = L.enrich_entries(entries_del, users, staff, issues)
-        added = run.write("_ledger_added", L.new_ledger_rows(enriched, ledger,
-                                                             L.next_ledger_base(ledger, entries_del)))
+        present = versions["time_entries"].where(F.col("id").isNotNull()).select("id")
+        entries = run.write("_entries_soft_deleted", M.soft_delete(entries, present),
+                            {"deleted": _count(F.col("deleted"))})
+        counts["entries_deleted"] = run.metrics["_entries_soft_deleted"]["deleted"] - before["deleted"]
+        enriched = L.enrich_entries(entries, users, staff, issues)
+        added = run.write("_ledger_added", L.new_ledger_rows(enriched, ledger, L.next_ledger_base(ledger, entries)),
+                          {"rows": _count()})
+        counts["ledger_added"] = run.metrics["_ledger_added"]["rows"]
+        ledger_rows += counts["ledger_added"]
         ledger = ledger.unionByName(added)
-        entries_posted = run.write("_entries_posted", L.mark_posted(entries_del, ledger))
-        counts["entries_posted"] = _flag_changes(entries_del, entries_posted, "posted")
-        counts["ledger_added"] = added.count()
+        entries = run.write("_entries_posted", L.mark_posted(entries, ledger), {"posted": _count(F.col("posted"))})
+        counts["entries_posted"] = run.metrics["_entries_posted"]["posted"] - before["posted"]
     else:
         log.warning("time-entry feed incomplete: soft delete and posting skipped")
-        entries_posted = entries_up
         counts.update(entries_deleted=0, entries_posted=0, ledger_added=0)
 
-    cand = L.retraction_candidates(entries_posted, issues)
-    ledger_after, entries_after = L.retract(entries_posted, ledger, cand)
-    ledger_final = run.write("work_ledger", ledger_after)
-    entries_final = run.write("mirror_entries", entries_after)
-    counts["entries_retracted"] = _flag_changes(entries_posted, entries_final, "retracted")
-    counts["ledger_removed"] = ledger.count() - ledger_final.count()
+    cand = L.retraction_candidates(entries, issues)
+    ledger_after, entries_after = L.retract(entries, ledger, cand)
+    run.write("work_ledger", ledger_after, {"rows": _count()})
+    run.write("mirror_entries", entries_after, {"retracted": _count(F.col("retracted"))})
+    counts["entries_retracted"] = run.metrics["mirror_entries"]["retracted"] - before["retracted"]
+    counts["ledger_removed"] = ledger_rows - run.metrics["work_ledger"]["rows"]
 
     drift = run.write("_plan_drift", PL.plan_drift(t.table("work_orders"),
-                                                   PL.planned_hours_rollup(issues, hours_per_point)))
+                                                   PL.planned_hours_rollup(issues, hours_per_point)),
+                      {"rows": _count()})
     run.write("work_orders", PL.apply_planned_hours(t.table("work_orders"), drift, as_of))
-    counts["orders_replanned"] = drift.count()
+    counts["orders_replanned"] = run.metrics["_plan_drift"]["rows"]
 
     stage_rows = [(s, int(counts[s])) for s in STAGES]
     run.write("stage_counts", spark.createDataFrame(stage_rows, "stage string, rows bigint"))
     run.commit({"tables": ["mirror_users", "mirror_issues", "mirror_entries", "staff", "work_ledger",
-                           "work_orders"], "counts": counts})
+                           "work_orders"], "counts": counts, "landings": {
+                               f: run.metrics[f"pages_{f}"] for f in t.feeds}})
     return run, counts
 
 

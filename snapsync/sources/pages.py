@@ -94,22 +94,28 @@ def parse_landings(pages: DataFrame, spec: FeedSpec) -> DataFrame:
                     F.col("page")[spec.record_tag].alias("records")))
 
 
+def records_of_parsed(parsed: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Record slots of parsed landings (see ``parse_landings``); malformed ones give none.
+
+    Malformed landings are dropped by exploding a NULL record list rather
+    than by a filter on the parsed page: a filter would be pushed below the
+    parse and make Spark parse each body more than once.
+    """
+    records = F.when(F.col("well_formed"), F.col("records"))
+    slots = (parsed.select("page_offset", "fetched_at", F.posexplode_outer(records).alias("position", "rec"))
+             .where(F.col("position").isNotNull()))
+    return slots.select(*SLOT_META, *spec.flat(F.col("rec")))
+
+
 def page_records(pages: DataFrame, spec: FeedSpec, observation: Observation | None = None) -> DataFrame:
     """One row per record slot of every well-formed landing, raw text kept.
 
     ``position`` is the 0-based index of the record in its page.  When an
     ``observation`` is given it receives ``landings`` and
     ``malformed_landings`` once the result is computed.
-
-    Malformed landings are dropped by exploding a NULL record list rather
-    than by a filter on the parsed page: a filter would be pushed below the
-    parse and make Spark parse each body more than once.
     """
     parsed = parse_landings(pages, spec)
     if observation is not None:
         parsed = parsed.observe(observation, F.count(F.lit(1)).alias("landings"),
                                 F.count_if(~F.col("well_formed")).alias("malformed_landings"))
-    records = F.when(F.col("well_formed"), F.col("records"))
-    slots = (parsed.select("page_offset", "fetched_at", F.posexplode_outer(records).alias("position", "rec"))
-             .where(F.col("position").isNotNull()))
-    return slots.select(*SLOT_META, *spec.flat(F.col("rec")))
+    return records_of_parsed(parsed, spec)

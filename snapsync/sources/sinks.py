@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 class RunFolder:
@@ -20,6 +20,7 @@ class RunFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.metrics: dict[str, dict] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/tables/{name}.parquet"
@@ -29,9 +30,22 @@ class RunFolder:
         """Folder of this run's snapshots, readable as the state of a next run."""
         return f"{self.root}/tables"
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as snapshot ``name`` and return it read back (lineage cut)."""
+    def write(self, name: str, df: DataFrame, metrics: dict[str, Column] | None = None) -> DataFrame:
+        """Write ``df`` as snapshot ``name`` and return it read back (lineage cut).
+
+        ``metrics`` are aggregate columns computed during the write itself
+        (``Observation``, no extra pass); they land in ``self.metrics[name]``.
+        Columns whose names start with ``__`` may feed the metrics and are not
+        written.
+        """
+        obs = None
+        if metrics:
+            obs = Observation(name)
+            df = df.observe(obs, *[c.alias(k) for k, c in metrics.items()])
+        df = df.select(*[c for c in df.columns if not c.startswith("__")])
         df.write.mode("errorifexists").parquet(self.path(name))
+        if obs is not None:
+            self.metrics[name] = dict(obs.get)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def commit(self, manifest: dict) -> None:

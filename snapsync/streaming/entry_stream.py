@@ -48,8 +48,7 @@ def merge_versions(previous: DataFrame | None, batch_records: DataFrame) -> Data
 
 
 def mirror_from_versions(base_mirror: DataFrame, versions: DataFrame) -> DataFrame:
-    typed = FD._typed(versions, FD.ENTRY_TYPING)
-    feed = typed.where(F.col("reject_field").isNull()).select("id", *schemas.ENTRY_FEED_COLUMNS)
+    feed = FD.feed_of_versions(FD.type_versions(versions, "time_entries"), "time_entries")
     return M.upsert(base_mirror, feed, schemas.ENTRY_FEED_COLUMNS, schemas.ENTRY_STATE_DEFAULTS)
 
 
@@ -83,7 +82,7 @@ class EntryMirrorSink:
         versions = merge_versions(self._previous(epoch), records)
         versions.write.mode("overwrite").parquet(self.versions_path(epoch))
         versions = self.spark.read.parquet(self.versions_path(epoch))
-        rejected = FD.rejected_versions(FD._typed(versions, FD.ENTRY_TYPING), "time_entries")
+        rejected = FD.rejected_versions(FD.type_versions(versions, "time_entries"), "time_entries")
         rejected.write.mode("overwrite").parquet(f"{self.out}/rejects/bad_value/epoch={epoch}")
         base = self.spark.read.schema(schemas.ENTRIES).parquet(self.base_mirror_path)
         mirror = mirror_from_versions(base, versions)

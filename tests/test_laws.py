@@ -20,6 +20,19 @@ def test_second_sync_run_changes_nothing(spark):
     first, counts = sync_all(spark, base)
     assert first.is_committed()
     assert counts["entry_feed_complete"] in (0, 1)
+    assert counts["entries_new"] == sync.new_time_entries(spark, base).count()
+    assert counts["entries_changed"] == sync.changed_time_entries(spark, base).count()
+    assert counts["users_changed"] == sync.changed_users(spark, base).count()
+    assert counts["issues_new"] == sync.new_issues(spark, base).count()
+    rejected = spark.read.parquet(first.path("feed_rejects"))
+    assert counts["entries_rejected"] == rejected.where(
+        "feed = 'time_entries' and reason = 'bad_value'").select("raw_id").distinct().count()
+    upserted = spark.read.parquet(first.path("_entries_upserted"))
+    final = spark.read.parquet(first.path("mirror_entries"))
+    flips = final.alias("a").join(upserted.alias("b"), "id")
+    assert counts["entries_retracted"] == flips.where("a.retracted and not b.retracted").count()
+    assert counts["entries_posted"] == flips.where("a.posted and not b.posted").count()
+    assert counts["entries_deleted"] == flips.where("a.deleted and not b.deleted").count()
     second, again = sync_all(spark, base, state=first.tables)
     for stage in ["users_linked", "entries_deleted", "entries_posted", "entries_retracted", "ledger_added",
                   "ledger_removed", "orders_replanned", "users_new", "issues_new", "entries_new",
