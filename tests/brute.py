@@ -174,3 +174,68 @@ def completeness(folder: str, feed: str):
     ids = {key_of(d["id"]) for *_m, d in slots(folder, feed)} - {None}
     complete = len(good) == pages and len(ids) >= total and total > 0
     return (feed, total, pages, len(good), len(ids), complete)
+
+
+def rejects(folder: str, feed: str):
+    """(feed, page_offset, fetched_at, position, raw_id, reason, field) rows."""
+    rows = []
+    all_slots = slots(folder, feed)
+    for offset, fetched, pos, d in all_slots:
+        if key_of(d["id"]) is None:
+            rows.append((feed, offset, fetched, pos, d["id"], "no_key", ""))
+    for k, ((offset, fetched, pos), d) in latest(all_slots).items():
+        field = None
+        if feed == "time_entries":
+            for name, fn in [("issue_id", _ref), ("user_id", _ref), ("user_name", None), ("activity_id", _ref),
+                             ("activity_name", None), ("hours", _dec), ("comments", None), ("spent_on", _date),
+                             ("created_on", _instant), ("updated_on", _instant)]:
+                try:
+                    if fn is not None:
+                        fn(d[name])
+                except Reject:
+                    field = name
+                    break
+        elif feed == "issues" and key_of(d["work_order_raw"]) is not None:
+            try:
+                _dec(d["story_points_raw"])
+            except Reject:
+                field = "story_points"
+        if field:
+            rows.append((feed, offset, fetched, pos, d["id"], "bad_value", field))
+    return rows
+
+
+def repeated_keys(folder: str, feed: str):
+    by_key = {}
+    for offset, fetched, pos, d in slots(folder, feed):
+        k = key_of(d["id"])
+        if k is not None:
+            by_key.setdefault(k, []).append(((offset, fetched, pos), tuple(sorted(d.items()))))
+    out = []
+    for k, items in by_key.items():
+        if len(items) >= 2:
+            out.append((feed, k, len(items), len({c for _o, c in items}), max(items)[0][0]))
+    return out
+
+
+def landing_status(folder: str, feed: str):
+    rows = landings(folder, feed)
+    total = max([r[1] for r in rows], default=0)
+    expected = {p * 100 for p in range(max(1, math.ceil(total / 100)))}
+    stats = {}
+    for offset, _t, fetched, body in rows:
+        n, g, best = stats.get(offset, (0, 0, None))
+        try:
+            root = ET.fromstring(body.encode("utf-8"))
+            recs = len([r for r in root if r.tag == TAGS[feed][1]])
+            g += 1
+            if best is None or fetched > best[0]:
+                best = (fetched, recs)
+        except ET.ParseError:
+            pass
+        stats[offset] = (n + 1, g, best)
+    out = []
+    for offset in expected | set(stats):
+        n, g, best = stats.get(offset, (0, 0, None))
+        out.append((feed, offset, offset in expected, n, g, best[1] if best else 0))
+    return out

@@ -78,3 +78,36 @@ def test_rejects_name_first_bad_field(spark):
                                                      "created_on", "updated_on"}
     typed_ids = {r["id"] for r in feeds.typed_time_entry_feed(spark, base).select("id").collect()}
     assert not ({int(k) for k in bad} & typed_ids)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_feed_rejects_match(spark, folder):
+    base = f"{data_root()}/{folder}"
+    want = norm_rows([r for f in ["users", "issues", "time_entries"] for r in brute.rejects(base, f)])
+    assert spark_rows(feeds.feed_rejects(spark, base)) == want
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_repeated_feed_keys_match(spark, folder):
+    base = f"{data_root()}/{folder}"
+    want = norm_rows([r for f in ["users", "issues", "time_entries"] for r in brute.repeated_keys(base, f)])
+    assert spark_rows(feeds.repeated_feed_keys(spark, base)) == want
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_page_landing_status_match(spark, folder):
+    base = f"{data_root()}/{folder}"
+    want = norm_rows([r for f in ["users", "issues", "time_entries"] for r in brute.landing_status(base, f)])
+    assert spark_rows(feeds.page_landing_status(spark, base)) == want
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_entry_and_user_records_match(spark, folder):
+    base = f"{data_root()}/{folder}"
+    cols = ["id", "issue_id", "user_id", "user_name", "activity_id", "activity_name", "hours", "comments",
+            "spent_on", "created_on", "updated_on"]
+    want = norm_rows([(o, f, p, *[d[c] for c in cols]) for o, f, p, d in brute.slots(base, "time_entries")])
+    assert spark_rows(feeds.entry_page_records(spark, base)) == want
+    ucols = ["id", "login", "firstname", "lastname", "mail"]
+    want = norm_rows([(o, f, p, *[d[c] for c in ucols]) for o, f, p, d in brute.slots(base, "users")])
+    assert spark_rows(feeds.user_page_records(spark, base)) == want
