@@ -158,3 +158,24 @@ def ledger_change_set(new_rows: DataFrame, candidates: DataFrame, ledger: DataFr
     deletes = doomed.select(F.lit("delete").alias("action"), "id", *[
         F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.LEDGER.fields if f.name != "id"])
     return inserts.unionByName(deletes)
+
+
+def posted_entry_drift(feed: DataFrame, entries: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Posted entries whose current feed version no longer matches their ledger row.
+
+    Posting copies an entry once; later edits in the tracker are not carried
+    to the ledger.  This lists posted, live entries whose feed hours or date
+    now differ (null-safely) from the ledger row they were posted as, so the
+    ledger can be corrected by hand.
+    """
+    live = entries.where(F.col("posted") & ~F.col("retracted") & ~F.col("deleted") & (F.col("ledger_id") > 0))
+    rows = ledger.select(F.col("id").alias("ledger_id"), F.col("hours").alias("ledger_hours"),
+                         F.col("work_date").alias("ledger_date"))
+    f = feed.select("id", F.col("hours").alias("feed_hours"), F.col("spent_on").alias("feed_date"))
+    changed = F.array_compact(F.array(
+        F.when(~F.col("feed_hours").eqNullSafe(F.col("ledger_hours")), F.lit("hours")),
+        F.when(~F.col("feed_date").eqNullSafe(F.col("ledger_date")), F.lit("work_date"))))
+    return (live.select("id", "ledger_id").join(f, "id").join(rows, "ledger_id")
+            .select("id", "ledger_id", changed.alias("changed"), "ledger_hours", "feed_hours", "ledger_date",
+                    "feed_date")
+            .where(F.size("changed") > 0))

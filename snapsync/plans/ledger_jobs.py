@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapsync.operators import feeds as FD
 from snapsync.operators import ledger as L
 from snapsync.plans.inputs import Tables
 from snapsync.session import fresh_folder
@@ -82,6 +83,13 @@ def ledger_reference_check(spark: SparkSession, base: str) -> DataFrame:
     return L.ledger_reference_check(t.table("work_ledger"), t.table("work_orders"), t.table("mirror_entries"))
 
 
+def posted_entry_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Posted entries edited in the tracker after posting, against their ledger rows."""
+    t = Tables(spark, base)
+    feed = FD.typed_entry_feed(t.records("time_entries"))
+    return L.posted_entry_drift(feed, t.table("mirror_entries"), t.table("work_ledger"))
+
+
 def ledger_change_set(spark: SparkSession, base: str, staging: str | None = None) -> DataFrame:
     """Posting and retraction as one keyed change set, written to a staging table.
 

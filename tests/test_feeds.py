@@ -111,3 +111,24 @@ def test_entry_and_user_records_match(spark, folder):
     ucols = ["id", "login", "firstname", "lastname", "mail"]
     want = norm_rows([(o, f, p, *[d[c] for c in ucols]) for o, f, p, d in brute.slots(base, "users")])
     assert spark_rows(feeds.user_page_records(spark, base)) == want
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_posted_entry_drift_matches(spark, folder):
+    from snapsync.plans import ledger_jobs as ledger
+    from tests.conftest import duck
+    base = f"{data_root()}/{folder}"
+    feed = brute.typed_entries(base)
+    con = duck(base)
+    ledger_rows = {i: (h, d) for i, h, d in con.execute("SELECT id, hours, work_date FROM work_ledger").fetchall()}
+    want = []
+    for i, lid in con.execute("SELECT id, ledger_id FROM mirror_entries WHERE posted AND NOT retracted "
+                              "AND NOT deleted AND ledger_id > 0").fetchall():
+        if i not in feed or lid not in ledger_rows:
+            continue
+        fh, fd = feed[i][6], feed[i][8]
+        lh, ld = ledger_rows[lid]
+        changed = [n for n, a, b in [("hours", fh, lh), ("work_date", fd, ld)] if a != b]
+        if changed:
+            want.append((i, lid, changed, lh, fh, ld, fd))
+    assert spark_rows(ledger.posted_entry_drift(spark, base)) == norm_rows(want)
