@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsync import schemas
+from snapsync.operators.joins import split_hot_join
 
 IMPORT_SUFFIX = " Imported from tracker."
 
@@ -26,16 +27,17 @@ def enrich_entries(entries: DataFrame, users: DataFrame, staff: DataFrame, issue
 
     The author name comes from the staff row linked to the tracker user;
     unknown or unlinked users give NULL.  Dismissal is not checked.  The hot
-    catch-all issue lands on one join key; adaptive execution splits that
-    partition (skew join) instead of leaving it to one task.
+    catch-all issue and the busiest accounts are joined against a broadcast
+    of their few dimension rows (``split_hot_join``), so no task receives all
+    of a hot key's entries.
     """
     names = (users.where(F.col("employee_id") != 0).select(F.col("id").alias("user_id"), "employee_id")
              .join(staff.select(F.col("id").alias("employee_id"), F.col("user_name").alias("who")),
                    "employee_id"))
     iss = issues.select(F.col("id").alias("issue_id"), "work_order_id")
-    return (pending_entries(entries)
-            .join(iss, "issue_id", "inner")
-            .join(names, "user_id", "left")
+    pending = pending_entries(entries)
+    with_issue = split_hot_join(pending, iss, "issue_id", "inner")
+    return (split_hot_join(with_issue, names, "user_id", "left")
             .select("id", "work_order_id", F.col("spent_on").alias("work_date"), "hours", "who", "comments"))
 
 
@@ -79,8 +81,8 @@ def mark_posted(entries: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def retraction_candidates(entries: DataFrame, issues: DataFrame) -> DataFrame:
     """Deleted, posted, not yet retracted entries with a mirrored issue."""
-    return (entries.where(F.col("deleted") & ~F.col("retracted") & (F.col("ledger_id") > 0))
-            .join(issues.select(F.col("id").alias("issue_id")), "issue_id", "left_semi")
+    doomed = entries.where(F.col("deleted") & ~F.col("retracted") & (F.col("ledger_id") > 0))
+    return (split_hot_join(doomed, issues.select(F.col("id").alias("issue_id")), "issue_id", "left_semi")
             .select("id", "ledger_id"))
 
 
@@ -100,8 +102,8 @@ def retract(entries: DataFrame, ledger: DataFrame, candidates: DataFrame) -> tup
 
 def unpostable_entries(entries: DataFrame, issues: DataFrame) -> DataFrame:
     """Pending entries whose issue is not mirrored, with the reason."""
-    return (pending_entries(entries)
-            .join(issues.select(F.col("id").alias("issue_id")), "issue_id", "left_anti")
+    return (split_hot_join(pending_entries(entries), issues.select(F.col("id").alias("issue_id")), "issue_id",
+                           "left_anti")
             .select("id", "issue_id", F.when(F.col("issue_id") == 0, F.lit("no_issue"))
                     .otherwise(F.lit("issue_not_mirrored")).alias("reason"), "hours", "spent_on"))
 
@@ -142,8 +144,8 @@ def ledger_reference_check(ledger: DataFrame, work_orders: DataFrame, entries: D
     """Ledger rows with a missing or unknown work order, or an unknown source entry."""
     no_wo = (ledger.where(F.col("work_order_id").isNull() | (F.col("work_order_id") == 0))
              .select("id", F.lit("no_work_order").alias("problem"), F.col("work_order_id").alias("value")))
-    unknown_wo = (ledger.where(F.col("work_order_id") != 0)
-                  .join(work_orders.select(F.col("id").alias("work_order_id")), "work_order_id", "left_anti")
+    unknown_wo = (split_hot_join(ledger.where(F.col("work_order_id") != 0),
+                                 work_orders.select(F.col("id").alias("work_order_id")), "work_order_id", "left_anti")
                   .select("id", F.lit("unknown_work_order").alias("problem"), F.col("work_order_id").alias("value")))
     unknown_entry = (ledger.where(F.col("source_entry_id").isNotNull())
                      .join(entries.select(F.col("id").alias("source_entry_id")), "source_entry_id", "left_anti")

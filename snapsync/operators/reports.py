@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapsync.operators.joins import split_hot_join
+
 DEC28 = "decimal(28,4)"
 
 
@@ -114,7 +116,7 @@ def top_issues_by_hours(entries: DataFrame, n: int = 10) -> DataFrame:
 
 def unlinked_user_hours(entries: DataFrame, users: DataFrame) -> DataFrame:
     u = users.select(F.col("id").alias("user_id"), "employee_id", F.lit(True).alias("known"))
-    rows = (_live(entries).join(u, "user_id", "left")
+    rows = (split_hot_join(_live(entries), u, "user_id", "left")
             .where(F.col("known").isNull() | (F.col("employee_id") == 0)))
     return rows.groupBy("user_id").agg(
         F.coalesce(F.first("known"), F.lit(False)).alias("known"),
@@ -124,9 +126,9 @@ def unlinked_user_hours(entries: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def orphan_entry_references(entries: DataFrame, users: DataFrame, issues: DataFrame) -> DataFrame:
-    bad_user = (entries.join(users.select(F.col("id").alias("user_id")), "user_id", "left_anti")
+    bad_user = (split_hot_join(entries, users.select(F.col("id").alias("user_id")), "user_id", "left_anti")
                 .select("id", F.lit("unknown_user").alias("problem"), F.col("user_id").alias("ref_id"), "deleted"))
-    bad_issue = (entries.where(F.col("issue_id") != 0)
-                 .join(issues.select(F.col("id").alias("issue_id")), "issue_id", "left_anti")
+    bad_issue = (split_hot_join(entries.where(F.col("issue_id") != 0), issues.select(F.col("id").alias("issue_id")),
+                                "issue_id", "left_anti")
                  .select("id", F.lit("unknown_issue").alias("problem"), F.col("issue_id").alias("ref_id"), "deleted"))
     return bad_user.unionByName(bad_issue)
