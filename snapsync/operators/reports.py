@@ -17,17 +17,15 @@ def _live(entries: DataFrame) -> DataFrame:
 def activity_hours_share(entries: DataFrame) -> DataFrame:
     """Exact hours and entry count per activity, and its share of all hours.
 
-    The grand total is a second tiny aggregate over the per-activity rows
-    (one row per activity), joined back on a constant; no row-level data
-    crosses a single task.
+    The grand total is a scalar subquery over the per-activity rows (one row
+    per activity), so no row-level data crosses a single task.
     """
     per = (_live(entries).where(F.col("hours").isNotNull()).groupBy("activity_id")
            .agg(F.min("activity_name").alias("activity_name"), F.sum("hours").cast(DEC28).alias("hours"),
                 F.count(F.lit(1)).alias("entries")))
-    total = per.agg(F.sum("hours").alias("__total")).withColumn("__k", F.lit(1))
-    return (per.withColumn("__k", F.lit(1)).join(F.broadcast(total), "__k")
-            .select("activity_id", "activity_name", "hours", "entries",
-                    (F.col("hours").cast("double") / F.col("__total").cast("double")).alias("share")))
+    total = per.select(F.sum("hours").cast("double")).scalar()
+    return per.select("activity_id", "activity_name", "hours", "entries",
+                      (F.col("hours").cast("double") / total).alias("share"))
 
 
 def approx_authors_per_work_order(ledger: DataFrame) -> DataFrame:

@@ -119,3 +119,17 @@ def page_records(pages: DataFrame, spec: FeedSpec, observation: Observation | No
         parsed = parsed.observe(observation, F.count(F.lit(1)).alias("landings"),
                                 F.count_if(~F.col("well_formed")).alias("malformed_landings"))
     return records_of_parsed(parsed, spec)
+
+
+def xml_feed_scan(spark, path: str, spec: FeedSpec) -> DataFrame:
+    """One row per record of XML page files under ``path`` (one page per file).
+
+    For pages stored as files rather than as landing rows: Spark's XML source
+    splits the files by ``rowTag`` and reads the records with the feed's
+    declared raw schema, text untrimmed.  The flat columns match
+    ``page_records`` without the slot position.
+    """
+    rec = (spark.read.format("xml").option("rowTag", spec.record_tag)
+           .option("ignoreSurroundingSpaces", "false").option("mode", "DROPMALFORMED")
+           .schema(spec.record_ddl).load(path))
+    return rec.select(*spec.flat(F.struct(*[F.col(c) for c in rec.columns])))
