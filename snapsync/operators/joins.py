@@ -22,6 +22,21 @@ def hot_keys(df: DataFrame, key: str, hot_share: float = 0.01) -> list:
     return [r[key] for r in counts.where(F.col("n") > F.lit(hot_share) * total).select(key).collect()]
 
 
+def hot_keys_by_column(df: DataFrame, keys: list[str], hot_share: float = 0.01) -> dict[str, list]:
+    """``hot_keys`` for several key columns of one table in a single grouped pass (grouping sets)."""
+    sets = [[F.col(k)] for k in keys]
+    counts = df.groupingSets(sets, *keys).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
+    total = df.select(F.count(F.lit(1))).scalar()
+    rows = counts.where(F.col("n") > F.lit(hot_share) * total).collect()
+    found: dict[str, list] = {k: [] for k in keys}
+    for r in rows:
+        for i, k in enumerate(keys):
+            grouped_by_k = not (r["gid"] >> (len(keys) - 1 - i)) & 1
+            if grouped_by_k and r[k] is not None:
+                found[k].append(r[k])
+    return found
+
+
 def split_hot_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
                    hot_share: float = 0.01, hot: list | None = None) -> DataFrame:
     """``fact.join(dim, key, how)`` with hot fact keys joined against a broadcast.

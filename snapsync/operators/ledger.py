@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsync import schemas
-from snapsync.operators.joins import split_hot_join
+from snapsync.operators.joins import hot_keys_by_column, split_hot_join
 
 IMPORT_SUFFIX = " Imported from tracker."
 
@@ -36,8 +36,9 @@ def enrich_entries(entries: DataFrame, users: DataFrame, staff: DataFrame, issue
                    "employee_id"))
     iss = issues.select(F.col("id").alias("issue_id"), "work_order_id")
     pending = pending_entries(entries)
-    with_issue = split_hot_join(pending, iss, "issue_id", "inner")
-    return (split_hot_join(with_issue, names, "user_id", "left")
+    hot = hot_keys_by_column(pending, ["issue_id", "user_id"])
+    with_issue = split_hot_join(pending, iss, "issue_id", "inner", hot=hot["issue_id"])
+    return (split_hot_join(with_issue, names, "user_id", "left", hot=hot["user_id"])
             .select("id", "work_order_id", F.col("spent_on").alias("work_date"), "hours", "who", "comments"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from snapsync.operators.joins import hot_keys, split_hot_join
+from snapsync.operators.joins import hot_keys, hot_keys_by_column, split_hot_join
 from tests.conftest import spark_rows
 
 
@@ -24,3 +24,11 @@ def test_hot_keys_of_entries(spark):
     from tests.conftest import data_root
     entries = spark.read.parquet(f"{data_root()}/sf0.01/mirror_entries.parquet")
     assert 1 in hot_keys(entries, "issue_id", 0.05)
+
+
+def test_hot_keys_by_column_matches_single_columns(spark):
+    facts = spark.range(0, 3000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 7 ELSE id END AS a", "CASE WHEN id % 4 = 0 THEN NULL ELSE id % 2 END AS b")
+    both = hot_keys_by_column(facts, ["a", "b"], 0.2)
+    assert sorted(both["a"]) == sorted(hot_keys(facts, "a", 0.2)) == [7]
+    assert sorted(both["b"]) == [0, 1]
