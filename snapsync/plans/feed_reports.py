@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import threading
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from snapsync.functions import parse_key
@@ -10,8 +13,23 @@ from snapsync.operators import feeds as FD
 from snapsync.plans.inputs import Tables
 
 
+log = logging.getLogger(__name__)
+
+
+def _log_landing_counts(obs: Observation, feed: str) -> None:
+    """Log the landing and malformed-landing counts once the records are computed."""
+    def report() -> None:
+        m = obs.get
+        log.info("%s pages: %s landings, %s malformed skipped", feed, m["landings"], m["malformed_landings"])
+    threading.Thread(target=report, daemon=True, name=f"{feed}-landing-counts").start()
+
+
 def _records(spark: SparkSession, base: str, feed: str) -> DataFrame:
-    return Tables(spark, base).records(feed)
+    """Record slots of one feed; malformed landings are skipped and counted (logged)."""
+    obs = Observation(f"{feed}_landings")
+    df = Tables(spark, base).records(feed, obs)
+    _log_landing_counts(obs, feed)
+    return df
 
 
 def user_page_records(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,7 @@ from snapsync.operators import feeds as FD
 from snapsync.operators import merge as M
 from snapsync.operators import identity as ID
 from snapsync.plans.inputs import Tables
+from snapsync.sources import pages as P
 from snapsync.session import fresh_folder
 from snapsync.sources.sinks import RunFolder
 
@@ -224,8 +225,14 @@ def _quarantine(run: RunFolder, t: Tables, feed: str, records: DataFrame) -> Non
 
 
 def _land_records(run: RunFolder, t: Tables, feed: str) -> DataFrame:
-    """Parse the feed's bodies once and keep the slots as a table of the run."""
-    return run.write(f"records_{feed}", t.records(feed))
+    """Parse the feed's bodies once and keep the slots as a table of the run.
+
+    Landing and malformed-landing counts are observed during the write and
+    end up in the run's manifest.
+    """
+    pages = run.write(f"pages_{feed}", t.parsed(feed), {"landings": F.count(F.lit(1)),
+                                                       "malformed": F.count_if(~F.col("well_formed"))})
+    return P.records_of_parsed(pages, P.SPECS[feed])
 
 
 def sync_users(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -236,7 +243,7 @@ def sync_users(spark: SparkSession, base: str, out: str | None = None) -> DataFr
     _quarantine(run, t, "users", rec)
     up = M.upsert(t.table("mirror_users"), typed_feed(rec, USERS), USERS.feed_cols, USERS.defaults)
     result = run.write("mirror_users", ID.link_identities(up, t.table("staff")))
-    run.commit({"tables": ["mirror_users"]})
+    run.commit({"tables": ["mirror_users"], "landings": run.metrics["pages_users"]})
     return result
 
 
@@ -248,7 +255,7 @@ def sync_issues(spark: SparkSession, base: str, out: str | None = None) -> DataF
     _quarantine(run, t, "issues", rec)
     up = M.upsert(t.table("mirror_issues"), typed_feed(rec, ISSUES), ISSUES.feed_cols, ISSUES.defaults)
     result = run.write("mirror_issues", up)
-    run.commit({"tables": ["mirror_issues"]})
+    run.commit({"tables": ["mirror_issues"], "landings": run.metrics["pages_issues"]})
     return result
 
 
@@ -261,7 +268,8 @@ def sync_time_entries(spark: SparkSession, base: str, out: str | None = None) ->
     complete = entry_feed_complete(t)
     up = M.upsert(t.table("mirror_entries"), typed_feed(rec, ENTRIES), ENTRIES.feed_cols, ENTRIES.defaults)
     result = run.write("mirror_entries", soft_delete_entries(t, up, rec, complete))
-    run.commit({"tables": ["mirror_entries"], "entry_feed_complete": complete})
+    run.commit({"tables": ["mirror_entries"], "entry_feed_complete": complete,
+                "landings": run.metrics["pages_time_entries"]})
     return result
 
 

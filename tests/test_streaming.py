@@ -57,3 +57,15 @@ def test_completeness_stream_restart_counts_each_landing_once(spark):
             shutil.copy(f, source[feed])
     final = run_completeness_stream(spark, source, out)
     assert spark_rows(final) == spark_rows(feeds.feed_completeness(spark, base))
+
+
+def test_ledger_stream_posts_each_entry_once(spark):
+    from snapsync.streaming.ledger_stream import stream_post_entries_to_ledger
+    base = f"{data_root()}/odd"
+    before = spark.read.parquet(table_path(base, "work_ledger"))
+    after = stream_post_entries_to_ledger(spark, base)
+    added = after.join(before.select("id"), "id", "left_anti")
+    assert added.count() == added.select("source_entry_id").distinct().count()
+    held = before.where(F.col("source_entry_id").isNotNull()).select("source_entry_id")
+    assert added.join(held, "source_entry_id", "left_semi").count() == 0
+    assert after.count() == after.select("id").distinct().count()
