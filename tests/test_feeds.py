@@ -132,3 +132,39 @@ def test_posted_entry_drift_matches(spark, folder):
         if changed:
             want.append((i, lid, changed, lh, fh, ld, fd))
     assert spark_rows(ledger.posted_entry_drift(spark, base)) == norm_rows(want)
+
+
+ENTITY_COLUMNS = {
+    "users": ("mirror_users", ["login", "firstname", "lastname", "mail"], brute.typed_users),
+    "issues": ("mirror_issues", ["work_order_id", "story_points"], brute.typed_issues),
+    "time_entries": ("mirror_entries", ["issue_id", "user_id", "user_name", "activity_id", "activity_name", "hours",
+                                        "comments", "spent_on", "created_on", "updated_on"], brute.typed_entries),
+}
+
+
+def _mirror(base, table, cols):
+    from tests.conftest import duck
+    con = duck(base)
+    sel = ", ".join(["id"] + [f"timezone('UTC', {c})" if c in ("created_on", "updated_on") else c for c in cols])
+    return {r[0]: r for r in con.execute(f"SELECT {sel} FROM {table}").fetchall()}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("entity", sorted(ENTITY_COLUMNS))
+def test_new_and_changed_match(spark, folder, entity):
+    base = f"{data_root()}/{folder}"
+    table, cols, typed = ENTITY_COLUMNS[entity]
+    feed = typed(base)
+    mirror = _mirror(base, table, cols)
+    new = [row for k, row in feed.items() if k not in mirror]
+    changed = []
+    for k, row in feed.items():
+        if k in mirror:
+            diff = [c for i, c in enumerate(cols) if row[i + 1] != mirror[k][i + 1]]
+            if diff:
+                changed.append((k, diff, *row[1:]))
+    fn_new = {"users": sync.new_users, "issues": sync.new_issues, "time_entries": sync.new_time_entries}[entity]
+    fn_changed = {"users": sync.changed_users, "issues": sync.changed_issues,
+                  "time_entries": sync.changed_time_entries}[entity]
+    assert spark_rows(fn_new(spark, base)) == norm_rows(new)
+    assert spark_rows(fn_changed(spark, base)) == norm_rows(changed)
