@@ -80,3 +80,14 @@ def test_quantiles_have_rank_within_one_percent(spark):
         for q, col in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
             frac = bisect.bisect_right(vals, r[col]) / len(vals)
             assert r[col] in vals and abs(frac - q) <= 0.01 or frac >= q and bisect.bisect_left(vals, r[col]) / len(vals) < q
+
+
+def test_feed_key_estimate_within_two_percent(spark):
+    from snapsync.plans import feed_reports as feeds
+    for folder in ["sf0.01", "sf0.1"]:
+        base = f"{data_root()}/{folder}"
+        exact = {r["feed"]: (r["distinct_ids"], r["total_count"]) for r in feeds.feed_completeness(spark, base).collect()}
+        for r in feeds.approx_feed_key_count(spark, base).collect():
+            ids, total = exact[r["feed"]]
+            assert abs(r["ids_estimate"] - ids) <= 0.02 * ids
+            assert r["total_count"] == total
