@@ -46,7 +46,7 @@ def identity_clusters(spark: SparkSession, base: str) -> DataFrame:
     return G.identity_clusters(spark, t.table("mirror_users"), t.table("staff"))
 
 
-# Reference SQL (DuckDB) stating what the queries above return; the normal
+# Independent SQL (DuckDB) stating what the queries above return; the normal
 # form of an address is the trimmed, lower-cased text.
 
 LINK_CANDIDATES_SQL = r"""

@@ -141,7 +141,7 @@ def retract_deleted_entries(spark: SparkSession, base: str, out: str | None = No
     return result
 
 
-# Reference SQL (DuckDB or Spark SQL over views named like the tables), used
+# Independent SQL (DuckDB, over views named like the tables), used
 # as independent statements of what the queries above return.
 
 PENDING_ENTRIES_SQL = """

@@ -64,7 +64,7 @@ def hours_per_point_fit(spark: SparkSession, base: str) -> DataFrame:
     return PL.hours_per_point_fit(t.table("mirror_issues"), t.table("work_ledger"))
 
 
-# Reference SQL (DuckDB) for the planning queries, with as_of 2024-07-01 and
+# Independent SQL (DuckDB) for the planning queries, with as_of 2024-07-01 and
 # eight hours per point.
 
 PLANNED_HOURS_ROLLUP_SQL = """

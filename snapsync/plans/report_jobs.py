@@ -50,7 +50,7 @@ def orphan_entry_references(spark: SparkSession, base: str) -> DataFrame:
     return R.orphan_entry_references(t.table("mirror_entries"), t.table("mirror_users"), t.table("mirror_issues"))
 
 
-# Reference SQL (DuckDB) stating what the reports above return.
+# Independent SQL (DuckDB) stating what the reports above return.
 
 ACTIVITY_HOURS_SHARE_SQL = """
 WITH g AS (SELECT activity_id, min(activity_name) AS activity_name, CAST(sum(hours) AS DECIMAL(28,4)) AS hours,
