@@ -8,9 +8,9 @@ from snapsync.functions.parsing import (
     parse_instant,
     text_or_empty,
 )
-from snapsync.functions.text import normal_mail, audit_note, blank
+from snapsync.functions.text import normal_mail, audit_note
 
 __all__ = [
     "parse_decimal", "parse_int", "parse_key", "parse_date", "parse_instant",
-    "text_or_empty", "normal_mail", "audit_note", "blank",
+    "text_or_empty", "normal_mail", "audit_note",
 ]

@@ -20,10 +20,6 @@ def normal_mail(c: Column) -> Column:
     return F.when(trimmed != "", trimmed)
 
 
-def blank(c: Column) -> Column:
-    return c.isNull() | (F.regexp_replace(c, r"^\s+|\s+$", "") == "")
-
-
 def audit_note(as_of: dt.date | str, old_hours: Column, new_hours: Column, previous: Column,
                label: str = NOTE_LABEL, new_label: str = NOTE_NEW_LABEL) -> Column:
     """Dated audit line followed by the previous progress text (NULL counts as '')."""

@@ -136,16 +136,17 @@ def returning_deleted_entries(spark: SparkSession, base: str) -> DataFrame:
             .select("id", "posted", "retracted", "ledger_id"))
 
 
-def soft_delete_entries(t: Tables, mirror: DataFrame, records: DataFrame, complete: bool) -> DataFrame:
+def soft_delete_entries(mirror: DataFrame, present: DataFrame, complete: bool) -> DataFrame:
     """Mark entries absent from a complete feed as deleted; an incomplete feed deletes nothing."""
     if not complete:
         return mirror
-    return M.soft_delete(mirror, FD.present_ids(records))
+    return M.soft_delete(mirror, present)
 
 
 def time_entries_soft_deleted(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return soft_delete_entries(t, t.table("mirror_entries"), t.records("time_entries"), entry_feed_complete(t))
+    return soft_delete_entries(t.table("mirror_entries"), FD.present_ids(t.records("time_entries")),
+                               entry_feed_complete(t))
 
 
 def _classified(t: Tables, e: Entity) -> DataFrame:
@@ -212,36 +213,40 @@ def changed_column_counts(spark: SparkSession, base: str) -> DataFrame:
 
 # Jobs that write new snapshots.
 
-def _quarantine(run: RunFolder, t: Tables, feed: str, records: DataFrame) -> None:
-    if feed == "users":
-        rej = FD.keyless_slots(records, "users")
-    elif feed == "issues":
-        rej = FD.keyless_slots(records, "issues").unionByName(
-            FD.rejected_versions(FD.typed_issue_versions(records), "issues"))
-    else:
-        rej = FD.keyless_slots(records, "time_entries").unionByName(
-            FD.rejected_versions(FD.typed_entry_versions(records), "time_entries"))
-    run.write(f"rejects_{feed}", rej)
+def land_feed(run: RunFolder, t: Tables, feed: str) -> tuple[DataFrame, DataFrame]:
+    """Parse one feed once and keep its pages, typed versions and rejects in the run folder.
 
-
-def _land_records(run: RunFolder, t: Tables, feed: str) -> DataFrame:
-    """Parse the feed's bodies once and keep the slots as a table of the run.
-
-    Landing and malformed-landing counts are observed during the write and
-    end up in the run's manifest.
+    Returns the parsed pages and the versions (``slot_groups``).  Landing,
+    malformed-landing and rejected-version counts are observed during the
+    writes and kept in ``run.metrics``.
     """
     pages = run.write(f"pages_{feed}", t.parsed(feed), {"landings": F.count(F.lit(1)),
                                                        "malformed": F.count_if(~F.col("well_formed"))})
-    return P.records_of_parsed(pages, P.SPECS[feed])
+    records = P.records_of_parsed(pages, P.SPECS[feed])
+    bad = F.col("id").isNotNull() & F.col("in_scope") & F.col("reject_field").isNotNull()
+    versions = run.write(f"versions_{feed}", FD.slot_groups(records, feed), {"rejected": F.count_if(bad)})
+    run.write(f"rejects_{feed}", FD.rejects_of_groups(versions, feed))
+    return pages, versions
+
+
+def _complete(pages: DataFrame, feed: str) -> bool:
+    row = FD.feed_completeness({feed: pages}, {feed: pages}).first()
+    log.info("%s feed: total=%s expected=%s landed=%s ids=%s complete=%s", feed, row["total_count"],
+             row["expected_pages"], row["landed_pages"], row["distinct_ids"], row["complete"])
+    return bool(row["complete"])
+
+
+def _present(versions: DataFrame) -> DataFrame:
+    return versions.where(F.col("id").isNotNull()).select("id")
 
 
 def sync_users(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Users feed to mirror: parse, type, last version, upsert, then link to staff."""
     t = Tables(spark, base)
     run = RunFolder(spark, out or fresh_folder(spark, "sync_users"))
-    rec = _land_records(run, t, "users")
-    _quarantine(run, t, "users", rec)
-    up = M.upsert(t.table("mirror_users"), typed_feed(rec, USERS), USERS.feed_cols, USERS.defaults)
+    _, versions = land_feed(run, t, "users")
+    feed = FD.feed_of_versions(versions, "users")
+    up = M.upsert(t.table("mirror_users"), feed, USERS.feed_cols, USERS.defaults)
     result = run.write("mirror_users", ID.link_identities(up, t.table("staff")))
     run.commit({"tables": ["mirror_users"], "landings": run.metrics["pages_users"]})
     return result
@@ -251,11 +256,11 @@ def sync_issues(spark: SparkSession, base: str, out: str | None = None) -> DataF
     """Issues feed to mirror: parse, pivot custom fields, keep in-scope last versions, upsert."""
     t = Tables(spark, base)
     run = RunFolder(spark, out or fresh_folder(spark, "sync_issues"))
-    rec = _land_records(run, t, "issues")
-    _quarantine(run, t, "issues", rec)
-    up = M.upsert(t.table("mirror_issues"), typed_feed(rec, ISSUES), ISSUES.feed_cols, ISSUES.defaults)
-    result = run.write("mirror_issues", up)
-    run.commit({"tables": ["mirror_issues"], "landings": run.metrics["pages_issues"]})
+    _, versions = land_feed(run, t, "issues")
+    feed = FD.feed_of_versions(versions, "issues")
+    result = run.write("mirror_issues", M.upsert(t.table("mirror_issues"), feed, ISSUES.feed_cols, ISSUES.defaults))
+    run.commit({"tables": ["mirror_issues"], "landings": run.metrics["pages_issues"],
+                "rejected": run.metrics["versions_issues"]["rejected"]})
     return result
 
 
@@ -263,22 +268,24 @@ def sync_time_entries(spark: SparkSession, base: str, out: str | None = None) ->
     """Entry feed to mirror, then soft delete of vanished entries when the feed is complete."""
     t = Tables(spark, base)
     run = RunFolder(spark, out or fresh_folder(spark, "sync_time_entries"))
-    rec = _land_records(run, t, "time_entries")
-    _quarantine(run, t, "time_entries", rec)
-    complete = entry_feed_complete(t)
-    up = M.upsert(t.table("mirror_entries"), typed_feed(rec, ENTRIES), ENTRIES.feed_cols, ENTRIES.defaults)
-    result = run.write("mirror_entries", soft_delete_entries(t, up, rec, complete))
+    pages, versions = land_feed(run, t, "time_entries")
+    complete = _complete(pages, "time_entries")
+    feed = FD.feed_of_versions(versions, "time_entries")
+    up = M.upsert(t.table("mirror_entries"), feed, ENTRIES.feed_cols, ENTRIES.defaults)
+    result = run.write("mirror_entries", soft_delete_entries(up, _present(versions), complete))
     run.commit({"tables": ["mirror_entries"], "entry_feed_complete": complete,
-                "landings": run.metrics["pages_time_entries"]})
+                "landings": run.metrics["pages_time_entries"],
+                "rejected": run.metrics["versions_time_entries"]["rejected"]})
     return result
 
 
 def mark_vanished_entries_deleted(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Soft-delete job on the given entry mirror, gated on feed completeness."""
+    """Soft-delete job on the given entry mirror, gated on feed completeness (decision logged)."""
     t = Tables(spark, base)
     run = RunFolder(spark, out or fresh_folder(spark, "mark_vanished"))
-    complete = entry_feed_complete(t)
-    result = run.write("mirror_entries", soft_delete_entries(t, t.table("mirror_entries"),
-                                                             t.records("time_entries"), complete))
+    pages, versions = land_feed(run, t, "time_entries")
+    complete = _complete(pages, "time_entries")
+    result = run.write("mirror_entries", soft_delete_entries(t.table("mirror_entries"), _present(versions),
+                                                             complete))
     run.commit({"tables": ["mirror_entries"], "entry_feed_complete": complete})
     return result.select("id", "deleted", "posted", "ledger_id", "retracted")

@@ -25,8 +25,7 @@ from snapsync.operators import merge as M
 from snapsync.operators import planning as PL
 from snapsync.plans.inputs import Tables
 from snapsync.plans.planning_jobs import DEFAULT_AS_OF
-from snapsync.plans.sync import ENTRIES, ISSUES, USERS
-from snapsync.sources import pages as P
+from snapsync.plans.sync import ENTRIES, ISSUES, USERS, land_feed
 from snapsync.session import fresh_folder
 from snapsync.sources.sinks import RunFolder
 
@@ -57,18 +56,10 @@ def sync_all(spark: SparkSession, base: str, out: str | None = None, as_of: dt.d
     run = RunFolder(spark, out or fresh_folder(spark, "sync_all"))
     counts: dict[str, int] = {}
 
-    pages = {f: run.write(f"pages_{f}", t.parsed(f), {"landings": _count(),
-                                                      "malformed": _count(~F.col("well_formed"))})
-             for f in t.feeds}
-    versions = {}
+    pages, versions = {}, {}
     for f in t.feeds:
-        records = P.records_of_parsed(pages[f], P.SPECS[f])
-        bad = F.col("id").isNotNull() & F.col("in_scope") & F.col("reject_field").isNotNull()
-        versions[f] = run.write(f"versions_{f}", FD.slot_groups(records, f), {"rejected": _count(bad)})
+        pages[f], versions[f] = land_feed(run, t, f)
     counts["entries_rejected"] = run.metrics["versions_time_entries"]["rejected"]
-    run.write("feed_rejects", FD.rejects_of_groups(versions["users"], "users")
-              .unionByName(FD.rejects_of_groups(versions["issues"], "issues"))
-              .unionByName(FD.rejects_of_groups(versions["time_entries"], "time_entries")))
     completeness = run.write("feed_completeness", FD.feed_completeness(pages, pages))
     complete = bool(completeness.where(F.col("feed") == "time_entries").first()["complete"])
     counts["entry_feed_complete"] = int(complete)

@@ -24,9 +24,8 @@ def test_second_sync_run_changes_nothing(spark):
     assert counts["entries_changed"] == sync.changed_time_entries(spark, base).count()
     assert counts["users_changed"] == sync.changed_users(spark, base).count()
     assert counts["issues_new"] == sync.new_issues(spark, base).count()
-    rejected = spark.read.parquet(first.path("feed_rejects"))
-    assert counts["entries_rejected"] == rejected.where(
-        "feed = 'time_entries' and reason = 'bad_value'").select("raw_id").distinct().count()
+    rejected = spark.read.parquet(first.path("rejects_time_entries"))
+    assert counts["entries_rejected"] == rejected.where("reason = 'bad_value'").select("raw_id").distinct().count()
     upserted = spark.read.parquet(first.path("_entries_upserted"))
     final = spark.read.parquet(first.path("mirror_entries"))
     flips = final.alias("a").join(upserted.alias("b"), "id")
@@ -83,3 +82,15 @@ def test_replanning_twice_adds_no_note(spark):
     replanned = planning.work_orders_replanned(spark, base)
     drift = PL.plan_drift(replanned, PL.planned_hours_rollup(t.table("mirror_issues")))
     assert drift.count() == 0
+
+
+def test_jobs_equal_their_queries(spark):
+    base = f"{data_root()}/sf0.1"
+    job = sync.mark_vanished_entries_deleted(spark, base)
+    query = sync.time_entries_soft_deleted(spark, base).select("id", "deleted", "posted", "ledger_id", "retracted")
+    assert spark_rows(job) == spark_rows(query)
+    users = sync.sync_users(spark, base)
+    linked = M.upsert(Tables(spark, base).table("mirror_users"), sync.typed_feed(
+        Tables(spark, base).records("users"), sync.USERS), sync.USERS.feed_cols, sync.USERS.defaults)
+    from snapsync.operators import identity as ID
+    assert spark_rows(users) == spark_rows(ID.link_identities(linked, Tables(spark, base).table("staff")))
