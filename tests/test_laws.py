@@ -94,3 +94,18 @@ def test_jobs_equal_their_queries(spark):
         Tables(spark, base).records("users"), sync.USERS), sync.USERS.feed_cols, sync.USERS.defaults)
     from snapsync.operators import identity as ID
     assert spark_rows(users) == spark_rows(ID.link_identities(linked, Tables(spark, base).table("staff")))
+
+
+def test_results_do_not_depend_on_partition_count(spark):
+    base = f"{data_root()}/odd"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ["3", "17"]:
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append((spark_rows(sync.time_entries_upserted(spark, base)),
+                            spark_rows(sync.sync_change_counts(spark, base)),
+                            spark_rows(ledger.new_ledger_rows(spark, base))))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
