@@ -109,3 +109,33 @@ def test_results_do_not_depend_on_partition_count(spark):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_results_do_not_depend_on_page_size(spark):
+    """Re-page the entry records 37 to a page, keeping their order: same feed, still complete."""
+    import datetime as dt
+    import xml.etree.ElementTree as ET
+
+    from snapsync import schemas
+    from snapsync.operators import feeds as FD
+    from snapsync.sources import pages as P
+    from tests import brute
+
+    base = f"{data_root()}/sf0.01"
+    ordered = []
+    for offset, total, fetched, body in sorted(brute.landings(base, "time_entries"), key=lambda r: (r[0], r[2])):
+        try:
+            root = ET.fromstring(body.encode("utf-8"))
+        except ET.ParseError:
+            continue
+        ordered += [ET.tostring(r, encoding="unicode") for r in root]
+    size, stamp = 37, dt.datetime(2024, 7, 1, 3, 0, 0)
+    pages = [(i, total, stamp, f'<time_entries total_count="{total}">{"".join(ordered[i:i + size])}</time_entries>')
+             for i in range(0, len(ordered), size)]
+    landings = spark.createDataFrame(pages, schemas.PAGES)
+    repaged = FD.typed_entry_feed(P.page_records(landings, P.ENTRIES))
+    original = FD.typed_entry_feed(Tables(spark, base).records("time_entries"))
+    assert spark_rows(repaged) == spark_rows(original)
+    parsed = P.parse_landings(landings, P.ENTRIES)
+    row = FD.feed_completeness({"time_entries": parsed}, {"time_entries": landings}, page_size=size).first()
+    assert row["expected_pages"] == -(-row["total_count"] // size) == row["landed_pages"]
