@@ -196,17 +196,24 @@ def sync_change_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def changed_column_counts(spark: SparkSession, base: str) -> DataFrame:
-    """How often each column changes among changed rows, per entity."""
+    """How often each column changes among changed rows, per entity.
+
+    One aggregation per entity counts, for every feed column, the changed
+    rows naming it, together with the number of changed rows; the single
+    result row is then unpivoted.  Each feed is parsed once.
+    """
     t = Tables(spark, base)
     out = None
     for e in ENTITIES:
         ch = M.changed_rows(typed_feed(t.records(e.feed), e), t.table(e.mirror), e.feed_cols)
-        g = (ch.select(F.explode("changed_columns").alias("column_name"))
-             .groupBy("column_name").agg(F.count(F.lit(1)).alias("rows"))
-             .withColumn("entity", F.lit(e.name)))
-        total = ch.agg(F.count(F.lit(1)).alias("__total")).withColumn("entity", F.lit(e.name))
-        g = g.join(F.broadcast(total), "entity").select(
-            "entity", "column_name", "rows", (F.col("rows") / F.col("__total")).alias("share"))
+        agg = ch.agg(F.count(F.lit(1)).alias("__total"), *[
+            F.count_if(F.array_contains("changed_columns", c)).alias(c) for c in e.feed_cols])
+        per = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("rows"))
+                                  for c in e.feed_cols]))
+        g = (agg.select("__total", per.alias("x"))
+             .select(F.lit(e.name).alias("entity"), F.col("x")["column_name"].alias("column_name"),
+                     F.col("x")["rows"].alias("rows"), (F.col("x")["rows"] / F.col("__total")).alias("share"))
+             .where(F.col("rows") > 0))
         out = g if out is None else out.unionByName(g)
     return out
 

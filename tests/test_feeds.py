@@ -168,3 +168,21 @@ def test_new_and_changed_match(spark, folder, entity):
                   "time_entries": sync.changed_time_entries}[entity]
     assert spark_rows(fn_new(spark, base)) == norm_rows(new)
     assert spark_rows(fn_changed(spark, base)) == norm_rows(changed)
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_changed_column_counts_agree_with_changed_rows(spark, folder):
+    base = f"{data_root()}/{folder}"
+    from collections import Counter
+    got = {(r["entity"], r["column_name"]): (r["rows"], r["share"])
+           for r in sync.changed_column_counts(spark, base).collect()}
+    want = {}
+    for entity, fn in [("users", sync.changed_users), ("issues", sync.changed_issues),
+                       ("time_entries", sync.changed_time_entries)]:
+        rows = fn(spark, base).select("changed_columns").collect()
+        counts = Counter(c for r in rows for c in r["changed_columns"])
+        for c, n in counts.items():
+            want[(entity, c)] = (n, n / len(rows))
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-12
