@@ -186,3 +186,24 @@ def test_changed_column_counts_agree_with_changed_rows(spark, folder):
     assert got.keys() == want.keys()
     for k in want:
         assert got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-12
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("entity", sorted(ENTITY_COLUMNS))
+def test_upserted_match(spark, folder, entity):
+    base = f"{data_root()}/{folder}"
+    table, cols, typed = ENTITY_COLUMNS[entity]
+    state = {"users": ["employee_id"], "issues": [], "time_entries": ["deleted", "posted", "ledger_id", "retracted"]}
+    defaults = {"employee_id": 0, "deleted": False, "posted": False, "ledger_id": 0, "retracted": False}
+    feed = typed(base)
+    mirror = _mirror(base, table, cols + state[entity])
+    out = []
+    for k in set(feed) | set(mirror):
+        if k in feed:
+            kept = mirror[k][len(cols) + 1:] if k in mirror else tuple(defaults[c] for c in state[entity])
+            out.append((*feed[k], *kept))
+        else:
+            out.append(mirror[k])
+    fn = {"users": sync.users_upserted, "issues": sync.issues_upserted,
+          "time_entries": sync.time_entries_upserted}[entity]
+    assert spark_rows(fn(spark, base)) == norm_rows(out)
