@@ -28,7 +28,8 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
                          max_rounds: int = 10_000) -> DataFrame:
     """``vertices(v)`` and undirected ``edges(a, b)`` to ``(v, label)``: label is the least vertex."""
     work_dir(spark)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = (edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            .checkpoint())
     labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
     for _ in range(max_rounds):
         msgs = both.join(labels.withColumnRenamed("v", "a"), "a").select(F.col("b").alias("v"), "label")
