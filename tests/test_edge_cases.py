@@ -149,3 +149,14 @@ def test_rounding_ties_and_zero_total(spark):
     assert after[2]["progress"].endswith("\n\rold") and after[3]["planned_hours"] == 16
     assert PL.plan_drift(PL.apply_planned_hours(orders, drift, "2024-02-01"),
                          PL.planned_hours_rollup(issues)).count() == 0
+
+
+def test_unusual_hours_are_flagged(spark):
+    from snapsync.operators.reports import entry_hours_anomalies
+    rows = [(i, 11, 7, "u", 2, "r", Decimal("1.0") + Decimal(i % 3) / 4, "c", dt.date(2024, 1, 1), T0, T0,
+             False, False, 0, False) for i in range(1, 21)]
+    rows.append((99, 11, 7, "u", 2, "r", Decimal("12"), "c", dt.date(2024, 1, 2), T0, T0, False, False, 0, False))
+    rows.append((98, 11, 8, "v", 2, "r", Decimal("12"), "c", dt.date(2024, 1, 2), T0, T0, False, False, 0, False))
+    entries = spark.createDataFrame(rows, schemas.ENTRIES)
+    flagged = {r["id"] for r in entry_hours_anomalies(entries).collect()}
+    assert flagged == {99}
