@@ -245,6 +245,38 @@ def feed_completeness(parsed: dict[str, DataFrame], landings: dict[str, DataFram
                         & (F.col("distinct_ids") >= F.col("total_count")) & (F.col("total_count") > 0)))
 
 
+def landing_summary(parsed: DataFrame) -> DataFrame:
+    """One small row per landing: offset, reported total, fetch time, well-formed, record count."""
+    n = F.when(F.col("well_formed"), F.coalesce(F.size("records"), F.lit(0))).otherwise(F.lit(0))
+    return parsed.select("page_offset", "total_count", "fetched_at", "well_formed", n.cast("bigint").alias("records"))
+
+
+def completeness_of(summaries: dict[str, DataFrame], versions: dict[str, DataFrame],
+                    page_size: int = schemas.PAGE_SIZE) -> DataFrame:
+    """``feed_completeness`` from landing summaries and ``slot_groups`` versions.
+
+    The versions hold one row per integer id of the well-formed slots
+    (rejected and out-of-scope ones included), so their id count is the
+    feed's distinct-id count; no page body is parsed again.
+    """
+    totals = feed_totals(summaries)
+    parts = None
+    for name, summary in summaries.items():
+        pages = (summary.where("well_formed").select(F.lit(name).alias("feed"), "page_offset").distinct()
+                 .join(F.broadcast(totals), "feed")
+                 .where(is_expected_offset(F.col("page_offset"), F.col("total_count"), page_size))
+                 .agg(F.count(F.lit(1)).alias("landed_pages")))
+        ids = versions[name].where(F.col("id").isNotNull()).agg(F.count(F.lit(1)).alias("distinct_ids"))
+        row = pages.select(F.lit(name).alias("feed"), "landed_pages").join(
+            ids.select(F.lit(name).alias("feed"), "distinct_ids"), "feed")
+        parts = row if parts is None else parts.unionByName(row)
+    return (totals.join(parts, "feed")
+            .select("feed", "total_count", expected_pages(F.col("total_count"), page_size).alias("expected_pages"),
+                    "landed_pages", "distinct_ids")
+            .withColumn("complete", (F.col("landed_pages") == F.col("expected_pages"))
+                        & (F.col("distinct_ids") >= F.col("total_count")) & (F.col("total_count") > 0)))
+
+
 def page_landing_status(spark: SparkSession, parsed: dict[str, DataFrame], landings: dict[str, DataFrame],
                         page_size: int = schemas.PAGE_SIZE) -> DataFrame:
     """Fetch plan versus landings for every expected or landed page offset.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -221,23 +222,29 @@ def changed_column_counts(spark: SparkSession, base: str) -> DataFrame:
 # Jobs that write new snapshots.
 
 def land_feed(run: RunFolder, t: Tables, feed: str) -> tuple[DataFrame, DataFrame]:
-    """Parse one feed once and keep its pages, typed versions and rejects in the run folder.
+    """Parse one feed once; keep a landing summary, typed versions and rejects in the run folder.
 
-    Returns the parsed pages and the versions (``slot_groups``).  Landing,
-    malformed-landing and rejected-version counts are observed during the
-    writes and kept in ``run.metrics``.
+    The parsed pages are persisted only while the two outputs are derived
+    from them (a lost block is re-parsed from the landings); the full parsed
+    bodies are never written to shared storage.  Returns the landing summary
+    and the versions (``slot_groups``).  Landing, malformed-landing and
+    rejected-version counts are observed during the writes (``run.metrics``).
     """
-    pages = run.write(f"pages_{feed}", t.parsed(feed), {"landings": F.count(F.lit(1)),
-                                                       "malformed": F.count_if(~F.col("well_formed"))})
-    records = P.records_of_parsed(pages, P.SPECS[feed])
-    bad = F.col("id").isNotNull() & F.col("in_scope") & F.col("reject_field").isNotNull()
-    versions = run.write(f"versions_{feed}", FD.slot_groups(records, feed), {"rejected": F.count_if(bad)})
+    parsed = t.parsed(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        records = P.records_of_parsed(parsed, P.SPECS[feed])
+        bad = F.col("id").isNotNull() & F.col("in_scope") & F.col("reject_field").isNotNull()
+        versions = run.write(f"versions_{feed}", FD.slot_groups(records, feed), {"rejected": F.count_if(bad)})
+        summary = run.write(f"landings_{feed}", FD.landing_summary(parsed), {
+            "landings": F.count(F.lit(1)), "malformed": F.count_if(~F.col("well_formed"))})
+    finally:
+        parsed.unpersist()
     run.write(f"rejects_{feed}", FD.rejects_of_groups(versions, feed))
-    return pages, versions
+    return summary, versions
 
 
-def _complete(pages: DataFrame, feed: str) -> bool:
-    row = FD.feed_completeness({feed: pages}, {feed: pages}).first()
+def _complete(summary: DataFrame, versions: DataFrame, feed: str) -> bool:
+    row = FD.completeness_of({feed: summary}, {feed: versions}).first()
     log.info("%s feed: total=%s expected=%s landed=%s ids=%s complete=%s", feed, row["total_count"],
              row["expected_pages"], row["landed_pages"], row["distinct_ids"], row["complete"])
     return bool(row["complete"])
@@ -255,7 +262,7 @@ def sync_users(spark: SparkSession, base: str, out: str | None = None) -> DataFr
     feed = FD.feed_of_versions(versions, "users")
     up = M.upsert(t.table("mirror_users"), feed, USERS.feed_cols, USERS.defaults)
     result = run.write("mirror_users", ID.link_identities(up, t.table("staff")))
-    run.commit({"tables": ["mirror_users"], "landings": run.metrics["pages_users"]})
+    run.commit({"tables": ["mirror_users"], "landings": run.metrics["landings_users"]})
     return result
 
 
@@ -266,7 +273,7 @@ def sync_issues(spark: SparkSession, base: str, out: str | None = None) -> DataF
     _, versions = land_feed(run, t, "issues")
     feed = FD.feed_of_versions(versions, "issues")
     result = run.write("mirror_issues", M.upsert(t.table("mirror_issues"), feed, ISSUES.feed_cols, ISSUES.defaults))
-    run.commit({"tables": ["mirror_issues"], "landings": run.metrics["pages_issues"],
+    run.commit({"tables": ["mirror_issues"], "landings": run.metrics["landings_issues"],
                 "rejected": run.metrics["versions_issues"]["rejected"]})
     return result
 
@@ -275,13 +282,13 @@ def sync_time_entries(spark: SparkSession, base: str, out: str | None = None) ->
     """Entry feed to mirror, then soft delete of vanished entries when the feed is complete."""
     t = Tables(spark, base)
     run = RunFolder(spark, out or fresh_folder(spark, "sync_time_entries"))
-    pages, versions = land_feed(run, t, "time_entries")
-    complete = _complete(pages, "time_entries")
+    summary, versions = land_feed(run, t, "time_entries")
+    complete = _complete(summary, versions, "time_entries")
     feed = FD.feed_of_versions(versions, "time_entries")
     up = M.upsert(t.table("mirror_entries"), feed, ENTRIES.feed_cols, ENTRIES.defaults)
     result = run.write("mirror_entries", soft_delete_entries(up, _present(versions), complete))
     run.commit({"tables": ["mirror_entries"], "entry_feed_complete": complete,
-                "landings": run.metrics["pages_time_entries"],
+                "landings": run.metrics["landings_time_entries"],
                 "rejected": run.metrics["versions_time_entries"]["rejected"]})
     return result
 
@@ -290,8 +297,8 @@ def mark_vanished_entries_deleted(spark: SparkSession, base: str, out: str | Non
     """Soft-delete job on the given entry mirror, gated on feed completeness (decision logged)."""
     t = Tables(spark, base)
     run = RunFolder(spark, out or fresh_folder(spark, "mark_vanished"))
-    pages, versions = land_feed(run, t, "time_entries")
-    complete = _complete(pages, "time_entries")
+    summary, versions = land_feed(run, t, "time_entries")
+    complete = _complete(summary, versions, "time_entries")
     result = run.write("mirror_entries", soft_delete_entries(t.table("mirror_entries"), _present(versions),
                                                              complete))
     run.commit({"tables": ["mirror_entries"], "entry_feed_complete": complete})

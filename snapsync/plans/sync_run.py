@@ -60,7 +60,7 @@ def sync_all(spark: SparkSession, base: str, out: str | None = None, as_of: dt.d
     for f in t.feeds:
         pages[f], versions[f] = land_feed(run, t, f)
     counts["entries_rejected"] = run.metrics["versions_time_entries"]["rejected"]
-    completeness = run.write("feed_completeness", FD.feed_completeness(pages, pages))
+    completeness = run.write("feed_completeness", FD.completeness_of(pages, versions))
     complete = bool(completeness.where(F.col("feed") == "time_entries").first()["complete"])
     counts["entry_feed_complete"] = int(complete)
 
@@ -121,7 +121,7 @@ def sync_all(spark: SparkSession, base: str, out: str | None = None, as_of: dt.d
     run.write("stage_counts", spark.createDataFrame(stage_rows, "stage string, rows bigint"))
     run.commit({"tables": ["mirror_users", "mirror_issues", "mirror_entries", "staff", "work_ledger",
                            "work_orders"], "counts": counts, "landings": {
-                               f: run.metrics[f"pages_{f}"] for f in t.feeds}})
+                               f: run.metrics[f"landings_{f}"] for f in t.feeds}})
     return run, counts
 
 

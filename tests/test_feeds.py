@@ -207,3 +207,14 @@ def test_upserted_match(spark, folder, entity):
     fn = {"users": sync.users_upserted, "issues": sync.issues_upserted,
           "time_entries": sync.time_entries_upserted}[entity]
     assert spark_rows(fn(spark, base)) == norm_rows(out)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_completeness_from_versions_equals_from_pages(spark, folder):
+    from snapsync.operators import feeds as FD
+    from snapsync.plans.inputs import Tables
+    base = f"{data_root()}/{folder}"
+    t = Tables(spark, base)
+    summaries = {f: FD.landing_summary(t.parsed(f)) for f in t.feeds}
+    versions = {f: FD.slot_groups(t.records(f), f) for f in t.feeds}
+    assert spark_rows(FD.completeness_of(summaries, versions)) == spark_rows(feeds.feed_completeness(spark, base))
