@@ -16,6 +16,7 @@ after a crash rewrites the same output instead of adding to it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,11 +77,16 @@ class EntryMirrorSink:
         return None
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        records = P.page_records(batch, P.ENTRIES)
-        keyless = FD.keyless_slots(records, "time_entries")
-        keyless.write.mode("overwrite").parquet(f"{self.out}/rejects/no_key/epoch={epoch}")
-        versions = merge_versions(self._previous(epoch), records)
-        versions.write.mode("overwrite").parquet(self.versions_path(epoch))
+        # The batch is parsed once and kept while its two outputs are written.
+        parsed = P.parse_landings(batch, P.ENTRIES).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            records = P.records_of_parsed(parsed, P.ENTRIES)
+            keyless = FD.keyless_slots(records, "time_entries")
+            keyless.write.mode("overwrite").parquet(f"{self.out}/rejects/no_key/epoch={epoch}")
+            versions = merge_versions(self._previous(epoch), records)
+            versions.write.mode("overwrite").parquet(self.versions_path(epoch))
+        finally:
+            parsed.unpersist()
         versions = self.spark.read.parquet(self.versions_path(epoch))
         rejected = FD.rejected_versions(FD.type_versions(versions, "time_entries"), "time_entries")
         rejected.write.mode("overwrite").parquet(f"{self.out}/rejects/bad_value/epoch={epoch}")
