@@ -62,6 +62,8 @@ def verdict(facts: DataFrame, page_size: int = schemas.PAGE_SIZE) -> DataFrame:
 
 
 class CompletenessSink:
+    """``foreachBatch`` handler: appends the batch's new facts and publishes the current verdict."""
+
     def __init__(self, spark: SparkSession, out: str):
         self.spark, self.out = spark, out.rstrip("/")
 
@@ -70,20 +72,23 @@ class CompletenessSink:
         new_ids = (batch.where(F.col("kind") == "i").groupBy("feed").agg(F.count(F.lit(1)).alias("value"))
                    .select("feed", F.lit("n").alias("kind"), "value"))
         kept.unionByName(new_ids).write.mode("overwrite").parquet(f"{self.out}/facts/epoch={epoch}")
+        facts = self.spark.read.parquet(f"{self.out}/facts").where(F.col("epoch") <= epoch)
+        verdict(facts).write.mode("overwrite").parquet(f"{self.out}/verdict/epoch={epoch}")
         mark_published(self.spark, self.out, epoch)
 
 
 def run_completeness_stream(spark: SparkSession, page_paths: dict[str, str], out: str) -> DataFrame:
+    """Process every available landing (restartable) and return the latest published verdict."""
     facts = reduce(DataFrame.unionByName,
                    [landing_facts(landing_stream(spark, path), feed) for feed, path in page_paths.items()])
     # First sightings only: the state store remembers every fact already seen.
     query = (facts.dropDuplicates(["feed", "kind", "value"]).writeStream.foreachBatch(CompletenessSink(spark, out))
              .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    schema = "feed string, kind string, value bigint, epoch int"
-    if last_published_epoch(spark, out) is None:
-        return verdict(spark.createDataFrame([], schema))
-    return verdict(spark.read.parquet(f"{out}/facts"))
+    epoch = last_published_epoch(spark, out)
+    if epoch is None:
+        return verdict(spark.createDataFrame([], "feed string, kind string, value bigint"))
+    return spark.read.parquet(f"{out}/verdict/epoch={epoch}")
 
 
 def stream_feed_completeness(spark: SparkSession, base: str) -> DataFrame:
