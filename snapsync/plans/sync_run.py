@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from snapsync.operators import feeds as FD
@@ -64,27 +64,32 @@ def sync_all(spark: SparkSession, base: str, out: str | None = None, as_of: dt.d
     complete = bool(completeness.where(F.col("feed") == "time_entries").first()["complete"])
     counts["entry_feed_complete"] = int(complete)
 
-    upserted = {}
+    upserted, observed = {}, {}
     for e, prefix, flags in ((USERS, "users", {"linked": F.col("employee_id") != 0}),
                              (ISSUES, "issues", {}),
                              (ENTRIES, "entries", {"deleted": F.col("deleted"), "posted": F.col("posted"),
                                                    "retracted": F.col("retracted")})):
         feed = FD.feed_of_versions(versions[e.feed], e.feed)
         up = M.upsert(t.table(e.mirror), feed, e.feed_cols, e.defaults, markers=True)
-        metrics = {"new": _count(F.col("__new")), "changed": _count(F.col("__changed")),
-                   **{k: _count(c) for k, c in flags.items()}}
-        upserted[e.name] = run.write(f"_{prefix}_upserted", up, metrics)
-        counts[f"{prefix}_new"] = run.metrics[f"_{prefix}_upserted"]["new"]
-        counts[f"{prefix}_changed"] = run.metrics[f"_{prefix}_upserted"]["changed"]
+        metrics = [_count(F.col("__new")).alias("new"), _count(F.col("__changed")).alias("changed"),
+                   *[_count(c).alias(k) for k, c in flags.items()]]
+        # Counted while the next write runs; users and issues go straight on to their snapshots.
+        observed[prefix] = Observation(f"{prefix}_upsert")
+        upserted[e.name] = up.observe(observed[prefix], *metrics).drop("__new", "__changed")
 
     users = run.write("mirror_users", ID.link_identities(upserted["users"], t.table("staff")),
                       {"linked": _count(F.col("employee_id") != 0)})
-    counts["users_linked"] = run.metrics["mirror_users"]["linked"] - run.metrics["_users_upserted"]["linked"]
     issues = run.write("mirror_issues", upserted["issues"])
+    entries_up = run.write("_entries_upserted", upserted["time_entries"])
+    up_counts = {prefix: observed[prefix].get for prefix in observed}
+    for prefix in observed:
+        counts[f"{prefix}_new"] = up_counts[prefix]["new"]
+        counts[f"{prefix}_changed"] = up_counts[prefix]["changed"]
+    counts["users_linked"] = run.metrics["mirror_users"]["linked"] - up_counts["users"]["linked"]
     staff = run.write("staff", t.table("staff"))
 
-    before = run.metrics["_entries_upserted"]
-    entries = upserted["time_entries"]
+    before = up_counts["entries"]
+    entries = entries_up
     ledger = t.table("work_ledger")
     ledger_rows = ledger.count()
     if complete:
