@@ -123,7 +123,8 @@ def sync_all(spark: SparkSession, base: str, out: str | None = None, as_of: dt.d
     counts["orders_replanned"] = run.metrics["_plan_drift"]["rows"]
 
     stage_rows = [(s, int(counts[s])) for s in STAGES]
-    run.write("stage_counts", spark.createDataFrame(stage_rows, "stage string, rows bigint"))
+    stages = F.array(*[F.struct(F.lit(k).alias("stage"), F.lit(v).cast("bigint").alias("rows")) for k, v in stage_rows])
+    run.write("stage_counts", spark.range(1).select(F.inline(stages)))
     run.commit({"tables": ["mirror_users", "mirror_issues", "mirror_entries", "staff", "work_ledger",
                            "work_orders"], "counts": counts, "landings": {
                                f: run.metrics[f"landings_{f}"] for f in t.feeds}})

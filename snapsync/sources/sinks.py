@@ -12,6 +12,7 @@ import datetime as dt
 import json
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 class RunFolder:
@@ -51,7 +52,7 @@ class RunFolder:
     def commit(self, manifest: dict) -> None:
         body = json.dumps({"committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), **manifest},
                           default=str)
-        self.spark.createDataFrame([(body,)], "manifest string").coalesce(1).write.mode(
+        self.spark.range(1).select(F.lit(body).alias("manifest")).write.mode(
             "errorifexists").text(f"{self.root}/_committed")
 
     def is_committed(self) -> bool:

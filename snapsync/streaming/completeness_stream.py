@@ -43,8 +43,7 @@ def landing_facts(landings: DataFrame, feed: str) -> DataFrame:
 
 def verdict(facts: DataFrame, page_size: int = schemas.PAGE_SIZE) -> DataFrame:
     """Completeness per feed from accumulated facts (pages, totals, new-id counts)."""
-    feeds = [(f,) for f in P.SPECS]
-    all_feeds = facts.sparkSession.createDataFrame(feeds, "feed string")
+    all_feeds = facts.sparkSession.range(1).select(F.explode(F.array(*[F.lit(f) for f in P.SPECS])).alias("feed"))
     totals = facts.where(F.col("kind") == "t").groupBy("feed").agg(F.max("value").alias("total_count"))
     t = all_feeds.join(totals, "feed", "left").select(
         "feed", F.coalesce("total_count", F.lit(0).cast("bigint")).alias("total_count"))

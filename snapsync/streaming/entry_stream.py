@@ -100,7 +100,7 @@ class EntryMirrorSink:
 
 def mark_published(spark: SparkSession, out: str, epoch: int) -> None:
     """Record that every output of ``epoch`` is complete (one tiny file per epoch)."""
-    spark.createDataFrame([(epoch,)], "epoch bigint").coalesce(1).write.mode("overwrite").json(
+    spark.range(1).select(F.lit(epoch).cast("bigint").alias("epoch")).write.mode("overwrite").json(
         f"{out}/published/epoch={epoch}")
 
 
