@@ -48,33 +48,40 @@ def entry_page_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def typed_user_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Current user snapshot: one typed row per user id, last version wins."""
     return FD.typed_user_feed(Tables(spark, base).records("users"))
 
 
 def typed_issue_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Current in-scope issue snapshot: work order a non-negative integer, points typed."""
     return FD.typed_issue_feed(Tables(spark, base).records("issues"))
 
 
 def typed_time_entry_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Current time-entry snapshot: one typed row per id, rejected versions left out."""
     return FD.typed_entry_feed(Tables(spark, base).records("time_entries"))
 
 
 def feed_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantine of all three feeds: keyless slots and rejected last versions, with the field."""
     t = Tables(spark, base)
     return FD.feed_rejects(t.records("users"), t.records("issues"), t.records("time_entries"))
 
 
 def feed_completeness(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed: expected and landed pages, distinct ids, and whether deletion may proceed."""
     t = Tables(spark, base)
     return FD.feed_completeness({f: t.parsed(f) for f in t.feeds}, {f: t.landings(f) for f in t.feeds})
 
 
 def page_landing_status(spark: SparkSession, base: str) -> DataFrame:
+    """Every expected or landed page offset with its landings, intact landings and records."""
     t = Tables(spark, base)
     return FD.page_landing_status(spark, {f: t.parsed(f) for f in t.feeds}, {f: t.landings(f) for f in t.feeds})
 
 
 def repeated_feed_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Keys seen in several slots, with their number of differing versions (moving feed)."""
     t = Tables(spark, base)
     return FD.repeated_feed_keys({f: t.records(f) for f in t.feeds})
 

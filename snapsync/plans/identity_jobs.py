@@ -12,11 +12,13 @@ from snapsync.sources.sinks import RunFolder
 
 
 def link_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Active staff whose address belongs to a tracker user not yet linked."""
     t = Tables(spark, base)
     return ID.link_candidates(t.table("staff"), t.table("mirror_users"))
 
 
 def users_linked(spark: SparkSession, base: str) -> DataFrame:
+    """The user mirror with unlinked users linked to the highest matching active staff id."""
     t = Tables(spark, base)
     return ID.link_identities(t.table("mirror_users"), t.table("staff"))
 
@@ -32,16 +34,19 @@ def link_users_to_staff(spark: SparkSession, base: str, out: str | None = None)
 
 
 def unmatched_staff(spark: SparkSession, base: str) -> DataFrame:
+    """Active staff no tracker account links to, with 'no_email' or 'no_account'."""
     t = Tables(spark, base)
     return ID.unmatched_staff(t.table("staff"), t.table("mirror_users"))
 
 
 def shared_email_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Addresses shared by several staff rows or users, where linking is ambiguous."""
     t = Tables(spark, base)
     return ID.shared_email_conflicts(t.table("staff"), t.table("mirror_users"))
 
 
 def identity_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts and staff rows grouped as connected components of addresses and links."""
     t = Tables(spark, base)
     return G.identity_clusters(spark, t.table("mirror_users"), t.table("staff"))
 

@@ -16,6 +16,7 @@ log = logging.getLogger(__name__)
 
 
 def pending_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Entries still to post: neither deleted nor posted."""
     t = Tables(spark, base)
     return L.pending_entries(t.table("mirror_entries")).select(
         "id", "issue_id", "user_id", "hours", "spent_on", "ledger_id")
@@ -27,6 +28,7 @@ def _enriched(t: Tables) -> DataFrame:
 
 
 def enriched_pending_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Pending entries with a mirrored issue, their work order and author's ledger name."""
     return _enriched(Tables(spark, base))
 
 
@@ -36,16 +38,19 @@ def _new_rows(t: Tables) -> DataFrame:
 
 
 def new_ledger_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Ledger rows to append, never for an entry the ledger already holds."""
     return _new_rows(Tables(spark, base))
 
 
 def time_entries_marked_posted(spark: SparkSession, base: str) -> DataFrame:
+    """The entry mirror with posted flags and ledger keys taken from the ledger after posting."""
     t = Tables(spark, base)
     ledger = t.table("work_ledger").unionByName(_new_rows(t))
     return L.mark_posted(t.table("mirror_entries"), ledger)
 
 
 def retraction_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Deleted, posted, not yet retracted entries with a mirrored issue."""
     t = Tables(spark, base)
     return L.retraction_candidates(t.table("mirror_entries"), t.table("mirror_issues"))
 
@@ -57,28 +62,34 @@ def _retracted(t: Tables):
 
 
 def ledger_after_retraction(spark: SparkSession, base: str) -> DataFrame:
+    """The ledger without the rows of retraction candidates."""
     return _retracted(Tables(spark, base))[0]
 
 
 def time_entries_after_retraction(spark: SparkSession, base: str) -> DataFrame:
+    """The entry mirror with retracted set on every retraction candidate."""
     return _retracted(Tables(spark, base))[1]
 
 
 def unpostable_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Pending entries whose issue is not mirrored, with the reason."""
     t = Tables(spark, base)
     return L.unpostable_entries(t.table("mirror_entries"), t.table("mirror_issues"))
 
 
 def duplicate_ledger_postings(spark: SparkSession, base: str) -> DataFrame:
+    """Ledger rows booking the same entry more than once; the smallest id is kept."""
     return L.duplicate_ledger_postings(Tables(spark, base).table("work_ledger"))
 
 
 def ledger_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Posted entries against tracked ledger rows: missing, unflagged, doubled, differing hours."""
     t = Tables(spark, base)
     return L.ledger_reconciliation(t.table("mirror_entries"), t.table("work_ledger"))
 
 
 def ledger_reference_check(spark: SparkSession, base: str) -> DataFrame:
+    """Ledger rows with a missing or unknown work order, or an unknown source entry."""
     t = Tables(spark, base)
     return L.ledger_reference_check(t.table("work_ledger"), t.table("work_orders"), t.table("mirror_entries"))
 

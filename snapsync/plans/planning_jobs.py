@@ -23,19 +23,23 @@ def _drift(t: Tables) -> DataFrame:
 
 
 def planned_hours_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Story points times eight hours, per work order, over all mirrored issues."""
     return PL.planned_hours_rollup(Tables(spark, base).table("mirror_issues"))
 
 
 def plan_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Work orders whose plan differs from the rounded rolled-up hours."""
     return _drift(Tables(spark, base))
 
 
 def plan_audit_notes(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The new progress text of each drifted work order, dated note first."""
     t = Tables(spark, base)
     return PL.plan_audit_notes(_drift(t), t.table("work_orders"), as_of)
 
 
 def work_orders_replanned(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Work orders with new plan and audit note where drifted, others unchanged."""
     t = Tables(spark, base)
     return PL.apply_planned_hours(t.table("work_orders"), _drift(t), as_of)
 
@@ -54,12 +58,14 @@ def update_planned_hours(spark: SparkSession, base: str, as_of: dt.date = DEFAUL
 
 
 def plan_vs_booked_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Stored plan, plan implied by points, and booked hours per work order."""
     t = Tables(spark, base)
     return PL.plan_vs_booked_hours(t.table("work_orders"), PL.planned_hours_rollup(t.table("mirror_issues")),
                                    t.table("work_ledger"))
 
 
 def hours_per_point_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Least-squares hours per story point over work orders, to check the fixed factor."""
     t = Tables(spark, base)
     return PL.hours_per_point_fit(t.table("mirror_issues"), t.table("work_ledger"))
 

@@ -9,43 +9,53 @@ from snapsync.plans.inputs import Tables
 
 
 def activity_hours_share(spark: SparkSession, base: str) -> DataFrame:
+    """Hours, entries and share of all hours per activity."""
     return R.activity_hours_share(Tables(spark, base).table("mirror_entries"))
 
 
 def approx_authors_per_work_order(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct authors and exact row count per work order."""
     return R.approx_authors_per_work_order(Tables(spark, base).table("work_ledger"))
 
 
 def entry_hours_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of entry hours per activity."""
     return R.entry_hours_quantiles(Tables(spark, base).table("mirror_entries"))
 
 
 def entry_hours_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Entries whose hours are unusual for their author and activity."""
     return R.entry_hours_anomalies(Tables(spark, base).table("mirror_entries"))
 
 
 def ledger_hours_by_work_order_month(spark: SparkSession, base: str) -> DataFrame:
+    """Booked hours, rows and tracker rows per work order and month."""
     return R.ledger_hours_by_work_order_month(Tables(spark, base).table("work_ledger"))
 
 
 def weekly_hours_per_user(spark: SparkSession, base: str) -> DataFrame:
+    """Hours and entries per tracker user per ISO week."""
     return R.weekly_hours_per_user(Tables(spark, base).table("mirror_entries"))
 
 
 def late_logged_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Entries logged more than seven days after the day they record."""
     return R.late_logged_entries(Tables(spark, base).table("mirror_entries"))
 
 
 def top_issues_by_hours(spark: SparkSession, base: str) -> DataFrame:
+    """The ten issues with the most logged hours."""
     return R.top_issues_by_hours(Tables(spark, base).table("mirror_entries"))
 
 
 def unlinked_user_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Hours of users with no staff link, which reach the ledger without a name."""
     t = Tables(spark, base)
     return R.unlinked_user_hours(t.table("mirror_entries"), t.table("mirror_users"))
 
 
 def orphan_entry_references(spark: SparkSession, base: str) -> DataFrame:
+    """Entries referencing users or issues the mirrors do not hold."""
     t = Tables(spark, base)
     return R.orphan_entry_references(t.table("mirror_entries"), t.table("mirror_users"), t.table("mirror_issues"))
 

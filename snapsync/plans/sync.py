@@ -40,6 +40,7 @@ TYPED_FEED = {"users": FD.typed_user_feed, "issues": FD.typed_issue_feed, "time_
 
 
 def typed_feed(records: DataFrame, entity: Entity) -> DataFrame:
+    """The entity's typed feed from its record slots."""
     return TYPED_FEED[entity.name](records)
 
 
@@ -84,38 +85,47 @@ def _upserted(spark, base, e: Entity) -> DataFrame:
 
 
 def new_users(spark: SparkSession, base: str) -> DataFrame:
+    """Feed users the mirror has never seen."""
     return _new(spark, base, USERS)
 
 
 def changed_users(spark: SparkSession, base: str) -> DataFrame:
+    """Mirrored users whose login, names or mail changed, with the changed column names."""
     return _changed(spark, base, USERS)
 
 
 def new_issues(spark: SparkSession, base: str) -> DataFrame:
+    """In-scope feed issues the mirror lacks."""
     return _new(spark, base, ISSUES)
 
 
 def changed_issues(spark: SparkSession, base: str) -> DataFrame:
+    """Mirrored issues whose work order or story points changed."""
     return _changed(spark, base, ISSUES)
 
 
 def new_time_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Feed entries whose id the mirror has never seen."""
     return _new(spark, base, ENTRIES)
 
 
 def changed_time_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Mirrored entries whose feed version differs, with the changed column names."""
     return _changed(spark, base, ENTRIES)
 
 
 def users_upserted(spark: SparkSession, base: str) -> DataFrame:
+    """The user mirror after applying the feed, links kept."""
     return _upserted(spark, base, USERS)
 
 
 def issues_upserted(spark: SparkSession, base: str) -> DataFrame:
+    """The issue mirror after applying the in-scope feed; issues are never removed."""
     return _upserted(spark, base, ISSUES)
 
 
 def time_entries_upserted(spark: SparkSession, base: str) -> DataFrame:
+    """The entry mirror after applying the feed, local flags kept."""
     return _upserted(spark, base, ENTRIES)
 
 
@@ -126,11 +136,13 @@ def _vanished(t: Tables, mirror: DataFrame) -> DataFrame:
 
 
 def vanished_time_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Live mirrored entries absent from a complete feed: the ones to mark deleted."""
     t = Tables(spark, base)
     return _vanished(t, t.table("mirror_entries")).select("id", "posted", "ledger_id")
 
 
 def returning_deleted_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Deleted entries present in the feed again; they stay deleted."""
     t = Tables(spark, base)
     present = FD.present_ids(t.records("time_entries"))
     return (t.table("mirror_entries").where(F.col("deleted")).join(present, "id", "left_semi")
@@ -145,6 +157,7 @@ def soft_delete_entries(mirror: DataFrame, present: DataFrame, complete: bool) -
 
 
 def time_entries_soft_deleted(spark: SparkSession, base: str) -> DataFrame:
+    """The entry mirror with vanished entries marked deleted (only for a complete feed)."""
     t = Tables(spark, base)
     return soft_delete_entries(t.table("mirror_entries"), FD.present_ids(t.records("time_entries")),
                                entry_feed_complete(t))
