@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from snapsync.sources import pages as P
@@ -56,3 +58,20 @@ def test_change_set_and_run_folder(spark):
     staging = os.path.join(root, "staging")
     keyed_change_sink(spark.createDataFrame([("delete", 5)], "action string, id bigint"), staging)
     assert spark.read.parquet(staging).first()["action"] == "delete"
+
+
+@pytest.mark.parametrize("total,pages", [(0, 1), (1, 1), (100, 1), (101, 2), (250, 3)])
+def test_fetcher_reads_every_page_once(spark, total, pages):
+    from snapsync.sources.tracker_pages import fetch_pages
+    folder = tempfile.mkdtemp(prefix="served-")
+    # Made-up user pages served as files, one per offset.
+    for offset in range(0, max(total, 1), 100):
+        body = "".join(f"<user><id>{i}</id></user>" for i in range(offset, min(offset + 100, total)))
+        with open(os.path.join(folder, f"{offset}.xml"), "w", encoding="utf-8") as f:
+            f.write(f'<users total_count="{total}">{body}</users>')
+    got = fetch_pages(spark, f"file://{folder}/{{offset}}.xml", pages_per_partition=1)
+    rows = got.select("page_offset", "total_count").orderBy("page_offset").collect()
+    assert [r["page_offset"] for r in rows] == [p * 100 for p in range(pages)]
+    assert {r["total_count"] for r in rows} == {total}
+    records = P.page_records(got, P.USERS)
+    assert records.count() == total
