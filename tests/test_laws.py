@@ -139,3 +139,21 @@ def test_results_do_not_depend_on_page_size(spark):
     parsed = P.parse_landings(landings, P.ENTRIES)
     row = FD.feed_completeness({"time_entries": parsed}, {"time_entries": landings}, page_size=size).first()
     assert row["expected_pages"] == -(-row["total_count"] // size) == row["landed_pages"]
+
+
+def test_incomplete_entry_feed_deletes_and_posts_nothing(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    base = f"{data_root()}/sf0.01"
+    short = tempfile.mkdtemp(prefix="short-feed-")
+    # Test input: the same landings with every landing of one entry page removed.
+    for name in ["user_pages", "issue_pages"]:
+        spark.read.parquet(f"{base}/{name}.parquet").write.parquet(f"{short}/{name}.parquet")
+    (spark.read.parquet(f"{base}/entry_pages.parquet").where(F.col("page_offset") != 300)
+     .write.parquet(f"{short}/entry_pages.parquet"))
+    run, counts = sync_all(spark, short, state=base)
+    assert counts["entry_feed_complete"] == 0
+    assert counts["entries_deleted"] == counts["entries_posted"] == counts["ledger_added"] == 0
+    assert run.is_committed()
