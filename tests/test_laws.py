@@ -157,3 +157,22 @@ def test_incomplete_entry_feed_deletes_and_posts_nothing(spark):
     assert counts["entry_feed_complete"] == 0
     assert counts["entries_deleted"] == counts["entries_posted"] == counts["ledger_added"] == 0
     assert run.is_committed()
+
+
+def test_failed_run_leaves_no_committed_result(spark):
+    import os
+    import tempfile
+
+    import pytest
+
+    from snapsync.sources.sinks import RunFolder
+
+    base = f"{data_root()}/sf0.01"
+    state = tempfile.mkdtemp(prefix="broken-state-")
+    # Test input: a state folder whose work-order table is missing, so the last stage fails.
+    for name in ["mirror_users", "mirror_issues", "mirror_entries", "staff", "work_ledger"]:
+        spark.read.parquet(f"{base}/{name}.parquet").write.parquet(f"{state}/{name}.parquet")
+    out = os.path.join(tempfile.mkdtemp(prefix="failed-run-"), "run")
+    with pytest.raises(Exception):
+        sync_all(spark, base, out=out, state=state)
+    assert not RunFolder(spark, out).is_committed()
