@@ -18,6 +18,7 @@ from snapsync.functions import (parse_date, parse_decimal, parse_instant, parse_
 from snapsync.sources.pages import SLOT_META
 
 def slot_order() -> Column:
+    """The order of record slots: page offset, fetch time, position in the page."""
     return F.struct(*[F.col(c) for c in SLOT_META])
 
 
@@ -97,14 +98,17 @@ def typed_versions(records: DataFrame, feed: str) -> DataFrame:
 
 
 def typed_entry_versions(records: DataFrame) -> DataFrame:
+    """Last version per entry id, typed (see ``type_versions``)."""
     return typed_versions(records, "time_entries")
 
 
 def typed_user_versions(records: DataFrame) -> DataFrame:
+    """Last version per user id, typed (see ``type_versions``)."""
     return typed_versions(records, "users")
 
 
 def typed_issue_versions(records: DataFrame) -> DataFrame:
+    """Last version per issue id with its work-order scope (see ``type_versions``)."""
     return typed_versions(records, "issues")
 
 
@@ -117,14 +121,17 @@ def feed_of_versions(versions: DataFrame, feed: str) -> DataFrame:
 
 
 def typed_entry_feed(records: DataFrame) -> DataFrame:
+    """Typed time-entry feed: one row per id whose last version types."""
     return feed_of_versions(typed_entry_versions(records), "time_entries")
 
 
 def typed_user_feed(records: DataFrame) -> DataFrame:
+    """Typed user feed: one row per id, last version wins."""
     return feed_of_versions(typed_user_versions(records), "users")
 
 
 def typed_issue_feed(records: DataFrame) -> DataFrame:
+    """Typed in-scope issue feed: one row per id whose last version types."""
     return feed_of_versions(typed_issue_versions(records), "issues")
 
 
@@ -161,12 +168,14 @@ def rejects_of_groups(groups: DataFrame, feed: str) -> DataFrame:
 
 
 def keyless_slots(records: DataFrame, feed: str) -> DataFrame:
+    """Quarantine rows for slots whose id is missing, blank or not an integer."""
     return (records.where(parse_key(F.col("id")).isNull())
             .select(F.lit(feed).alias("feed"), *SLOT_META, F.col("id").alias("raw_id"),
                     F.lit("no_key").alias("reason"), F.lit("").alias("field")))
 
 
 def rejected_versions(versions: DataFrame, feed: str) -> DataFrame:
+    """Quarantine rows for last versions that fail typing, naming the first bad field."""
     return (versions.where(F.col("reject_field").isNotNull())
             .select(F.lit(feed).alias("feed"), *SLOT_META, "raw_id",
                     F.lit("bad_value").alias("reason"), F.col("reject_field").alias("field")))
@@ -185,10 +194,12 @@ def present_ids(records: DataFrame) -> DataFrame:
 
 
 def expected_pages(total: Column, page_size: int = schemas.PAGE_SIZE) -> Column:
+    """Pages a feed of ``total`` records must have: at least one, then ceil(total / size)."""
     return F.greatest(F.lit(1).cast("bigint"), F.ceil(total / F.lit(page_size)).cast("bigint"))
 
 
 def is_expected_offset(offset: Column, total: Column, page_size: int = schemas.PAGE_SIZE) -> Column:
+    """Whether ``offset`` is one of the expected page offsets for ``total``."""
     return ((offset >= 0) & (offset % page_size == 0)
             & (offset < expected_pages(total, page_size) * page_size))
 

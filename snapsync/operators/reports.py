@@ -78,6 +78,7 @@ def entry_hours_anomalies(entries: DataFrame, threshold: float = 3.5, min_entrie
 
 
 def ledger_hours_by_work_order_month(ledger: DataFrame) -> DataFrame:
+    """Exact booked hours, rows and tracker-posted rows per work order and month."""
     return (ledger.groupBy("work_order_id", F.trunc("work_date", "month").alias("month"))
             .agg(F.sum("hours").cast(DEC28).alias("hours"), F.count(F.lit(1)).alias("rows"),
                  F.count("source_entry_id").alias("from_tracker")))
@@ -92,6 +93,7 @@ def weekly_hours_per_user(entries: DataFrame) -> DataFrame:
 
 
 def late_logged_entries(entries: DataFrame, max_lag_days: int = 7) -> DataFrame:
+    """Live entries created more than ``max_lag_days`` after the day they record."""
     lag = F.datediff(F.to_date(F.col("created_on")), F.col("spent_on"))
     return (_live(entries).where(F.col("spent_on").isNotNull() & F.col("created_on").isNotNull())
             .withColumn("lag_days", lag.cast("int")).where(F.col("lag_days") > max_lag_days)
@@ -113,6 +115,7 @@ def top_issues_by_hours(entries: DataFrame, n: int = 10) -> DataFrame:
 
 
 def unlinked_user_hours(entries: DataFrame, users: DataFrame) -> DataFrame:
+    """Hours of live entries whose author is unknown or not linked to staff."""
     u = users.select(F.col("id").alias("user_id"), "employee_id", F.lit(True).alias("known"))
     rows = (split_hot_join(_live(entries), u, "user_id", "left")
             .where(F.col("known").isNull() | (F.col("employee_id") == 0)))
@@ -124,6 +127,7 @@ def unlinked_user_hours(entries: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def orphan_entry_references(entries: DataFrame, users: DataFrame, issues: DataFrame) -> DataFrame:
+    """Entries referencing users or issues the mirrors do not hold (issue 0 means none)."""
     bad_user = (split_hot_join(entries, users.select(F.col("id").alias("user_id")), "user_id", "left_anti")
                 .select("id", F.lit("unknown_user").alias("problem"), F.col("user_id").alias("ref_id"), "deleted"))
     bad_issue = (split_hot_join(entries.where(F.col("issue_id") != 0), issues.select(F.col("id").alias("issue_id")),
