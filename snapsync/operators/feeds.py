@@ -181,11 +181,29 @@ def rejected_versions(versions: DataFrame, feed: str) -> DataFrame:
                     F.lit("bad_value").alias("reason"), F.col("reject_field").alias("field")))
 
 
+def slot_verdicts(records: DataFrame, feed: str) -> DataFrame:
+    """Like ``slot_groups`` but keeping only each winner's typing verdict, not its values.
+
+    Every slot is typed where it lies (a narrow row: key, position, scope,
+    first failing field), and only those narrow rows are grouped, so the
+    shuffle and sort carry no comment text.
+    """
+    key = parse_key(F.col("id"))
+    typed = type_versions(records.withColumn("key", key), feed)
+    keyless = F.col("id").isNull()
+    group = F.struct(F.col("id").alias("k"), *[F.when(keyless, F.col(c)).alias(c) for c in SLOT_META])
+    verdict = ["in_scope", "reject_field", "raw_id", *SLOT_META]
+    best = F.max_by(F.struct(*[F.col(c) for c in verdict]), slot_order())
+    return (typed.groupBy(group.alias("__g"))
+            .agg(best.alias("__v"), F.count(F.lit(1)).alias("copies"))
+            .select(F.col("__g")["k"].alias("id"), *[F.col("__v")[c].alias(c) for c in verdict], "copies"))
+
+
 def feed_rejects(user_records: DataFrame, issue_records: DataFrame, entry_records: DataFrame) -> DataFrame:
     """Quarantine rows for all three feeds: keyless slots and rejected last versions."""
-    return (rejects_of_groups(slot_groups(user_records, "users"), "users")
-            .unionByName(rejects_of_groups(slot_groups(issue_records, "issues"), "issues"))
-            .unionByName(rejects_of_groups(slot_groups(entry_records, "time_entries"), "time_entries")))
+    return (rejects_of_groups(slot_verdicts(user_records, "users"), "users")
+            .unionByName(rejects_of_groups(slot_verdicts(issue_records, "issues"), "issues"))
+            .unionByName(rejects_of_groups(slot_verdicts(entry_records, "time_entries"), "time_entries")))
 
 
 def present_ids(records: DataFrame) -> DataFrame:
