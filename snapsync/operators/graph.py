@@ -1,68 +1,99 @@
-"""Connected components of the account/staff identity graph.
-
-Shared addresses are modelled as their own vertices (user - address - staff)
-so an address held by many accounts adds one edge per holder, never one per
-pair.  Components are found by iterated minimum-label propagation; each round
-is a join plus a grouped ``min`` and is cut from the lineage with a reliable
-``checkpoint()`` in the session's checkpoint folder, so a lost executor never
-replays earlier rounds.  The loop runs until no label changes.
+"""Connected components, and the account/staff identity graph built on them.
+
+Components are found by alternating two steps on a set of edges that all point
+from a larger to a smaller vertex.  The *large star* step re-points every edge
+at the least neighbour of its lower end; the *small star* step ties all lower
+neighbours of a vertex to the least of them.  Both keep components intact and
+shorten paths by a factor per round, so a chain of ``n`` vertices needs about
+``log n`` rounds, and the edge set never outgrows the input.
+
+Every round is written to the session's shared checkpoint folder, so a lost
+executor never replays earlier rounds.  The per-vertex minima are written too:
+the joins then shuffle both sides plainly, and adaptive execution can split
+the partition of a vertex that very many edges share.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapsync.functions import normal_mail
-from snapsync.session import work_dir
+from snapsync.session import materialize
 
 USER, STAFF, ADDRESS = 0, 1, 2
 
 
-def _vertex(rank: int, id_col, mail_col=None):
-    mail = mail_col if mail_col is not None else F.lit(None).cast("string")
-    return F.struct(F.lit(rank).alias("r"), id_col.cast("bigint").alias("i"), mail.alias("m"))
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Order-free digest of an edge set, to see whether a round changed it."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = materialize(both.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("m"))
+                        .select("b", F.least("b", "m").alias("m")), "components")
+    return edges.join(least, "b").select("a", F.col("m").alias("b")).distinct()
+
 
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = materialize(edges.groupBy("a").agg(F.min("b").alias("m")), "components")
+    ties = edges.join(least, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return ties.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
 
-def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
-                         max_rounds: int = 10_000) -> DataFrame:
-    """``vertices(v)`` and undirected ``edges(a, b)`` to ``(v, label)``: label is the least vertex."""
-    work_dir(spark)
-    both = (edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-            .checkpoint())
-    labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        msgs = both.join(labels.withColumnRenamed("v", "a"), "a").select(F.col("b").alias("v"), "label")
-        new = labels.unionByName(msgs).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "v")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Undirected ``edges(a, b)`` to ``(v, label)``: the least vertex of each component.
+
+    Any orderable vertex type will do.  Self-loops, repeated edges and NULL
+    ends are ignored; a vertex without an edge to another is not returned (it
+    is its own component).
+    """
+    edges = materialize(edges.where(F.col("a") != F.col("b"))
+                        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+                        "components")
+    before = _fingerprint(edges)
+    while before[0]:
+        edges = materialize(_large_star(edges), "components")
+        edges = materialize(_small_star(edges), "components")
+        after = _fingerprint(edges)
+        if after == before:
+            break
+        before = after
+    roots = edges.select(F.col("b").alias("v"), F.col("b").alias("label")).distinct()
+    return edges.select(F.col("a").alias("v"), F.col("b").alias("label")).unionByName(roots)
+
+
+def _vertex(rank: int, id_col: Column, mail_col: Column | None = None) -> Column:
+    mail = mail_col if mail_col is not None else F.lit(None).cast("string")
+    return F.struct(F.lit(rank).alias("r"), id_col.cast("bigint").alias("i"), mail.alias("m"))
 
 
 def identity_clusters(spark: SparkSession, users: DataFrame, staff: DataFrame) -> DataFrame:
-    """Tracker accounts and staff rows grouped through shared addresses or existing links."""
-    u = users.select(_vertex(USER, F.col("id")).alias("v"), normal_mail(F.col("mail")).alias("nm"),
-                     "employee_id")
-    s = staff.select(_vertex(STAFF, F.col("id")).alias("v"), normal_mail(F.col("email")).alias("nm"),
-                     F.col("id").alias("staff_id"))
-    addr_edges = (u.where(F.col("nm").isNotNull()).select(F.col("v").alias("a"),
-                                                         _vertex(ADDRESS, F.lit(0), F.col("nm")).alias("b"))
-                  .unionByName(s.where(F.col("nm").isNotNull())
-                               .select(F.col("v").alias("a"), _vertex(ADDRESS, F.lit(0), F.col("nm")).alias("b"))))
-    link_edges = (u.where(F.col("employee_id") != 0)
-                  .join(s.select("staff_id", F.col("v").alias("b")), F.col("employee_id") == F.col("staff_id"))
-                  .select(F.col("v").alias("a"), "b"))
-    edges = addr_edges.unionByName(link_edges)
-    vertices = (u.select("v").unionByName(s.select("v"))
-                .unionByName(addr_edges.select(F.col("b").alias("v")).distinct()))
-    labels = connected_components(spark, vertices, edges)
-    people = labels.where(F.col("v")["r"] != ADDRESS)
-    sizes = people.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    key = F.concat(F.when(F.col("label")["r"] == USER, F.lit("u")).otherwise(F.lit("s")),
-                   F.col("label")["i"].cast("string"))
-    return (people.join(sizes, "label")
-            .select(F.when(F.col("v")["r"] == USER, F.lit("user")).otherwise(F.lit("staff")).alias("kind"),
-                    F.col("v")["i"].alias("id"), key.alias("cluster_key"), "size"))
+    """Tracker accounts and staff rows grouped through shared addresses or existing links.
+
+    An address connects its holders only if both a user and a staff row hold
+    it.  It is a vertex of its own, so it adds one edge per holder, never one
+    per pair.
+    """
+    people = (users.select(_vertex(USER, F.col("id")).alias("v"), normal_mail(F.col("mail")).alias("nm"),
+                           F.when(F.col("employee_id") != 0, F.col("employee_id")).alias("link"))
+              .unionByName(staff.select(_vertex(STAFF, F.col("id")).alias("v"),
+                                        normal_mail(F.col("email")).alias("nm"),
+                                        F.lit(None).cast("bigint").alias("link"))))
+    held = people.where(F.col("nm").isNotNull())
+    shared = held.groupBy("nm").agg(F.min("v.r").alias("lo"), F.max("v.r").alias("hi")).where("lo < hi").select("nm")
+    addresses = (held.join(shared, "nm", "left_semi")
+                 .select(F.col("v").alias("a"), _vertex(ADDRESS, F.lit(0), F.col("nm")).alias("b")))
+    links = (people.where(F.col("link").isNotNull())
+             .join(staff.select(F.col("id").alias("link")), "link", "left_semi")
+             .select(F.col("v").alias("a"), _vertex(STAFF, F.col("link")).alias("b")))
+    labels = connected_components(addresses.unionByName(links))
+    labelled = (people.join(labels, "v", "left")
+                .select("v", F.coalesce("label", "v").alias("label")))
+    sizes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    key = F.concat(F.when(F.col("label.r") == USER, F.lit("u")).otherwise(F.lit("s")),
+                   F.col("label.i").cast("string"))
+    return (labelled.join(sizes, "label")
+            .select(F.when(F.col("v.r") == USER, F.lit("user")).otherwise(F.lit("staff")).alias("kind"),
+                    F.col("v.i").alias("id"), key.alias("cluster_key"), "size"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -49,3 +49,15 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, kind: str) -> str:
     """A new, unique folder under the work folder for one run's outputs."""
     return f"{work_dir(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, kind: str) -> DataFrame:
+    """Write a step's rows to a new shared folder and read them back.
+
+    This cuts the lineage: whatever reads the result starts from the written
+    files, on any executor, and never repeats the work behind them.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, kind)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -34,15 +34,16 @@ def test_identity_clusters_match_union_find(spark):
         parent[find(a)] = find(b)
 
     staff_ids = {s for s, _ in staff}
+    both = {_norm(m) for _, m, _ in users} & {_norm(m) for _, m in staff}
     for uid, mail, emp in users:
         find(("user", uid))
-        if _norm(mail):
+        if _norm(mail) and _norm(mail) in both:
             union(("user", uid), ("mail", _norm(mail)))
         if emp and emp in staff_ids:
             union(("user", uid), ("staff", emp))
     for sid, mail in staff:
         find(("staff", sid))
-        if _norm(mail):
+        if _norm(mail) and _norm(mail) in both:
             union(("staff", sid), ("mail", _norm(mail)))
     comps = collections.defaultdict(list)
     for node in list(parent):
