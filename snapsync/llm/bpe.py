@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from snapsync.llm.documents import map_texts
+from snapsync.llm.documents import Memory, map_texts
 
 #: White space as Unicode defines it, for use in a character class.
 SPACE = r"\t-\r \x85\xa0" + "".join(chr(c) for c in [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
@@ -36,8 +36,8 @@ PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Longer words are merged with a heap, since scanning all ranks for each merge takes quadratic time.
 SHORT_WORD = 256
 NO_RANK = 1 << 62
-#: Distinct pieces and words remembered per task; the oldest or all are forgotten when it is full.
-REMEMBERED = 400_000
+#: Distinct pieces, and distinct words, that a worker remembers in each of two generations.
+REMEMBERED = 300_000
 
 
 def packed(ids: list[int]) -> bytes:
@@ -71,17 +71,19 @@ class Vocabulary:
             self.merged.append(ids[a + b])
         for token, i in added.items():
             self.bytes[i] = token.encode()
-        self.encode_word = lru_cache(REMEMBERED)(self._merged_word)
+        self.words = Memory(lambda words: map(self.merged_word, words), REMEMBERED)
+        self.pieces = Memory(lambda pieces: map(self._encode_piece, pieces), REMEMBERED)
         self.added = added
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")")
 
     def rank(self, left: int, right: int) -> int:
         return self.ranks.get(left * self.size + right, NO_RANK)
 
-    def _merged_word(self, word: str) -> list[int]:
+    def merged_word(self, word: str) -> bytes:
+        """The packed ids of one word, merged from its bytes."""
         parts = [self.bytes_ids[b] for b in word.encode()]
         if len(parts) > SHORT_WORD:
-            return self._encode_long(parts)
+            return packed(self._encode_long(parts))
         rank_of, size = self.ranks.get, self.size
         ranks = [rank_of(a * size + b, NO_RANK) for a, b in zip(parts, parts[1:])]
         while ranks and (least := min(ranks)) < NO_RANK:
@@ -92,7 +94,7 @@ class Vocabulary:
                 ranks[at] = rank_of(parts[at] * size + parts[at + 1], NO_RANK)
             if at:
                 ranks[at - 1] = rank_of(parts[at - 1] * size + parts[at], NO_RANK)
-        return parts
+        return packed(parts)
 
     def _encode_long(self, parts: list[int]) -> list[int]:
         """The same merges in the same order, found by a heap over linked parts."""
@@ -116,26 +118,29 @@ class Vocabulary:
                 heapq.heappush(heap, (self.rank(parts[before[at]], parts[at]), before[at]))
         return [p for p in parts if p >= 0]
 
-    def encode(self, text: str, known: dict[str, bytes]) -> bytes:
-        """A text's ids; ``known`` remembers pieces of the texts before."""
+    def _encode_piece(self, piece: str) -> bytes:
+        words = WORDS.findall(piece)
+        return b"".join(map(self.words.results(words).__getitem__, words))
+
+    def encode(self, text: str) -> bytes:
+        """The packed ids of a text."""
         if self.added and self.added_pattern.search(text):
-            cut = self.added_pattern.split(text)
-            return b"".join(packed([self.added[t]]) if i % 2 else self.encode(t, known)
-                            for i, t in enumerate(cut))
+            return b"".join(packed([self.added[t]]) if i % 2 else self.encode(t)
+                            for i, t in enumerate(self.added_pattern.split(text)))
         pieces = PIECES.findall(text)
-        for piece in set(pieces).difference(known):
-            ids = [i for word in WORDS.findall(piece) for i in self.encode_word(word)]
-            known[piece] = packed(ids)
-        encoded = b"".join(map(known.__getitem__, pieces))
-        if len(known) > REMEMBERED:
-            known.clear()
-        return encoded
+        return b"".join(map(self.pieces.results(pieces).__getitem__, pieces))
 
     def decode(self, ids: bytes) -> str:
         """The text of ids; bytes that aren't valid UTF-8 become replacement characters."""
         return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
+@lru_cache(1)
+def vocabulary(tokenizer_json: str) -> Vocabulary:
+    """One vocabulary per worker, whose memory serves task after task."""
+    return Vocabulary(tokenizer_json)
+
+
 def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, ids)`` per row: the whole text's token ids as packed 32-bit integers.
 
@@ -147,8 +152,8 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def make():
-        vocabulary, known = Vocabulary(shared.value), {}
-        return lambda text: (vocabulary.encode(text or "", known),)
+        encode_text = vocabulary(shared.value).encode
+        return lambda text: (encode_text(text or ""),)
 
     return map_texts(docs, id_col, text_col, "ids binary", make)
 
@@ -161,10 +166,10 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> Dat
     arrow = to_arrow_schema(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(shared.value)
+        decode_ids = vocabulary(shared.value).decode
         for batch in batches:
             ids = batch.column(batch.schema.get_field_index(ids_col))
-            texts = [None if x is None else vocabulary.decode(x) for x in ids.to_pylist()]
+            texts = [None if x is None else decode_ids(x) for x in ids.to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], schema=arrow)
 
     return encoded.drop("decoded").withColumn(ids_col, F.col(ids_col).cast(BinaryType())).mapInArrow(run, out)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -14,6 +14,33 @@ from pyspark.sql.types import LongType, StructType
 from snapsync.sources.tables import spread_for_parsing
 
 
+class Memory:
+    """Remembers results by key within a bounded size, and forgets those not used lately.
+
+    A full generation is kept as the old one while a new one fills up; what is
+    still in use moves over.
+    """
+
+    def __init__(self, compute: Callable[[list], Iterable], size: int):
+        self.compute, self.size = compute, size
+        self.recent: dict = {}
+        self.old: dict = {}
+
+    def results(self, keys: Iterable) -> dict:
+        """A map that holds at least these keys; valid until the next call."""
+        if len(self.recent) > self.size:
+            self.old, self.recent = self.recent, {}
+        unknown = []
+        for key in set(keys).difference(self.recent):
+            if key in self.old:
+                self.recent[key] = self.old[key]
+            else:
+                unknown.append(key)
+        if unknown:
+            self.recent.update(zip(unknown, self.compute(unknown)))
+        return self.recent
+
+
 def read_documents(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     """A corpus table, spread over all task slots where its files give fewer splits."""
     return spread_for_parsing(spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet"))

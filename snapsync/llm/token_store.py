@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapsync.llm.bpe import PIECES, REMEMBERED, packed
+from snapsync.llm.documents import Memory
 
 BLOCK_IDS = 16_384
 CHUNK_IDS = 262_144
@@ -61,19 +63,20 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.pieces = Memory(self._encode_all, REMEMBERED)
+
+    def _encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        return (packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
     def __call__(self, text: str) -> bytes:
-        if not self.by_piece:
-            return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        pieces = PIECES.findall(text)
-        new = list(set(pieces).difference(self.known))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = packed(found.ids)
-        encoded = b"".join(map(self.known.__getitem__, pieces))
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        return encoded
+        pieces = PIECES.findall(text) if self.by_piece else [text]
+        return b"".join(map(self.pieces.results(pieces).__getitem__, pieces))
+
+
+@lru_cache(1)
+def text_encoder(tokenizer_json: str) -> TextEncoder:
+    """One encoder per worker, whose memory serves task after task."""
+    return TextEncoder(tokenizer_json)
 
 
 def write_store(docs: DataFrame, tokenizer_path: str, path: str, end_id: int,
@@ -87,7 +90,7 @@ def write_store(docs: DataFrame, tokenizer_path: str, path: str, end_id: int,
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = TextEncoder(shared.value), packed([end_id])
+        encode, end = text_encoder(shared.value), packed([end_id])
         compressor, part = zstandard.ZstdCompressor(level=3), TaskContext.get().partitionId()
         start, doc_ids, texts, held = 0, [], [], 0
 

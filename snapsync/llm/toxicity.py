@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapsync.llm.documents import map_texts
+from snapsync.llm.documents import Memory, map_texts
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of the word beginnings that count as features, so that inflected and compound words are recognised.
@@ -28,7 +28,7 @@ BUCKETS = 1 << 22
 TRAINING_ROWS = 12_000
 FEATURES = 4_000
 LEAST_TEXTS = 4
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 #: Groups of people, by kind; each term may be swapped for the next of its kind.
 IDENTITY_TERMS = [
@@ -159,15 +159,11 @@ def toxicity_scores(docs: DataFrame, model: Classifier, id_col: str = "doc_id",
     without known words; repeated rows are scored alike.
     """
     def make():
-        known: dict[str, tuple[int, ...]] = {}
+        known = Memory(lambda words: (tuple(f for f in word_features(w) if f in model.weights) for w in words), REMEMBERED)
 
         def score(text: str | None) -> tuple[float]:
             words = words_in(text)
-            if len(known) > REMEMBERED:
-                known.clear()
-            for word in words.difference(known):
-                known[word] = tuple(f for f in word_features(word) if f in model.weights)
-            found = set().union(*map(known.__getitem__, words))
+            found = set().union(*map(known.results(words).__getitem__, words))
             z = model.intercept + sum(model.weights[f] for f in sorted(found))
             return (float(1 / (1 + np.exp(-np.clip(z, -30, 30)))),)
         return score
