@@ -98,10 +98,10 @@ def mixed(docs: DataFrame, size_col: str = "size", id_col: str = "doc_id", sourc
     sources = (sized.groupBy("source").agg(F.sum("words").alias("words"), F.count(F.lit(1)).alias("n"))
                .orderBy(F.col("source").asc_nulls_last()).collect())
     targets = source_targets([s["words"] for s in sources], weights, share)
-    plan = docs.sparkSession.createDataFrame(
+    plan = materialize(docs.sparkSession.createDataFrame(
         [(i, s["source"], s["words"], t, t / s["words"] if s["words"] else 0.0, -(-s["n"] // GROUP_ROWS))
          for i, (s, t) in enumerate(zip(sources, targets))],
-        "source_no int, source string, source_size bigint, target double, rate double, groups bigint")
+        "source_no int, source string, source_size bigint, target double, rate double, groups bigint"), "mixing")
     rated = (sized.join(plan.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
              .withColumn("whole", F.floor("rate").cast("int")).withColumn("rest", F.col("rate") - F.col("whole"))
              .withColumn("u", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) / F.lit(float(1 << 53))))

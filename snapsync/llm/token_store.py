@@ -22,12 +22,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapsync.llm.bpe import PIECES, REMEMBERED, packed
+from snapsync.llm.bpe import PIECES, packed
 from snapsync.llm.documents import Memory
 
 BLOCK_IDS = 16_384
 CHUNK_IDS = 262_144
 PLANES = 4
+#: Distinct pieces that a worker remembers in each of two generations.
+REMEMBERED = 700_000
 STORE = ("part int, start bigint, n_ids bigint, doc_ids array<bigint>, doc_lengths array<bigint>, "
          "planes array<binary>")
 
