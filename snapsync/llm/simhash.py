@@ -76,10 +76,12 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
         fp = F.col("fp")
         return fp if width == BITS else F.shiftrightunsigned(fp, shift).bitwiseAND(F.lit((1 << width) - 1))
 
+    def entries(segment: int, values: Column) -> Column:
+        return F.transform(values, lambda v: F.struct(F.lit(segment).alias("segment"), v.alias("value")))
+
     def rows(values: list[Column], name: str) -> DataFrame:
-        entries = F.flatten(F.array(*[F.transform(v, lambda x, i=i: F.struct(F.lit(i).alias("segment"), x.alias("value")))
-                                      for i, v in enumerate(values)]))
-        return prints.select(F.col("fp").alias(name), F.explode(entries).alias("e")).select(name, "e.segment", "e.value")
+        listed = F.flatten(F.array(*[entries(i, v) for i, v in enumerate(values)]))
+        return prints.select(F.col("fp").alias(name), F.explode(listed).alias("e")).select(name, "e.segment", "e.value")
 
     parts = segments(max_bits)
     table = rows([F.array(value(s, w)) for s, w, _ in parts], "b")
