@@ -45,7 +45,7 @@ def enrich_entries(entries: DataFrame, users: DataFrame, staff: DataFrame, issue
 def next_ledger_base(ledger: DataFrame, entries: DataFrame) -> int:
     """Largest key in use by the ledger or remembered by an entry (0 if none).
 
-    New ledger keys are ``base + entry id``: unique, repeatable and needing no
+    New ledger keys are ``base + 1 + entry id``: unique, repeatable and needing no
     global sort.  Only this one number reaches the driver.
     """
     a = ledger.agg(F.max("id").alias("m"))
@@ -59,7 +59,7 @@ def new_ledger_rows(enriched: DataFrame, ledger: DataFrame, base_id: int,
     """One ledger row per enriched entry the ledger does not already hold."""
     held = ledger.where(F.col("source_entry_id").isNotNull()).select(F.col("source_entry_id").alias("id"))
     return (enriched.join(held, "id", "left_anti")
-            .select((F.lit(base_id).cast("bigint") + F.col("id")).alias("id"), "work_order_id", "work_date",
+            .select((F.lit(base_id + 1).cast("bigint") + F.col("id")).alias("id"), "work_order_id", "work_date",
                     "hours", "who", F.concat(F.col("comments"), F.lit(suffix)).alias("notes"),
                     F.col("id").alias("source_entry_id")))
 

@@ -68,18 +68,17 @@ def plan_vs_booked_hours(work_orders: DataFrame, rollup: DataFrame, ledger: Data
 def hours_per_point_fit(issues: DataFrame, ledger: DataFrame) -> DataFrame:
     """Least-squares line through the origin, booked = k * points, over work orders.
 
-    One grouped aggregation per side, then a single global aggregate of the
-    sufficient statistics, so the fit needs one pass and no driver loop.
+    The deviations are summed in a second pass over the per-order rows, since
+    the difference of large sums would lose them.  Equal bookings have no
+    variance to explain, so ``r2`` is NULL then.
     """
     pts = (issues.where(F.col("work_order_id") != 0).groupBy("work_order_id")
            .agg(F.sum("story_points").cast("double").alias("p")))
     bkd = (ledger.where(F.col("work_order_id") != 0).groupBy("work_order_id")
            .agg(F.sum("hours").cast("double").alias("b")))
     rows = pts.join(bkd, "work_order_id").where((F.col("p") > 0) & (F.col("b") > 0))
-    s = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("p") * F.col("b")).alias("spb"),
-                 F.sum(F.col("p") * F.col("p")).alias("spp"), F.sum(F.col("b") * F.col("b")).alias("sbb"),
-                 F.sum("b").alias("sb"))
-    k = F.col("spb") / F.col("spp")
-    ss_res = F.col("sbb") - 2 * k * F.col("spb") + k * k * F.col("spp")
-    ss_tot = F.col("sbb") - F.col("sb") * F.col("sb") / F.col("n")
-    return s.select(k.alias("k"), "n", F.when(F.col("n") >= 2, 1 - ss_res / ss_tot).alias("r2"))
+    fit = rows.agg((F.sum(F.col("p") * F.col("b")) / F.sum(F.col("p") * F.col("p"))).alias("k"), F.avg("b").alias("mean"))
+    missed, spread = F.col("b") - F.col("k") * F.col("p"), F.col("b") - F.col("mean")
+    s = rows.crossJoin(F.broadcast(fit)).agg(F.max("k").alias("k"), F.count(F.lit(1)).alias("n"),
+                                             F.sum(missed * missed).alias("res"), F.sum(spread * spread).alias("tot"))
+    return s.select("k", "n", F.when(F.col("n") >= 2, 1 - F.try_divide("res", "tot")).alias("r2"))

@@ -25,7 +25,7 @@ def activity_hours_share(entries: DataFrame) -> DataFrame:
                 F.count(F.lit(1)).alias("entries")))
     total = per.select(F.sum("hours").cast("double")).scalar()
     return per.select("activity_id", "activity_name", "hours", "entries",
-                      (F.col("hours").cast("double") / total).alias("share"))
+                      F.try_divide(F.col("hours").cast("double"), total).alias("share"))
 
 
 def approx_authors_per_work_order(ledger: DataFrame) -> DataFrame:

@@ -101,40 +101,50 @@ def posted_entry_drift(spark: SparkSession, base: str) -> DataFrame:
     return L.posted_entry_drift(feed, t.table("mirror_entries"), t.table("work_ledger"))
 
 
-def ledger_change_set(spark: SparkSession, base: str, staging: str | None = None) -> DataFrame:
+def ledger_change_set(spark: SparkSession, base: str, staging: str | None = None, table: str | None = None,
+                      jdbc_options: dict | None = None) -> DataFrame:
     """Posting and retraction as one keyed change set, written to a staging table.
 
     The target database merges the staging table itself; Spark never
-    rewrites the ledger in full.  Returns the change set as written.
+    rewrites the ledger in full.  ``staging`` is a folder, or a ``jdbc:`` URL
+    with ``table`` naming the staging table.  Returns the change set as written.
     """
     t = Tables(spark, base)
     entries = t.table("mirror_entries")
     cand = L.retraction_candidates(entries, t.table("mirror_issues"))
     changes = L.ledger_change_set(_new_rows(t), cand, t.table("work_ledger"))
     target = staging or fresh_folder(spark, "ledger_change_set")
-    keyed_change_sink(changes, target)
+    keyed_change_sink(changes, target, table=table, jdbc_options=jdbc_options)
     if target.startswith("jdbc:"):
         return changes
     return spark.read.schema(changes.schema).parquet(target)
 
 
-def post_entries_to_ledger(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def post_entries(spark: SparkSession, base: str, out: str | None = None, state: str | None = None) -> RunFolder:
     """Post pending entries exactly once and write the ledger keys back.
 
-    Steps: compute the rows the ledger lacks (by ``source_entry_id``), append
-    them, then derive the entry flags from the ledger as appended.  A crash
-    after the append leaves rows whose flags a rerun repairs from the ledger;
-    a rerun never appends an entry the ledger already holds.  Returns the
-    ledger after posting: the untouched old rows plus the appended ones.
+    New rows are those the ledger lacks by ``source_entry_id``; the entry flags
+    are then derived from the ledger with them.  The ledger in ``base`` is never
+    rewritten: a run keeps all rows appended since in one table of its own.
+    Pass the ``tables`` folder of the last committed run as ``state``, and a
+    later run appends only what is new.  An attempt that crashed leaves nothing
+    that counts, so it can be started again under the same ``out``; a run that
+    was committed there is refused.
     """
-    t = Tables(spark, base)
+    t = Tables(spark, base, state)
     run = RunFolder(spark, out or fresh_folder(spark, "post_entries"))
-    ledger = t.table("work_ledger")
-    appended = run.write("work_ledger_appended", _new_rows(t))
-    after = ledger.unionByName(appended)
-    run.write("mirror_entries", L.mark_posted(t.table("mirror_entries"), after))
+    if run.is_committed():
+        raise ValueError(f"{run.root} holds a committed run; pass it as state to post what came since")
+    new = run.write("_new_rows", _new_rows(t))
+    run.write("work_ledger_appended", t.appended().unionByName(new))
+    run.write("mirror_entries", L.mark_posted(t.table("mirror_entries"), t.table("work_ledger").unionByName(new)))
     run.commit({"tables": ["work_ledger_appended", "mirror_entries"]})
-    return after
+    return run
+
+
+def post_entries_to_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """The ledger after a posting run: the untouched old rows plus the appended ones."""
+    return Tables(spark, base, post_entries(spark, base).tables).table("work_ledger")
 
 
 def retract_deleted_entries(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

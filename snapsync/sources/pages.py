@@ -40,7 +40,13 @@ class FeedSpec:
 
     @property
     def page_ddl(self) -> str:
-        return f"_total_count bigint, {self.record_tag} array<struct<{self.record_ddl}>>, _corrupt_record string"
+        return f"{self.record_tag} array<struct<{self.record_ddl}>>, _corrupt_record string"
+
+    @property
+    def ending(self) -> str:
+        """Matches a body in which nothing but comments and instructions follows the root."""
+        root = rf"(</{self.name}\s*>|<{self.name}(\s[^<>]*)?/>)"
+        return rf"(?s){root}(\s|<!--.*?-->|<\?.*?\?>)*+\z"
 
     def flat(self, rec: Column) -> list[Column]:
         return [fn(rec).alias(name) for name, fn in self.columns.items()]
@@ -86,11 +92,15 @@ SPECS = {s.name: s for s in (USERS, ISSUES, ENTRIES)}
 
 
 def parse_landings(pages: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Landings with the parsed page and a ``well_formed`` flag."""
+    """Landings with the parsed page and a ``well_formed`` flag.
+
+    The parser stops at the end of the root, so what follows it is checked apart.
+    """
     page = F.from_xml(F.col("body"), spec.page_ddl, XML_OPTIONS)
-    return (pages.select("page_offset", "total_count", "fetched_at", page.alias("page"))
+    return (pages.select("page_offset", "total_count", "fetched_at", page.alias("page"),
+                          F.col("body").rlike(spec.ending).alias("ends"))
             .select("page_offset", "total_count", "fetched_at",
-                    F.col("page")["_corrupt_record"].isNull().alias("well_formed"),
+                    (F.col("page")["_corrupt_record"].isNull() & F.col("ends")).alias("well_formed"),
                     F.col("page")[spec.record_tag].alias("records")))
 
 

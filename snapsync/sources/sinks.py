@@ -10,26 +10,35 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from snapsync.sources.tables import read_if_present
+
 
 class RunFolder:
-    """A fresh folder holding one run's table snapshots and its commit marker."""
+    """One run's table snapshots and its commit marker.
+
+    Every attempt at a run writes to a folder of its own, and the marker names
+    the one that succeeded, so a restart after a crash overwrites nothing.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.attempt = uuid.uuid4().hex
         self.metrics: dict[str, dict] = {}
 
     def path(self, name: str) -> str:
-        return f"{self.root}/tables/{name}.parquet"
+        return f"{self.tables}/{name}.parquet"
 
     @property
     def tables(self) -> str:
         """Folder of this run's snapshots, readable as the state of a next run."""
-        return f"{self.root}/tables"
+        return f"{self.root}/attempts/{self.attempt}/tables"
 
     def write(self, name: str, df: DataFrame, metrics: dict[str, Column] | None = None) -> DataFrame:
         """Write ``df`` as snapshot ``name`` and return it read back (lineage cut).
@@ -50,16 +59,35 @@ class RunFolder:
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def commit(self, manifest: dict) -> None:
-        body = json.dumps({"committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), **manifest},
+        body = json.dumps({"committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), "attempt": self.attempt,
+                           **manifest},
                           default=str)
         self.spark.range(1).select(F.lit(body).alias("manifest")).write.mode(
             "errorifexists").text(f"{self.root}/_committed")
 
     def is_committed(self) -> bool:
-        try:
-            return self.spark.read.text(f"{self.root}/_committed").limit(1).count() == 1
-        except Exception:
-            return False
+        return committed_manifest(self.spark, self.root) is not None
+
+
+def committed_manifest(spark: SparkSession, root: str) -> dict | None:
+    """What the run under ``root`` committed, or None if it didn't."""
+    marker = read_if_present(lambda: spark.read.text(f"{root.rstrip('/')}/_committed"))
+    row = marker.first() if marker is not None else None
+    return json.loads(row[0]) if row else None
+
+
+def run_state(spark: SparkSession, tables: str) -> list[str] | None:
+    """Names of the tables that a run left in its ``tables`` folder; None for any other folder.
+
+    Raises if the run, or this attempt at it, was never committed.
+    """
+    attempt = re.fullmatch(r"(.*)/attempts/([^/]+)/tables/?", tables)
+    if not attempt:
+        return None
+    manifest = committed_manifest(spark, attempt[1])
+    if manifest is None or manifest["attempt"] != attempt[2]:
+        raise ValueError(f"{tables} belongs to a run that was not committed")
+    return manifest["tables"]
 
 
 def append_sink(df: DataFrame, target: str, *, table: str | None = None, jdbc_options: dict | None = None) -> int:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from snapsync import schemas
@@ -20,6 +23,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if its path doesn't exist; other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def spread_for_parsing(pages: DataFrame) -> DataFrame:
     """Spread landings over all task slots when the scan yields fewer splits.
 

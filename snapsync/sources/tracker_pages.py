@@ -3,8 +3,8 @@
 A Python data source (``spark.read.format("tracker_pages")``): the driver
 fetches page 0 once to learn ``total_count``, then splits the offsets
 ``0, size, 2*size, ...`` into input partitions, and executors fetch their
-pages concurrently.  Every row is one landing: offset, reported total,
-fetch time and the raw body, ready for ``snapsync.sources.pages``.
+pages concurrently.  Every row is one landing: offset, the total that this page
+reported (the first page's if it can't be read), fetch time and the raw body, ready for ``snapsync.sources.pages``.
 
 Options:
 - ``url``: page address with ``{offset}`` and ``{limit}`` placeholders
@@ -19,16 +19,25 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-import re
 import sys
 import urllib.request
+from xml.etree import ElementTree
 
 from pyspark import cloudpickle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-TOTAL_RE = re.compile(rb'total_count="([0-9]+)"')
+
+def reported_total(body: bytes) -> int | None:
+    """``total_count`` of the page's root element; None if there is no such number."""
+    parser = ElementTree.XMLPullParser(events=("start",))
+    try:
+        parser.feed(body)
+        _, root = next(iter(parser.read_events()))
+        return int(root.get("total_count", ""))
+    except (ElementTree.ParseError, StopIteration, ValueError):
+        return None
 
 
 def _fetch(url: str, headers: dict, timeout: float = 60.0) -> bytes:
@@ -51,8 +60,9 @@ class TrackerPagesReader(DataSourceReader):
         self.per_partition = int(options.get("pages_per_partition", 16))
         self.headers = {k[len("header."):]: v for k, v in options.items() if k.startswith("header.")}
         first = _fetch(self._page_url(0), self.headers)
-        m = TOTAL_RE.search(first[:4096])
-        self.total = int(m.group(1)) if m else 0
+        self.total = reported_total(first)
+        if self.total is None:
+            raise ValueError("the first page reports no total_count, so the number of pages is unknown")
 
     def _page_url(self, offset: int) -> str:
         return self.url.format(offset=offset, limit=self.size)
@@ -64,8 +74,10 @@ class TrackerPagesReader(DataSourceReader):
     def read(self, partition: OffsetRange):
         for p in range(partition.first, partition.first + partition.count):
             offset = p * self.size
-            body = _fetch(self._page_url(offset), self.headers).decode("utf-8")
-            yield (offset, self.total, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body)
+            body = _fetch(self._page_url(offset), self.headers)
+            total = reported_total(body)
+            yield (offset, self.total if total is None else total, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+                   body.decode("utf-8"))
 
 
 class TrackerPagesSource(DataSource):

@@ -25,7 +25,7 @@ from snapsync.operators import feeds as FD
 from snapsync.operators import merge as M
 from snapsync.session import fresh_folder
 from snapsync.sources import pages as P
-from snapsync.sources.tables import table_path
+from snapsync.sources.tables import read_if_present, table_path
 
 VERSION_COLS = ["key", *P.SLOT_META, *P.ENTRIES.columns]
 
@@ -35,10 +35,9 @@ def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(schemas.PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet"):
-        folder, name = path.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    # A pattern may match a folder or a single file; a plain path of a stream must be a folder.
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return reader.parquet(f"{folder}/{{{name}}}")
 
 
 def merge_versions(previous: DataFrame | None, batch_records: DataFrame) -> DataFrame:
@@ -69,12 +68,7 @@ class EntryMirrorSink:
         return f"{self.out}/mirror/epoch={epoch}"
 
     def _previous(self, epoch: int) -> DataFrame | None:
-        for e in range(epoch - 1, -1, -1):
-            try:
-                return self.spark.read.parquet(self.versions_path(e))
-            except Exception:
-                continue
-        return None
+        return self.spark.read.parquet(self.versions_path(epoch - 1)) if epoch else None
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         # The batch is parsed once and kept while its two outputs are written.
@@ -105,11 +99,9 @@ def mark_published(spark: SparkSession, out: str, epoch: int) -> None:
 
 
 def last_published_epoch(spark: SparkSession, out: str) -> int | None:
-    try:
-        row = spark.read.json(f"{out}/published").agg(F.max("epoch").alias("e")).first()
-    except Exception:
-        return None
-    return None if row is None or row["e"] is None else int(row["e"])
+    """The latest epoch whose outputs are complete; None before the first."""
+    published = read_if_present(lambda: spark.read.schema("epoch bigint").json(f"{out}/published"))
+    return None if published is None else published.agg(F.max("epoch")).first()[0]
 
 
 def run_entry_stream(spark: SparkSession, pages_path: str, base_mirror_path: str, out: str,

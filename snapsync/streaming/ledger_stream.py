@@ -1,7 +1,8 @@
 """Continuous posting: entry pages stream into the mirror and on to the ledger.
 
 Built on the entry-mirror stream.  After each epoch's mirror is published,
-pending entries with a mirrored issue that the ledger does not yet hold are
+pending entries that a landed page has shown, whose issue is mirrored and that
+the ledger does not yet hold are
 appended to the ledger (one folder per epoch, overwritten on replay, so a
 restarted epoch never appends twice), and the posted mirror of that epoch is
 derived from the ledger as appended.  The ledger seen by epoch ``e`` is the
@@ -17,7 +18,7 @@ from snapsync import schemas
 from snapsync.operators import ledger as L
 from snapsync.session import fresh_folder
 from snapsync.sources.tables import read_table, table_path
-from snapsync.streaming.entry_stream import run_entry_stream
+from snapsync.streaming.entry_stream import last_published_epoch, run_entry_stream
 
 
 class LedgerPoster:
@@ -25,27 +26,31 @@ class LedgerPoster:
         self.spark, self.base, self.out = spark, base, out.rstrip("/")
 
     def ledger_before(self, epoch: int) -> DataFrame:
+        """The base ledger and the rows that earlier epochs appended; each of them must be readable."""
         ledger = read_table(self.spark, self.base, "work_ledger")
-        try:
-            appended = (self.spark.read.parquet(f"{self.out}/ledger_appends")
-                        .where(F.col("epoch") < epoch).select(*schemas.LEDGER.fieldNames()))
-        except Exception:
-            return ledger
-        return ledger.unionByName(appended)
+        for earlier in range(epoch):
+            ledger = ledger.unionByName(self.spark.read.schema(schemas.LEDGER).parquet(self.appends_path(earlier)))
+        return ledger
+
+    def appends_path(self, epoch: int) -> str:
+        return f"{self.out}/ledger_appends/epoch={epoch}"
 
     def __call__(self, mirror: DataFrame, epoch: int) -> None:
         ledger = self.ledger_before(epoch)
         enriched = L.enrich_entries(mirror, read_table(self.spark, self.base, "mirror_users"),
                                     read_table(self.spark, self.base, "staff"),
                                     read_table(self.spark, self.base, "mirror_issues"))
+        landed = self.spark.read.parquet(f"{self.out}/mirror_stream/versions/epoch={epoch}").select(F.col("key").alias("id"))
+        enriched = enriched.join(landed, "id", "left_semi")
         rows = L.new_ledger_rows(enriched, ledger, L.next_ledger_base(ledger, mirror))
-        rows.write.mode("overwrite").parquet(f"{self.out}/ledger_appends/epoch={epoch}")
-        after = ledger.unionByName(self.spark.read.schema(schemas.LEDGER).parquet(
-            f"{self.out}/ledger_appends/epoch={epoch}"))
+        rows.write.mode("overwrite").parquet(self.appends_path(epoch))
+        after = ledger.unionByName(self.spark.read.schema(schemas.LEDGER).parquet(self.appends_path(epoch)))
         L.mark_posted(mirror, after).write.mode("overwrite").parquet(f"{self.out}/posted_mirror/epoch={epoch}")
 
     def ledger(self) -> DataFrame:
-        return self.ledger_before(1 << 62)
+        """The ledger after every published epoch."""
+        last = last_published_epoch(self.spark, f"{self.out}/mirror_stream")
+        return self.ledger_before(0 if last is None else last + 1)
 
 
 def stream_post_entries_to_ledger(spark: SparkSession, base: str) -> DataFrame:

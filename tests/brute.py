@@ -15,10 +15,10 @@ from decimal import Decimal
 
 import duckdb
 
-DIGITS = re.compile(r"^[0-9]+$")
-DEC = re.compile(r"^-?[0-9]+(\.[0-9]+)?$")
-DATE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-INSTANT = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$")
+DIGITS = re.compile(r"^[0-9]+")
+DEC = re.compile(r"^-?[0-9]+(\.[0-9]+)?")
+DATE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}")
+INSTANT = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z")
 TAGS = {"users": ("user_pages", "user"), "issues": ("issue_pages", "issue"),
         "time_entries": ("entry_pages", "time_entry")}
 
@@ -72,7 +72,7 @@ def slots(folder: str, feed: str):
 
 
 def key_of(text):
-    if text is None or not DIGITS.match(text):
+    if text is None or not DIGITS.fullmatch(text):
         return None
     v = int(text)
     return v if v < 2 ** 63 else None
@@ -97,7 +97,7 @@ class Reject(Exception):
 def _ref(v):
     if v is None or v == "":
         return 0
-    if not DIGITS.match(v):
+    if not DIGITS.fullmatch(v):
         raise Reject
     return int(v)
 
@@ -105,7 +105,7 @@ def _ref(v):
 def _dec(v, missing=None):
     if v is None or v == "":
         return missing
-    if not DEC.match(v):
+    if not DEC.fullmatch(v):
         raise Reject
     return Decimal(v).quantize(Decimal("0.0001"))
 
@@ -113,7 +113,7 @@ def _dec(v, missing=None):
 def _date(v):
     if v is None or v == "":
         return None
-    if not DATE.match(v):
+    if not DATE.fullmatch(v):
         raise Reject
     try:
         return dt.date.fromisoformat(v)
@@ -124,7 +124,7 @@ def _date(v):
 def _instant(v):
     if v is None or v == "":
         return None
-    if not INSTANT.match(v):
+    if not INSTANT.fullmatch(v):
         raise Reject
     return dt.datetime.fromisoformat(v[:-1])
 
