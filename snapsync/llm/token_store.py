@@ -11,6 +11,7 @@ They can be read without touching the planes.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,7 +30,7 @@ BLOCK_IDS = 16_384
 CHUNK_IDS = 262_144
 PLANES = 4
 #: Distinct pieces that a worker remembers in each of two generations.
-REMEMBERED = 700_000
+REMEMBERED = 400_000
 STORE = ("part int, start bigint, n_ids bigint, doc_ids array<bigint>, doc_lengths array<bigint>, "
          "planes array<binary>")
 
@@ -55,6 +56,8 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
+        # Spark already runs a worker per core; the library's own threads would only compete with them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         spec = json.loads(tokenizer_json)
         self.by_piece = (spec.get("normalizer") is None
