@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import filterfalse
 
 import pandas as pd
 import pyarrow as pa
@@ -31,7 +32,7 @@ class Memory:
         if len(self.recent) > self.size:
             self.old, self.recent = self.recent, {}
         unknown = []
-        for key in set(keys).difference(self.recent):
+        for key in set(filterfalse(self.recent.__contains__, keys)):
             if key in self.old:
                 self.recent[key] = self.old[key]
             else:

@@ -29,8 +29,8 @@ from snapsync.llm.documents import Memory
 BLOCK_IDS = 16_384
 CHUNK_IDS = 262_144
 PLANES = 4
-#: Distinct pieces that a worker remembers in each of two generations.
-REMEMBERED = 400_000
+#: Distinct pieces, and distinct words, that a worker remembers in each of two generations.
+REMEMBERED = 250_000
 STORE = ("part int, start bigint, n_ids bigint, doc_ids array<bigint>, doc_lengths array<bigint>, "
          "planes array<binary>")
 
@@ -68,13 +68,24 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.pieces = Memory(self._encode_all, REMEMBERED)
+        self.texts = Memory(self._encode_all, REMEMBERED)
+        self.pieces = Memory(self._encode_pieces, REMEMBERED)
+        self.marks = {mark: self.texts.results([mark])[mark] for mark in ",."}
 
     def _encode_all(self, texts: list[str]) -> Iterator[bytes]:
         return (packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        """A comma or full stop after a letter or digit is a word of its own, so one encoding serves both forms."""
+        marks = [piece[-1] if piece[-1] in self.marks and piece[-2:-1].isalnum() else "" for piece in pieces]
+        stems = [piece[:-1] if mark else piece for piece, mark in zip(pieces, marks)]
+        known = self.texts.results(stems)
+        return (known[stem] + self.marks[mark] if mark else known[stem] for stem, mark in zip(stems, marks))
+
     def __call__(self, text: str) -> bytes:
-        pieces = PIECES.findall(text) if self.by_piece else [text]
+        if not self.by_piece:
+            return next(self._encode_all([text]))
+        pieces = PIECES.findall(text)
         return b"".join(map(self.pieces.results(pieces).__getitem__, pieces))
 
 
