@@ -77,8 +77,7 @@ def hours_per_point_fit(issues: DataFrame, ledger: DataFrame) -> DataFrame:
     bkd = (ledger.where(F.col("work_order_id") != 0).groupBy("work_order_id")
            .agg(F.sum("hours").cast("double").alias("b")))
     rows = pts.join(bkd, "work_order_id").where((F.col("p") > 0) & (F.col("b") > 0))
-    fit = rows.agg((F.sum(F.col("p") * F.col("b")) / F.sum(F.col("p") * F.col("p"))).alias("k"), F.avg("b").alias("mean"))
-    missed, spread = F.col("b") - F.col("k") * F.col("p"), F.col("b") - F.col("mean")
-    s = rows.crossJoin(F.broadcast(fit)).agg(F.max("k").alias("k"), F.count(F.lit(1)).alias("n"),
-                                             F.sum(missed * missed).alias("res"), F.sum(spread * spread).alias("tot"))
-    return s.select("k", "n", F.when(F.col("n") >= 2, 1 - F.try_divide("res", "tot")).alias("r2"))
+    k = rows.select(F.sum(F.col("p") * F.col("b")) / F.sum(F.col("p") * F.col("p"))).scalar()
+    missed, spread = F.col("b") - k * F.col("p"), F.col("b") - rows.select(F.avg("b")).scalar()
+    s = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(missed * missed).alias("res"), F.sum(spread * spread).alias("tot"))
+    return s.select(k.alias("k"), "n", F.when(F.col("n") >= 2, 1 - F.try_divide("res", "tot")).alias("r2"))
