@@ -9,6 +9,8 @@ before the shuffle (a hot key never piles up in one task).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -245,6 +247,12 @@ def feed_totals(landings: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def feed_facts(parsed: dict[str, DataFrame]) -> DataFrame:
+    """``(feed, kind, value, good_page)``: each page offset ('p') and each present id ('i') of the feeds once."""
+    facts = reduce(DataFrame.unionByName, [_feed_facts(df, name) for name, df in parsed.items()])
+    return facts.groupBy("feed", "kind", "value").agg(F.bool_or("good_page").alias("good_page"))
+
+
 def feed_completeness(parsed: dict[str, DataFrame], landings: dict[str, DataFrame],
                       page_size: int = schemas.PAGE_SIZE) -> DataFrame:
     """Per feed: whether every expected page landed intact and enough ids came.
@@ -253,11 +261,12 @@ def feed_completeness(parsed: dict[str, DataFrame], landings: dict[str, DataFram
     deduplicated in one grouped aggregation over a single parse of the
     bodies; the per-feed totals (one row per feed) are then broadcast.
     """
-    facts = None
-    for name, df in parsed.items():
-        f = _feed_facts(df, name)
-        facts = f if facts is None else facts.unionByName(f)
-    distinct = facts.groupBy("feed", "kind", "value").agg(F.bool_or("good_page").alias("good_page"))
+    return completeness_of_facts(feed_facts(parsed), landings, page_size)
+
+
+def completeness_of_facts(distinct: DataFrame, landings: dict[str, DataFrame],
+                          page_size: int = schemas.PAGE_SIZE) -> DataFrame:
+    """``feed_completeness`` from the output of ``feed_facts``."""
     totals = feed_totals(landings)
     expected = expected_pages(F.col("total_count"), page_size)
     counted = (distinct.join(F.broadcast(totals), "feed")
@@ -339,13 +348,18 @@ def page_landing_status(spark: SparkSession, parsed: dict[str, DataFrame], landi
 
 
 def repeated_feed_keys(records_by_feed: dict[str, DataFrame]) -> DataFrame:
-    """Keys seen in two or more slots, with their number of differing versions."""
+    """Keys seen in two or more slots, with their number of differing versions.
+
+    Contents are compared by their SHA-256 digests, taken where the slots lie,
+    so no comment text is shuffled.
+    """
     out = None
     for name, rec in records_by_feed.items():
         content = [c for c in rec.columns if c not in SLOT_META and c != "id"]
-        g = (keyed_slots(rec).groupBy("key").agg(
+        text = F.to_json(F.struct("id", *content), {"ignoreNullFields": "false"})
+        g = (keyed_slots(rec).select("key", *SLOT_META, F.sha2(text, 256).alias("digest")).groupBy("key").agg(
             F.count(F.lit(1)).alias("slots"),
-            F.count_distinct(F.struct(F.col("id"), *[F.col(c) for c in content])).alias("versions"),
+            F.count_distinct("digest").alias("versions"),
             F.max_by("page_offset", slot_order()).alias("last_page_offset"))
             .where(F.col("slots") >= 2)
             .select(F.lit(name).alias("feed"), F.col("key").alias("id"), "slots", "versions",

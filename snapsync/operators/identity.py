@@ -31,13 +31,15 @@ def link_identities(users: DataFrame, staff: DataFrame) -> DataFrame:
     """Store the highest matching active staff id on every unlinked user.
 
     Links are never changed once set.  The staff side is reduced to one row
-    per address before the join, so the join is many-to-one.
+    per address before the join, so the join is many-to-one.  Users that are
+    linked or have no address join on their own id under a mark that no
+    address has, so they don't meet in one task.
     """
-    active = _active_by_mail(staff)
-    j = users.withColumn("nmail", normal_mail(F.col("mail"))).join(active, "nmail", "left")
-    link = F.when((F.col("employee_id") == 0) & F.col("staff_id").isNotNull(),
-                  F.col("staff_id")).otherwise(F.col("employee_id"))
-    return j.select(*[link.alias(c) if c == "employee_id" else F.col(c) for c in users.columns])
+    address = normal_mail(F.col("mail"))
+    open_mail = F.when((F.col("employee_id") == 0) & address.isNotNull(), address)
+    j = (users.withColumn("nmail", F.coalesce(open_mail, F.concat(F.lit(" "), F.col("id").cast("string"))))
+         .join(_active_by_mail(staff), "nmail", "left"))
+    return j.select(*[F.coalesce("staff_id", c).alias(c) if c == "employee_id" else F.col(c) for c in users.columns])
 
 
 def links_made(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ partitioned by the key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,7 +33,8 @@ def changed_rows(feed: DataFrame, mirror: DataFrame, cols: list[str], key: str =
 
 
 def upsert(mirror: DataFrame, feed: DataFrame, feed_cols: list[str], defaults: dict,
-           key: str = "id", markers: bool = False) -> DataFrame:
+           key: str = "id", markers: bool = False, usable: Column | None = None,
+           gone_flag: str | None = None) -> DataFrame:
     """Insert new keys, overwrite feed columns of known keys, keep local state.
 
     A presence marker decides which side a value comes from, so a NULL in the
@@ -42,10 +43,16 @@ def upsert(mirror: DataFrame, feed: DataFrame, feed_cols: list[str], defaults: d
     the result also has boolean ``__new`` and ``__changed`` columns (feed key
     unknown to the mirror; known key whose feed values differ, null-safely),
     so a job can count changes while it writes the result.
+
+    Feed rows that aren't ``usable`` give no values and only show that their
+    key is still there.  ``gone_flag`` names a flag to set on mirror rows whose
+    key the feed lacks altogether; ``__gone`` marks where that changes it.
     """
-    f = feed.select(key, *[F.col(c).alias(f"__f_{c}") for c in feed_cols], F.lit(True).alias("__in_feed"))
+    usable = F.lit(True) if usable is None else usable
+    f = feed.select(key, *[F.col(c).alias(f"__f_{c}") for c in feed_cols], usable.alias("__in_feed"))
     m = mirror.withColumn("__in_mirror", F.lit(True))
-    j = m.join(f, key, "full_outer")
+    j = m.join(f, key, "full_outer").where(F.col("__in_mirror") | F.col("__in_feed"))
+    gone = F.col("__in_feed").isNull()
     out = []
     for field in mirror.schema.fields:
         c = field.name
@@ -55,7 +62,8 @@ def upsert(mirror: DataFrame, feed: DataFrame, feed_cols: list[str], defaults: d
             out.append(F.when(F.col("__in_feed"), F.col(f"__f_{c}")).otherwise(F.col(c)).alias(c))
         else:
             default = F.lit(defaults.get(c)).cast(field.dataType)
-            out.append(F.when(F.col("__in_mirror"), F.col(c)).otherwise(default).alias(c))
+            kept = F.when(F.col("__in_mirror"), F.col(c)).otherwise(default)
+            out.append((gone | kept if c == gone_flag else kept).alias(c))
     if markers:
         same = F.lit(True)
         for c in feed_cols:
@@ -63,6 +71,8 @@ def upsert(mirror: DataFrame, feed: DataFrame, feed_cols: list[str], defaults: d
         in_feed = F.coalesce(F.col("__in_feed"), F.lit(False))
         in_mirror = F.coalesce(F.col("__in_mirror"), F.lit(False))
         out += [(in_feed & ~in_mirror).alias("__new"), (in_feed & in_mirror & ~same).alias("__changed")]
+        if gone_flag:
+            out.append((gone & ~F.col(gone_flag)).alias("__gone"))
     return j.select(*out)
 
 
@@ -81,11 +91,3 @@ def soft_delete(mirror: DataFrame, present: DataFrame, key: str = "id", flag: st
 def vanished_rows(mirror: DataFrame, present: DataFrame, key: str = "id") -> DataFrame:
     """Not-yet-deleted mirror rows whose key is absent from ``present``."""
     return mirror.where(~F.col("deleted")).join(present.select(key), key, "left_anti")
-
-
-def set_flag_for(table: DataFrame, keys: DataFrame, flag: str, key: str = "id") -> DataFrame:
-    """Set a boolean ``flag`` to true on rows whose key is in ``keys`` (distinct)."""
-    k = keys.select(key, F.lit(True).alias("__hit"))
-    cols = [F.when(F.col("__hit"), F.lit(True)).otherwise(F.col(flag)).alias(flag) if c == flag
-            else F.col(c) for c in table.columns]
-    return table.join(k, key, "left").select(*cols)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapsync.operators.joins import split_hot_join
+from snapsync.operators.joins import hot_keys, split_hot_join
 
 DEC28 = "decimal(28,4)"
 
@@ -61,17 +61,20 @@ def entry_hours_anomalies(entries: DataFrame, threshold: float = 3.5, min_entrie
     units of 1.4826 x median absolute deviation (falling back to 1.2533 x mean
     absolute deviation when the MAD is 0).  Medians come from mergeable
     percentile sketches, so a service account with millions of entries is
-    reduced map-side like any other group.
+    reduced map-side like any other group, and its entries join a broadcast
+    of their few group rows.
     """
-    live = _live(entries).where(F.col("hours").isNotNull()).withColumn("h", F.col("hours").cast("double"))
-    keys = ["user_id", "activity_id"]
-    med = live.groupBy(*keys).agg(F.percentile_approx("h", 0.5, accuracy).alias("median_hours"),
+    group = F.concat(F.col("user_id").cast("string"), F.lit(":"), F.col("activity_id").cast("string"))
+    live = (_live(entries).where(F.col("hours").isNotNull())
+            .withColumn("h", F.col("hours").cast("double")).withColumn("grp", group))
+    hot = hot_keys(live, "grp")
+    med = live.groupBy("grp").agg(F.percentile_approx("h", 0.5, accuracy).alias("median_hours"),
                                   F.count(F.lit(1)).alias("group_entries"))
-    dev = live.join(med, keys).withColumn("dev", F.abs(F.col("h") - F.col("median_hours")))
-    spread = dev.groupBy(*keys).agg(F.percentile_approx("dev", 0.5, accuracy).alias("mad"),
+    dev = split_hot_join(live, med, "grp", hot=hot).withColumn("dev", F.abs(F.col("h") - F.col("median_hours")))
+    spread = dev.groupBy("grp").agg(F.percentile_approx("dev", 0.5, accuracy).alias("mad"),
                                     F.avg("dev").alias("mean_dev"))
     scale = F.when(F.col("mad") > 0, 1.4826 * F.col("mad")).when(F.col("mean_dev") > 0, 1.2533 * F.col("mean_dev"))
-    scored = dev.join(spread, keys).withColumn("scale", scale).withColumn("score", F.col("dev") / F.col("scale"))
+    scored = split_hot_join(dev, spread, "grp", hot=hot).withColumn("scale", scale).withColumn("score", F.col("dev") / F.col("scale"))
     return (scored.where((F.col("group_entries") >= min_entries) & (F.col("score") > threshold))
             .select("id", "user_id", "activity_id", "hours", "spent_on", "median_hours", "scale", "score",
                     "group_entries"))

@@ -15,7 +15,7 @@ from snapsync.operators import merge as M
 from snapsync.operators import identity as ID
 from snapsync.plans.inputs import Tables
 from snapsync.sources import pages as P
-from snapsync.session import fresh_folder
+from snapsync.session import fresh_folder, materialize
 from snapsync.sources.sinks import RunFolder
 
 log = logging.getLogger(__name__)
@@ -44,25 +44,22 @@ def typed_feed(records: DataFrame, entity: Entity) -> DataFrame:
     return TYPED_FEED[entity.name](records)
 
 
-def present_keys(records: DataFrame, entity: Entity) -> DataFrame:
-    """Ids the feed still holds: any integer id in a well-formed slot.
+def present_entries(t: Tables) -> tuple[DataFrame, bool]:
+    """Ids that the entry feed still holds, and whether the feed is complete.
 
-    For issues only ids whose last version is in the work-order scope count;
-    a rejected version still counts as present.
+    Only a complete feed may delete what it lacks: every expected page landed
+    intact and enough ids came.  Both answers come from one parse, whose page
+    offsets and ids are kept in the work folder.
     """
-    if entity.name == "issues":
-        return FD.typed_issue_versions(records).where("in_scope").select("id")
-    return FD.present_ids(records)
+    facts = materialize(FD.feed_facts({"time_entries": t.parsed("time_entries")}), "feed_facts")
+    complete = _logged(FD.completeness_of_facts(facts, {"time_entries": t.landings("time_entries")}))
+    return facts.where(F.col("kind") == "i").select(F.col("value").alias("id")), complete
 
 
-def entry_feed_complete(t: Tables) -> bool:
-    """The soft-delete gate: every expected entry page landed intact and enough ids came.
-
-    Three numbers per feed reach the driver; the decision is logged.
-    """
-    row = FD.feed_completeness({"time_entries": t.parsed("time_entries")},
-                               {"time_entries": t.landings("time_entries")}).first()
-    log.info("time-entry feed: total=%s expected=%s landed=%s ids=%s complete=%s", row["total_count"],
+def _logged(completeness: DataFrame) -> bool:
+    """The verdict on one feed; a few numbers reach the driver and the log."""
+    row = completeness.first()
+    log.info("%s feed: total=%s expected=%s landed=%s ids=%s complete=%s", row["feed"], row["total_count"],
              row["expected_pages"], row["landed_pages"], row["distinct_ids"], row["complete"])
     return bool(row["complete"])
 
@@ -129,16 +126,11 @@ def time_entries_upserted(spark: SparkSession, base: str) -> DataFrame:
     return _upserted(spark, base, ENTRIES)
 
 
-def _vanished(t: Tables, mirror: DataFrame) -> DataFrame:
-    if not entry_feed_complete(t):
-        return mirror.where(F.lit(False))
-    return M.vanished_rows(mirror, FD.present_ids(t.records("time_entries")))
-
-
 def vanished_time_entries(spark: SparkSession, base: str) -> DataFrame:
     """Live mirrored entries absent from a complete feed: the ones to mark deleted."""
     t = Tables(spark, base)
-    return _vanished(t, t.table("mirror_entries")).select("id", "posted", "ledger_id")
+    present, complete = present_entries(t)
+    return M.vanished_rows(t.table("mirror_entries"), present).where(F.lit(complete)).select("id", "posted", "ledger_id")
 
 
 def returning_deleted_entries(spark: SparkSession, base: str) -> DataFrame:
@@ -159,8 +151,7 @@ def soft_delete_entries(mirror: DataFrame, present: DataFrame, complete: bool) -
 def time_entries_soft_deleted(spark: SparkSession, base: str) -> DataFrame:
     """The entry mirror with vanished entries marked deleted (only for a complete feed)."""
     t = Tables(spark, base)
-    return soft_delete_entries(t.table("mirror_entries"), FD.present_ids(t.records("time_entries")),
-                               entry_feed_complete(t))
+    return soft_delete_entries(t.table("mirror_entries"), *present_entries(t))
 
 
 def _classified(t: Tables, e: Entity) -> DataFrame:
@@ -257,10 +248,18 @@ def land_feed(run: RunFolder, t: Tables, feed: str) -> tuple[DataFrame, DataFram
 
 
 def _complete(summary: DataFrame, versions: DataFrame, feed: str) -> bool:
-    row = FD.completeness_of({feed: summary}, {feed: versions}).first()
-    log.info("%s feed: total=%s expected=%s landed=%s ids=%s complete=%s", feed, row["total_count"],
-             row["expected_pages"], row["landed_pages"], row["distinct_ids"], row["complete"])
-    return bool(row["complete"])
+    return _logged(FD.completeness_of({feed: summary}, {feed: versions}))
+
+
+def synced_entries(mirror: DataFrame, versions: DataFrame, complete: bool) -> DataFrame:
+    """The entry mirror after upsert and soft delete, from one join with the feed's last versions.
+
+    Rejected versions give no values, but their entries are still present.
+    Has the markers ``__new`` and ``__changed``, and ``__gone`` if the feed is
+    complete; otherwise nothing is deleted.
+    """
+    return M.upsert(mirror, versions.where(F.col("id").isNotNull()), ENTRIES.feed_cols, ENTRIES.defaults, markers=True,
+                    usable=F.col("in_scope") & F.col("reject_field").isNull(), gone_flag="deleted" if complete else None)
 
 
 def _present(versions: DataFrame) -> DataFrame:
@@ -297,9 +296,7 @@ def sync_time_entries(spark: SparkSession, base: str, out: str | None = None) ->
     run = RunFolder(spark, out or fresh_folder(spark, "sync_time_entries"))
     summary, versions = land_feed(run, t, "time_entries")
     complete = _complete(summary, versions, "time_entries")
-    feed = FD.feed_of_versions(versions, "time_entries")
-    up = M.upsert(t.table("mirror_entries"), feed, ENTRIES.feed_cols, ENTRIES.defaults)
-    result = run.write("mirror_entries", soft_delete_entries(up, _present(versions), complete))
+    result = run.write("mirror_entries", synced_entries(t.table("mirror_entries"), versions, complete))
     run.commit({"tables": ["mirror_entries"], "entry_feed_complete": complete,
                 "landings": run.metrics["landings_time_entries"],
                 "rejected": run.metrics["versions_time_entries"]["rejected"]})

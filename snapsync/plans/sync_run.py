@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapsync.operators import feeds as FD
@@ -25,7 +25,7 @@ from snapsync.operators import merge as M
 from snapsync.operators import planning as PL
 from snapsync.plans.inputs import Tables
 from snapsync.plans.planning_jobs import DEFAULT_AS_OF
-from snapsync.plans.sync import ENTRIES, ISSUES, USERS, land_feed
+from snapsync.plans.sync import ISSUES, USERS, Entity, land_feed, synced_entries
 from snapsync.session import fresh_folder
 from snapsync.sources.sinks import RunFolder
 
@@ -34,6 +34,7 @@ log = logging.getLogger(__name__)
 STAGES = ["users_new", "users_changed", "issues_new", "issues_changed", "entries_new", "entries_changed",
           "entries_rejected", "entry_feed_complete", "users_linked", "entries_deleted", "entries_posted",
           "entries_retracted", "ledger_added", "ledger_removed", "orders_replanned"]
+STATE_TABLES = ["mirror_users", "mirror_issues", "mirror_entries", "staff", "work_ledger", "work_orders"]
 
 
 def _count(c=None):
@@ -46,75 +47,72 @@ def sync_all(spark: SparkSession, base: str, out: str | None = None, as_of: dt.d
 
     ``state`` defaults to ``base``; pass a previous run's ``tables`` folder to
     continue from it.  Returns the run folder and the stage counts.
-
-    Counts are observed while the snapshots are written (no extra passes).
-    State flags only ever go from false to true and links from 0 to an id,
-    so the number of rows a stage changes is the difference of its flag
-    counts before and after.
     """
     t = Tables(spark, base, state)
     run = RunFolder(spark, out or fresh_folder(spark, "sync_all"))
-    counts: dict[str, int] = {}
-
     pages, versions = {}, {}
     for f in t.feeds:
         pages[f], versions[f] = land_feed(run, t, f)
-    counts["entries_rejected"] = run.metrics["versions_time_entries"]["rejected"]
+    return run, apply_feeds(run, t, pages, versions, as_of, hours_per_point)
+
+
+def apply_feeds(run: RunFolder, t: Tables, pages: dict[str, DataFrame], versions: dict[str, DataFrame],
+                as_of: dt.date = DEFAULT_AS_OF, hours_per_point: int = PL.HOURS_PER_POINT) -> dict[str, int]:
+    """Bring the state tables up to date with landed feeds, write them and commit the run.
+
+    ``pages`` and ``versions`` are each feed's landing summary and typed last
+    versions, as ``land_feed`` keeps them in the run folder.  Returns the
+    stage counts, which are taken while the snapshots are written.  The entry
+    mirror is written twice: once with the feed's values and deletions, and
+    once with what posting and retraction set.
+    """
+    counts: dict[str, int] = {}
+    rejected = run.metrics["versions_time_entries"]["rejected"]
     completeness = run.write("feed_completeness", FD.completeness_of(pages, versions))
     complete = bool(completeness.where(F.col("feed") == "time_entries").first()["complete"])
-    counts["entry_feed_complete"] = int(complete)
+    counts.update(entries_rejected=rejected, entry_feed_complete=int(complete))
 
-    upserted, observed = {}, {}
-    for e, prefix, flags in ((USERS, "users", {"linked": F.col("employee_id") != 0}),
-                             (ISSUES, "issues", {}),
-                             (ENTRIES, "entries", {"deleted": F.col("deleted"), "posted": F.col("posted"),
-                                                   "retracted": F.col("retracted")})):
+    changes = {"new": _count(F.col("__new")), "changed": _count(F.col("__changed"))}
+
+    def upserted(e: Entity) -> DataFrame:
         feed = FD.feed_of_versions(versions[e.feed], e.feed)
-        up = M.upsert(t.table(e.mirror), feed, e.feed_cols, e.defaults, markers=True)
-        metrics = [_count(F.col("__new")).alias("new"), _count(F.col("__changed")).alias("changed"),
-                   *[_count(c).alias(k) for k, c in flags.items()]]
-        # Counted while the next write runs; users and issues go straight on to their snapshots.
-        observed[prefix] = Observation(f"{prefix}_upsert")
-        upserted[e.name] = up.observe(observed[prefix], *metrics).drop("__new", "__changed")
-
-    users = run.write("mirror_users", ID.link_identities(upserted["users"], t.table("staff")),
-                      {"linked": _count(F.col("employee_id") != 0)})
-    issues = run.write("mirror_issues", upserted["issues"])
-    entries_up = run.write("_entries_upserted", upserted["time_entries"])
-    up_counts = {prefix: observed[prefix].get for prefix in observed}
-    for prefix in observed:
-        counts[f"{prefix}_new"] = up_counts[prefix]["new"]
-        counts[f"{prefix}_changed"] = up_counts[prefix]["changed"]
-    counts["users_linked"] = run.metrics["mirror_users"]["linked"] - up_counts["users"]["linked"]
+        return M.upsert(t.table(e.mirror), feed, e.feed_cols, e.defaults, markers=True)
+
+    unlinked = upserted(USERS).withColumn("__open", F.col("employee_id") == 0)
     staff = run.write("staff", t.table("staff"))
+    users = run.write("mirror_users", ID.link_identities(unlinked, staff),
+                      changes | {"linked": _count(F.col("__open") & (F.col("employee_id") != 0))})
+    issues = run.write("mirror_issues", upserted(ISSUES), changes)
+    flags = {"posted": _count(F.col("posted")), "retracted": _count(F.col("retracted"))}
+    entries = run.write("_entries_synced", synced_entries(t.table("mirror_entries"), versions["time_entries"], complete),
+                        changes | flags | ({"deleted": _count(F.col("__gone"))} if complete else {}))
+    for prefix, name in (("users", "mirror_users"), ("issues", "mirror_issues"), ("entries", "_entries_synced")):
+        counts[f"{prefix}_new"], counts[f"{prefix}_changed"] = run.metrics[name]["new"], run.metrics[name]["changed"]
+    before = run.metrics["_entries_synced"]
+    counts.update(users_linked=run.metrics["mirror_users"]["linked"], entries_deleted=before.get("deleted", 0))
 
-    before = up_counts["entries"]
-    entries = entries_up
     ledger = t.table("work_ledger")
-    ledger_rows = ledger.count()
+    ledger_rows, counts["ledger_added"] = ledger.count(), 0
+    # Posting concerns live entries and retraction deleted ones, so both can start from the same table.
+    doomed = run.write("_retracted", L.retraction_candidates(entries, issues))
+    final = entries
     if complete:
-        present = versions["time_entries"].where(F.col("id").isNotNull()).select("id")
-        entries = run.write("_entries_soft_deleted", M.soft_delete(entries, present),
-                            {"deleted": _count(F.col("deleted"))})
-        counts["entries_deleted"] = run.metrics["_entries_soft_deleted"]["deleted"] - before["deleted"]
         enriched = L.enrich_entries(entries, users, staff, issues)
         added = run.write("_ledger_added", L.new_ledger_rows(enriched, ledger, L.next_ledger_base(ledger, entries)),
                           {"rows": _count()})
         counts["ledger_added"] = run.metrics["_ledger_added"]["rows"]
-        ledger_rows += counts["ledger_added"]
         ledger = ledger.unionByName(added)
-        entries = run.write("_entries_posted", L.mark_posted(entries, ledger), {"posted": _count(F.col("posted"))})
-        counts["entries_posted"] = run.metrics["_entries_posted"]["posted"] - before["posted"]
+        final = L.mark_posted(entries, ledger)
     else:
         log.warning("time-entry feed incomplete: soft delete and posting skipped")
-        counts.update(entries_deleted=0, entries_posted=0, ledger_added=0)
 
-    cand = L.retraction_candidates(entries, issues)
-    ledger_after, entries_after = L.retract(entries, ledger, cand)
+    ledger_after, entries_after = L.retract(final, ledger, doomed)
     run.write("work_ledger", ledger_after, {"rows": _count()})
-    run.write("mirror_entries", entries_after, {"retracted": _count(F.col("retracted"))})
-    counts["entries_retracted"] = run.metrics["mirror_entries"]["retracted"] - before["retracted"]
-    counts["ledger_removed"] = ledger_rows - run.metrics["work_ledger"]["rows"]
+    run.write("mirror_entries", entries_after, flags)
+    # These flags are only ever set, never cleared.
+    for flag in flags:
+        counts[f"entries_{flag}"] = run.metrics["mirror_entries"][flag] - before[flag]
+    counts["ledger_removed"] = ledger_rows + counts["ledger_added"] - run.metrics["work_ledger"]["rows"]
 
     drift = run.write("_plan_drift", PL.plan_drift(t.table("work_orders"),
                                                    PL.planned_hours_rollup(issues, hours_per_point)),
@@ -124,11 +122,10 @@ def sync_all(spark: SparkSession, base: str, out: str | None = None, as_of: dt.d
 
     stage_rows = [(s, int(counts[s])) for s in STAGES]
     stages = F.array(*[F.struct(F.lit(k).alias("stage"), F.lit(v).cast("bigint").alias("rows")) for k, v in stage_rows])
-    run.write("stage_counts", spark.range(1).select(F.inline(stages)))
-    run.commit({"tables": ["mirror_users", "mirror_issues", "mirror_entries", "staff", "work_ledger",
-                           "work_orders"], "counts": counts, "landings": {
-                               f: run.metrics[f"landings_{f}"] for f in t.feeds}})
-    return run, counts
+    run.write("stage_counts", run.spark.range(1).select(F.inline(stages)))
+    run.commit({"tables": STATE_TABLES, "counts": [{"stage": s, "rows": n} for s, n in stage_rows],
+                "landings": {f: run.metrics[f"landings_{f}"] for f in t.feeds}})
+    return counts
 
 
 def sync_all_run(spark: SparkSession, base: str) -> DataFrame:

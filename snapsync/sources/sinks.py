@@ -30,6 +30,7 @@ class RunFolder:
         self.spark = spark
         self.root = root.rstrip("/")
         self.attempt = uuid.uuid4().hex
+        self.started_at = dt.datetime.now(dt.timezone.utc)
         self.metrics: dict[str, dict] = {}
 
     def path(self, name: str) -> str:
@@ -59,9 +60,9 @@ class RunFolder:
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def commit(self, manifest: dict) -> None:
-        body = json.dumps({"committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), "attempt": self.attempt,
-                           **manifest},
-                          default=str)
+        body = json.dumps({"started_at": self.started_at.isoformat(),
+                           "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), "attempt": self.attempt,
+                           **manifest}, default=str)
         self.spark.range(1).select(F.lit(body).alias("manifest")).write.mode(
             "errorifexists").text(f"{self.root}/_committed")
 
@@ -76,6 +77,12 @@ def committed_manifest(spark: SparkSession, root: str) -> dict | None:
     return json.loads(row[0]) if row else None
 
 
+def committed_tables(spark: SparkSession, root: str) -> str | None:
+    """The ``tables`` folder that the run under ``root`` committed, or None if it didn't."""
+    manifest = committed_manifest(spark, root)
+    return manifest and f"{root.rstrip('/')}/attempts/{manifest['attempt']}/tables"
+
+
 def run_state(spark: SparkSession, tables: str) -> list[str] | None:
     """Names of the tables that a run left in its ``tables`` folder; None for any other folder.
 

@@ -26,7 +26,7 @@ def test_second_sync_run_changes_nothing(spark):
     assert counts["issues_new"] == sync.new_issues(spark, base).count()
     rejected = spark.read.parquet(first.path("rejects_time_entries"))
     assert counts["entries_rejected"] == rejected.where("reason = 'bad_value'").select("raw_id").distinct().count()
-    upserted = spark.read.parquet(first.path("_entries_upserted"))
+    upserted = sync.time_entries_upserted(spark, base)
     final = spark.read.parquet(first.path("mirror_entries"))
     flips = final.alias("a").join(upserted.alias("b"), "id")
     assert counts["entries_retracted"] == flips.where("a.retracted and not b.retracted").count()
