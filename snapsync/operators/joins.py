@@ -11,9 +11,11 @@ dimension rows have a proven size limit.  No row is dropped or sampled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapsync.session import materialize
+
 
 def hot_keys(df: DataFrame, key: str, hot_share: float = 0.01) -> list:
     """Keys holding more than ``hot_share`` of the non-NULL rows (at most ``1 / hot_share``)."""
@@ -52,3 +54,19 @@ def split_hot_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
     hot_part = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
     cold_part = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
     return hot_part.unionByName(cold_part)
+
+
+def numbered(df: DataFrame, keys: list[str], order: str, name: str = "n") -> DataFrame:
+    """Rows numbered from 1 within equal ``keys``, by ascending ``order``.
+
+    Rows are sorted across the cluster first and numbered within each slice;
+    then each slice adds how many rows of its key the slices before it hold.
+    A key with very many rows is thus numbered by many tasks.
+    """
+    slices = materialize(df.repartitionByRange(*keys, order).withColumn("__slice", F.spark_partition_id()), "numbered")
+    held = slices.groupBy(*keys, "__slice").agg(F.count(F.lit(1)).alias("__held"))
+    before = F.sum("__held").over(Window.partitionBy(*keys).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = held.select(*keys, "__slice", F.coalesce(before, F.lit(0)).alias("__before"))
+    place = F.row_number().over(Window.partitionBy(*keys, "__slice").orderBy(order))
+    return (slices.withColumn("__place", place).join(offsets, [*keys, "__slice"])
+            .withColumn(name, F.col("__before") + F.col("__place")).select(*df.columns, name))

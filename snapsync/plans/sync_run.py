@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,11 @@ from snapsync.operators import ledger as L
 from snapsync.operators import merge as M
 from snapsync.operators import planning as PL
 from snapsync.plans.inputs import Tables
+from snapsync.plans.ledger_jobs import post_entries
 from snapsync.plans.planning_jobs import DEFAULT_AS_OF
 from snapsync.plans.sync import ISSUES, USERS, Entity, land_feed, synced_entries
-from snapsync.session import fresh_folder
-from snapsync.sources.sinks import RunFolder
+from snapsync.session import fresh_folder, materialize
+from snapsync.sources.sinks import RunFolder, committed_tables, keyed_change_sink
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +37,7 @@ STAGES = ["users_new", "users_changed", "issues_new", "issues_changed", "entries
           "entries_rejected", "entry_feed_complete", "users_linked", "entries_deleted", "entries_posted",
           "entries_retracted", "ledger_added", "ledger_removed", "orders_replanned"]
 STATE_TABLES = ["mirror_users", "mirror_issues", "mirror_entries", "staff", "work_ledger", "work_orders"]
+CHANGING_TABLES = [name for name in STATE_TABLES if name != "staff"]
 
 
 def _count(c=None):
@@ -128,6 +131,67 @@ def apply_feeds(run: RunFolder, t: Tables, pages: dict[str, DataFrame], versions
     return counts
 
 
+def catch_up(spark: SparkSession, base: str, out: str | None = None) -> str:
+    """Post the backlog of the given tables, then sync from what that committed.
+
+    Returns the ``tables`` folder of the sync.  After a crash, start it again
+    with the same ``out``: a step that was committed there is not repeated.
+    """
+    out = (out or fresh_folder(spark, "catch_up")).rstrip("/")
+    posted = committed_tables(spark, f"{out}/post") or post_entries(spark, base, f"{out}/post").tables
+    return committed_tables(spark, f"{out}/sync") or sync_all(spark, base, f"{out}/sync", state=posted)[0].tables
+
+
+def catch_up_sync(spark: SparkSession, base: str) -> DataFrame:
+    """The ledger after posting a backlog and syncing fully."""
+    return Tables(spark, base, catch_up(spark, base)).table("work_ledger")
+
+
+def table_changes(before: DataFrame, after: DataFrame, key: str = "id") -> DataFrame:
+    """``(action, changed_columns, key, new values)`` of each row that differs between two snapshots.
+
+    A deleted row has its key and NULL values.
+    """
+    values = [c for c in after.columns if c != key]
+    old = before.select(key, F.struct(*values).alias("old"))
+    new = after.select(key, F.struct(*values).alias("new"))
+    changed = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in values]))
+    action = F.when(F.col("old").isNull(), F.lit("insert")).when(F.col("new").isNull(), F.lit("delete")).otherwise(F.lit("update"))
+    return (old.join(new, key, "full_outer")
+            .select(action.alias("action"), F.when(action == "update", changed).otherwise(F.array().cast("array<string>"))
+                    .alias("changed_columns"), key, *[F.col(f"new.{c}").alias(c) for c in values])
+            .where((F.col("action") != "update") | (F.size("changed_columns") > 0)))
+
+
+def stage_changes(spark: SparkSession, base: str, targets: dict[str, dict] | None = None,
+                  state: str | None = None) -> DataFrame:
+    """Sync fully, and stage what that changes in each table for a database to merge.
+
+    ``targets`` gives, by table name, where to stage its changes: the arguments
+    of ``keyed_change_sink`` (``staging``, and ``table`` and ``jdbc_options`` for
+    a database).  Tables left out are staged in the run folder; a table without
+    changes is not staged.  Returns ``(target, action, row_id, changed_columns)``.
+    """
+    t, (run, _) = Tables(spark, base, state), sync_all(spark, base, state=state)
+    listed = []
+    for name in CHANGING_TABLES:
+        changes = materialize(table_changes(t.table(name), spark.read.parquet(run.path(name))), "changes")
+        if not changes.isEmpty():
+            target = (targets or {}).get(name) or {"staging": f"{run.root}/changes/{name}"}
+            # Databases have no arrays in common, so the names travel as one text.
+            keyed_change_sink(changes.withColumn("changed_columns", F.array_join("changed_columns", ",")), **target)
+        inserted_row = (F.col("action") == "insert") & F.lit(name == "work_ledger")
+        source = F.col("source_entry_id") if name == "work_ledger" else F.col("id")
+        listed.append(changes.select(F.lit(name).alias("target"), "action",
+                                     F.when(inserted_row, source).otherwise(F.col("id")).alias("row_id"), "changed_columns"))
+    return reduce(DataFrame.unionByName, listed)
+
+
+def sync_change_set(spark: SparkSession, base: str) -> DataFrame:
+    """Every row that a full sync inserts, updates or deletes, by table."""
+    return stage_changes(spark, base)
+
+
 def sync_all_run(spark: SparkSession, base: str) -> DataFrame:
     """One full sync run; returns its per-stage counts (the snapshots are in the run folder)."""
     run, _ = sync_all(spark, base)
