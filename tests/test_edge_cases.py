@@ -71,10 +71,9 @@ def test_malformed_landing_skipped_and_completeness(spark):
     assert row2["complete"] is True
 
 
-def test_page_counts_at_boundaries():
-    import math
-    for total, pages in [(0, 1), (1, 1), (100, 1), (101, 2)]:
-        assert max(1, math.ceil(total / 100)) == pages
+def test_page_counts_at_boundaries(spark):
+    totals = spark.createDataFrame([(0,), (1,), (100,), (101,)], "total bigint")
+    assert [r[0] for r in totals.select(FD.expected_pages(totals.total)).collect()] == [1, 1, 1, 2]
 
 
 def test_issue_scope_and_points(spark):

@@ -75,3 +75,14 @@ def test_update_planned_hours_job_equals_query(spark):
     base = f"{data_root()}/sf0.01"
     got = spark_rows(planning.update_planned_hours(spark, base))
     assert got == duck_rows(duck(base), planning.WORK_ORDERS_REPLANNED_SQL, ["id", "planned_hours", "progress"])
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_sync_jobs_write_what_the_upserts_state(spark, folder):
+    base = f"{data_root()}/{folder}"
+    assert spark_rows(sync.sync_issues(spark, base)) == spark_rows(sync.issues_upserted(spark, base))
+    synced, upserted = sync.sync_time_entries(spark, base), sync.time_entries_upserted(spark, base)
+    assert spark_rows(synced.drop("deleted")) == spark_rows(upserted.drop("deleted"))
+    present, complete = _present(base), brute.completeness(base, "time_entries")[-1]
+    want = [(r["id"], r["deleted"] or bool(complete and r["id"] not in present)) for r in upserted.collect()]
+    assert spark_rows(synced.select("id", "deleted")) == norm_rows(want)
