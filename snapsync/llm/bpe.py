@@ -37,7 +37,7 @@ PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 SHORT_WORD = 256
 NO_RANK = 1 << 62
 #: Distinct pieces, and distinct words, that a worker remembers in each of two generations.
-REMEMBERED = 300_000
+REMEMBERED = 80_000
 
 
 def packed(ids: list[int]) -> bytes:
@@ -169,7 +169,7 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> Dat
         decode_ids = vocabulary(shared.value).decode
         for batch in batches:
             ids = batch.column(batch.schema.get_field_index(ids_col))
-            texts = [None if x is None else decode_ids(x) for x in ids.to_pylist()]
+            texts = [decode_ids(x.as_py()) if x.is_valid else None for x in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], schema=arrow)
 
     return encoded.drop("decoded").withColumn(ids_col, F.col(ids_col).cast(BinaryType())).mapInArrow(run, out)
