@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapsync.llm import bpe, mixing, pseudonyms, quality, queries, simhash
-from snapsync.llm.documents import read_documents, word_count
+from snapsync.llm.documents import read_documents, text_digest, word_count
 from snapsync.session import materialize
 
 
@@ -28,11 +28,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each near-duplicate group: the one with the smallest ``doc_id``."""
-    groups = simhash.near_duplicates(docs, queries.SHINGLE_WORDS, queries.MOST_BITS)
-    # A struct of the id compares NULL as a value, so one shuffle serves rows with and without an id.
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.struct("doc_id").alias("key"))
-    return docs.withColumn("key", F.struct("doc_id")).join(first, "key", "left_semi").dropDuplicates(["key"]).drop("key")
+    """One row of each near-duplicate group: the one with the smallest ``doc_id``.
+
+    Only a group without any id keeps a row that has none.
+    """
+    # Rows with the same text are in the same group, so no two groups share a key, whatever their ids are.
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_digest("text").alias("digest"))
+    keyed = docs.withColumn("key", key)
+    groups = simhash.near_duplicates(keyed, queries.SHINGLE_WORDS, queries.MOST_BITS, id_col="key")
+    first = groups.where(F.col("key") == F.col("component_id")).select("key")
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).drop("key")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +47,11 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: a document taken twice gives two equal rows."""
-    mix = mixing.mixed(docs.select("doc_id", "source", word_count("text").alias("size")))
-    taken = mix.where("copies > 0").select(F.col("doc_id").alias("taken_id"), F.sequence(F.lit(1), "copies").alias("copy"))
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
+    digested = docs.withColumn("digest", text_digest("text"))
+    mix = mixing.mixed(digested.select("doc_id", "source", "digest", word_count("text").alias("size")), digest_col="digest")
+    taken = mix.where("copies > 0").select(F.struct("doc_id", "source", "digest").alias("key"),
+                                           F.sequence(F.lit(1), "copies").alias("copy"))
+    return (digested.withColumn("key", F.struct("doc_id", "source", "digest")).join(taken, "key")
             .withColumn("copy", F.explode("copy")).select(*docs.columns))
 
 

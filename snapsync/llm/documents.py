@@ -7,7 +7,7 @@ from itertools import filterfalse
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructType
@@ -70,6 +70,11 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, schema: str,
     return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(run, out)
 
 
+def text_digest(text_col: str) -> Column:
+    """A value that only equal texts share; NULL texts have one of their own."""
+    return F.coalesce(F.sha2(F.col(text_col).cast("string"), 256), F.lit(""))
+
+
 @F.pandas_udf(LongType())
 def word_count(texts: pd.Series) -> pd.Series:
     """Runs of characters other than ASCII white space; 0 for NULL."""

@@ -28,7 +28,7 @@ SHARE = 1.5
 MOST_COPIES = 2
 SEED = 11
 GROUP_ROWS = 2000
-ROUNDED = "source_no int, grp bigint, id bigint, words bigint, u double, rest double, extra int"
+ROUNDED = "source_no int, grp bigint, id bigint, digest string, words bigint, u double, rest double, extra int"
 
 
 def source_targets(sizes: list[int], weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
@@ -62,7 +62,7 @@ def round_group(rows: pd.DataFrame) -> pd.DataFrame:
     Long documents go first, so that many short ones can settle them and the
     one left open tends to be short.
     """
-    rows = rows.sort_values(["words", "u", "id"], ascending=[False, True, True], ignore_index=True)
+    rows = rows.sort_values(["words", "u", "id", "digest"], ascending=[False, True, True, True], ignore_index=True)
     words, u = rows["words"].tolist(), rows["u"].tolist()
     rest, extra = rows["rest"].tolist(), [None] * len(rows)
     held = None
@@ -83,17 +83,19 @@ def round_group(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def mixed(docs: DataFrame, size_col: str = "size", id_col: str = "doc_id", source_col: str = "source",
-          weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, seed: int = SEED) -> DataFrame:
-    """``(id, size, source_size, target, copies)``: how often the mix takes each document.
+          weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, seed: int = SEED,
+          digest_col: str | None = None) -> DataFrame:
+    """``(id, source, digest, size, source_size, target, copies)``: how often the mix takes each document.
 
-    Sources are weighed in code point order, NULL last.  Rows that share an id
-    count as one document with the words of all, in the first of their
-    sources.  A document without words is taken by the whole part of its
+    Sources are weighed in code point order, NULL last.  ``digest_col`` tells
+    documents apart that share an id or have none.  Rows that agree in id,
+    source and digest count as one document with the words of all.  A document without words is taken by the whole part of its
     source's rate only.  The same rows, seed and weights give the same mix.
     """
-    sized = materialize(docs.groupBy(F.col(id_col).cast("bigint").alias("id"))
-                        .agg(F.min(source_col).alias("source"), F.sum(F.coalesce(F.col(size_col), F.lit(0)))
-                             .cast("bigint").alias("words")), "mixing")
+    digest = F.col(digest_col) if digest_col else F.lit("")
+    sized = materialize(docs.groupBy(F.col(id_col).cast("bigint").alias("id"), F.col(source_col).alias("source"),
+                                     digest.alias("digest"))
+                        .agg(F.sum(F.coalesce(F.col(size_col), F.lit(0))).cast("bigint").alias("words")), "mixing")
     # One row per source reaches the driver, never one per document.
     sources = (sized.groupBy("source").agg(F.sum("words").alias("words"), F.count(F.lit(1)).alias("n"))
                .orderBy(F.col("source").asc_nulls_last()).collect())
@@ -104,10 +106,10 @@ def mixed(docs: DataFrame, size_col: str = "size", id_col: str = "doc_id", sourc
         "source_no int, source string, source_size bigint, target double, rate double, groups bigint"), "mixing")
     rated = (sized.join(plan.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
              .withColumn("whole", F.floor("rate").cast("int")).withColumn("rest", F.col("rate") - F.col("whole"))
-             .withColumn("u", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) / F.lit(float(1 << 53))))
+             .withColumn("u", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", "digest"), 11) / F.lit(float(1 << 53))))
     open_rows = (rated.where((F.col("rest") > 0) & (F.col("words") > 0))
-                 .select("source_no", F.pmod(F.xxhash64("id", F.lit(seed)), "groups").alias("grp"),
-                         "id", "words", "u", "rest", F.lit(None).cast("int").alias("extra")))
+                 .select("source_no", F.pmod(F.xxhash64("id", "digest", F.lit(seed)), "groups").alias("grp"),
+                         "id", "digest", "words", "u", "rest", F.lit(None).cast("int").alias("extra")))
     levels, groups = [], max([s["n"] for s in sources], default=0) // GROUP_ROWS + 1
     while True:
         level = materialize(open_rows.groupBy("source_no", "grp").applyInPandas(round_group, ROUNDED), "mixing")
@@ -117,7 +119,8 @@ def mixed(docs: DataFrame, size_col: str = "size", id_col: str = "doc_id", sourc
             break
         groups = -(-groups // GROUP_ROWS)
     levels.append(open_rows.withColumn("extra", (F.col("u") < F.col("rest")).cast("int")))
-    rounded = reduce(DataFrame.unionByName, levels).select("id", "extra")
-    return (rated.join(rounded.withColumnRenamed("id", "r"), F.col("id").eqNullSafe(F.col("r")), "left")
-            .select(F.col("id").alias(id_col), F.col("words").alias("size"), "source_size", "target",
+    rounded = reduce(DataFrame.unionByName, levels).select(
+        F.struct("source_no", "id", "digest").alias("key"), "extra")
+    return (rated.withColumn("key", F.struct("source_no", "id", "digest")).join(rounded, "key", "left")
+            .select(F.col("id").alias(id_col), F.col("source").alias(source_col), "digest", F.col("words").alias("size"), "source_size", "target",
                     (F.col("whole") + F.coalesce("extra", F.lit(0))).alias("copies")))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapsync.llm import bpe, language_id, licenses, mixing, pseudonyms, quality, simhash, token_store, toxicity, vectors
-from snapsync.llm.documents import read_documents, word_count
+from snapsync.llm.documents import read_documents, text_digest, word_count
 from snapsync.session import fresh_folder
 
 SHINGLE_WORDS = 3
@@ -43,8 +43,9 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that gives sources their target weights."""
-    docs = read_documents(spark, folder).select("doc_id", "source", word_count("text").alias("size"))
-    mix = mixing.mixed(docs)
+    docs = read_documents(spark, folder).select("doc_id", "source", text_digest("text").alias("digest"),
+                                                word_count("text").alias("size"))
+    mix = mixing.mixed(docs, digest_col="digest")
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
