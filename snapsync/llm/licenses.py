@@ -8,6 +8,10 @@ A block that reaches the threshold must hold one of the template's rarest words
 comparison stops as soon as the words left can't reach it (positional filter).
 Short phrases match whole: their blocks are then searched for the places where
 the phrase stands word for word.
+
+Whole license texts are cut into templates of 30 words (``license_blocks.txt``),
+so that any part of them is found.  Passages that several licenses share are
+left out there, or kept for the license that the others derive from.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,12 +36,31 @@ MATCHES = "n_words bigint, matches array<struct<label: string, word: bigint, len
 
 
 class Template(NamedTuple):
+    """A phrase to find whole, or a text to find by its words; ``must`` are words that have to follow each other."""
     label: str
     text: str
     whole: bool = False
+    must: str = ""
+
+
+def creative_commons_notices() -> Iterator[Template]:
+    """The usual notice of each variant, in the spellings of all versions."""
+    nc, sa = ["noncommercial", "non commercial"], ["sharealike", "share alike"]
+    nd = ["noderivatives", "noderivs", "no derivatives", "no derivative works"]
+    variants = {"nc": nc, "sa": sa, "nd": nd, "nc-sa": [f"{a} {b}" for a in nc for b in sa],
+                "nc-nd": [f"{a} {b}" for a in nc for b in nd]}
+    for variant, spellings in variants.items():
+        for words in spellings:
+            yield Template(f"cc-by-{variant}", f"this work is licensed under a creative commons attribution {words} "
+                                               "international license", must=f"attribution {words}")
+
 
+def text_blocks() -> Iterator[Template]:
+    for line in Path(__file__).with_name("license_blocks.txt").read_text("utf-8").splitlines():
+        yield Template(*line.split("\t"))
 
-#: Phrases that name a license, and the opening words of public license notices.
+
+#: Phrases that name a license, public license notices, and the blocks of whole license texts.
 TEMPLATES = [
     Template("mit", "under the mit license", True),
     Template("apache-2", "apache license version 2", True),
@@ -52,9 +76,34 @@ TEMPLATES = [
     Template("gpl", "this work is licensed under the gnu general public license"),
     Template("mpl-2", "this source code form is subject to the terms of the mozilla public license"),
     Template("cc-by", "this work is licensed under a creative commons attribution international license"),
+    Template("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu "
+                     "lesser general public license as published by the free software foundation",
+             must="gnu lesser general public license"),
+    Template("agpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+                     "affero general public license as published by the free software foundation",
+             must="gnu affero general public license"),
+    Template("lgpl", "this work is licensed under the gnu lesser general public license",
+             must="under the gnu lesser general public license"),
+    Template("agpl", "this work is licensed under the gnu affero general public license",
+             must="under the gnu affero general public license"),
+    Template("mit", "the software is provided as is without warranty of any kind express or implied including but not limited "
+                    "to the warranties of merchantability fitness for a particular purpose and noninfringement",
+             must="particular purpose and noninfringement"),
+    Template("cc-by-nc", "noncommercial means not primarily intended for or directed towards commercial advantage or monetary "
+                         "compensation", must="noncommercial means not primarily"),
+    Template("cc-by-sa", "the adapter s license you apply must be a creative commons license with the same license elements "
+                         "this version or later", must="same license elements"),
+    *creative_commons_notices(),
+    *text_blocks(),
 ]
 
 
+def is_variant(label: str, of: str) -> bool:
+    """Whether a license has the text of another one with more terms or other ones."""
+    return (label in ("lgpl", "agpl") and of == "gpl"
+            or of.startswith("cc-by") and set(label.split("-")) > set(of.split("-")))
+
+
 def words_of(text: str | None) -> list[str]:
     """Runs of letters, digits and non-ASCII characters, with A-Z lower-cased."""
     return WORD.findall((text or "").translate(CAPITALS))
@@ -66,6 +115,7 @@ class BlockIndex:
     def __init__(self, templates: list[Template], documents_with: dict[str, int], containment: float):
         self.templates = templates
         self.phrases = [words_of(t.text) for t in templates]
+        self.musts = [f" {t.must} " if t.must else "" for t in templates]
         self.step = max(map(len, self.phrases))
         self.order = {w: i for i, w in enumerate(sorted({w for p in self.phrases for w in p},
                                                         key=lambda w: (documents_with.get(w, 0), w)))}
@@ -90,6 +140,19 @@ class BlockIndex:
             j += b <= a
         return common if common >= needed else 0
 
+    @staticmethod
+    def most_specific(found: list[tuple[str, int, int, float]]) -> Iterator[tuple[str, int, int, float]]:
+        """The matches without those of a license of which a variant matches in the same run of overlapping blocks."""
+        runs, end = [], -1
+        for match in found:
+            if match[1] >= end:
+                runs.append([])
+            runs[-1].append(match)
+            end = match[1] + match[2]
+        for run in runs:
+            labels = {m[0] for m in run}
+            yield from (m for m in run if not any(is_variant(label, m[0]) for label in labels))
+
     def matches(self, words: list[str]) -> Iterator[tuple[str, int, int, float]]:
         """(label, first word, words, containment) of matching blocks and phrase places."""
         if self.prefixes.keys().isdisjoint(words):
@@ -99,11 +162,12 @@ class BlockIndex:
             for k in self.prefixes.get(word, ()):
                 candidates[at // self.step].add(k)
                 candidates[max(0, at // self.step - 1)].add(k)
-        places = set()
+        places, found = set(), []
         for block_no, templates in sorted(candidates.items()):
             start = block_no * self.step
             block = words[start:start + 2 * self.step]
             tokens = sorted({self.order[w] for w in block if w in self.order})
+            best = {}
             for k in sorted(templates):
                 if len(tokens) < self.needed[k] or not (common := self.overlap(self.tokens[k], tokens, self.needed[k])):
                     continue
@@ -111,8 +175,11 @@ class BlockIndex:
                 if self.templates[k].whole:
                     places.update((k, start + i) for i in range(len(block) - len(phrase) + 1)
                                   if block[i:i + len(phrase)] == phrase)
-                else:
-                    yield self.templates[k].label, start, len(block), common / len(self.tokens[k])
+                elif self.musts[k] in f" {' '.join(block)} ":
+                    label = self.templates[k].label
+                    best[label] = max(best.get(label, 0), common / len(self.tokens[k]))
+            found += [(label, start, len(block), share) for label, share in best.items()]
+        yield from self.most_specific(found)
         for k, at in sorted(places):
             yield self.templates[k].label, at, len(self.phrases[k]), 1.0
 
@@ -136,7 +203,8 @@ def license_matches(docs: DataFrame, templates: list[Template] = TEMPLATES, cont
     """``(id, n_words, matches)`` per row, with the label, place and containment of every match.
 
     A phrase matches at every place where its words stand in a row; another
-    template matches in every block that holds enough of its words.  NULL and
+    template matches in every block that holds enough of its words.  Where a
+    variant of a license matches, the license itself doesn't.  NULL and
     empty texts have no words and no matches; repeated rows match alike.
     """
     counts = word_documents(docs, {w for t in templates for w in words_of(t.text)}, text_col)

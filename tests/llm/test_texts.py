@@ -153,6 +153,24 @@ def test_license_blocks_equal_a_scan_of_all_blocks(spark):
     assert licenses.license_matches(rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("label, text", [
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of "
+            "the Software. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT "
+            "NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("gpl", "This work is licensed under the GNU General Public License."),
+    *((label, "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+              f"{name}General Public License as published by the Free Software Foundation.")
+      for label, name in [("gpl", ""), ("agpl", "Affero "), ("lgpl", "Lesser ")])])
+def test_parts_and_variants_of_licenses_get_their_own_label(label, text):
+    index = licenses.BlockIndex(licenses.TEMPLATES, {}, licenses.CONTAINMENT)
+    for before in ("", "filler " * 50):
+        assert {m[0] for m in index.matches(licenses.words_of(before + text))} == {label}
+
+
 def held_out_split(spark):
     from pyspark.sql import functions as F
     docs = spark.read.parquet(f"{data_root()}/sf0.1/documents.parquet").repartition(8)
