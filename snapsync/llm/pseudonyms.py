@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-E-mail names, phone, card and social security numbers, IP addresses, dates and
-hexadecimal keys are found by pattern, validated, and replaced by another value
+E-mail names, phone, card, bank account (IBAN) and social security numbers, IP
+addresses, dates and hexadecimal keys are found by pattern, validated, and replaced by another value
 of the same format.  The replacement is a keyed permutation (a Feistel network)
 of the value's digits, so equal values get equal pseudonyms in every document,
 different values never share one, and the text keeps its length.  Everything
@@ -10,12 +10,31 @@ runs on Spark's own functions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
 SYMBOLS = "0123456789abcdefghijklmnopqrstuvwxyz"
 
+
+def _alphabets() -> list[str]:
+    """Lower-case letters beyond ASCII: those with one capital, and those without, of each range of scripts."""
+    edges = [0x80, 0x250, 0x370, 0x400, 0x530, 0x590, 0x600, 0x700, 0x900, 0xE00, 0x1000, 0x1E00, 0x1F00, 0x2000]
+    found = []
+    for first, end in zip(edges, edges[1:]):
+        letters = [c for c in map(chr, range(first, end)) if c.isalpha() and c.lower() == c]
+        cased = [c for c in letters if c.upper() != c and c.upper().lower() == c]
+        found += ["".join(cased), "".join(c for c in letters if c not in cased)]
+    return [a for a in found if a]
+
+
+ALPHABETS = _alphabets()
+#: Scripts with many signs, by their first code point and number of signs: kana, Chinese and Korean.
+SIGNS = [(0x3041, 86), (0x30A1, 90), (0x3400, 6592), (0x4E00, 20989), (0xAC00, 11172)]
+LETTERS = SYMBOLS + "".join(ALPHABETS)
+
 #: Candidate values; possessive repeats keep the search linear in the text's length.
 EMAIL = r"[\p{L}\p{N}_%+-]++(?:\.[\p{L}\p{N}_%+-]++)*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 CARD = r"\d{13,19}+|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5}"
@@ -24,14 +43,26 @@ OCTET = r"(?:0|[1-9]\d{0,2}+)"
 IP = rf"{OCTET}(?:\.{OCTET}){{3}}"
 DATE = r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
 SSN = r"\d{3}-\d\d-\d{4}"
+#: Countries by the length of their account numbers.
+IBAN_COUNTRIES = {15: "NO", 16: "BE", 18: "DK|FI|NL", 19: "SI", 20: "AT|EE|LT|LU", 21: "CH|HR|LI|LV", 22: "BG|DE|GB|IE",
+                  24: "AD|CZ|ES|RO|SE|SK", 25: "PT", 26: "TR", 27: "FR|GR|IT|MC|SM", 28: "CY|HU|PL", 31: "MT"}
+IBAN = "|".join(rf"(?:{names})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, names in IBAN_COUNTRIES.items())
+#: French, German and Spanish numbers without a country code.
+NATIONAL = (r"0[1-9](?:[ .-]?\d\d){4}|01[5-7]\d{8,9}"
+            r"|(?:0[1-9]\d{1,3}(?: ?[/-] ?| )|\(0[1-9]\d{1,3}\) ?)\d{3,8}(?:[ -]\d{2,5}){0,2}"
+            r"|[6-9]\d\d(?:(?: \d{3}){2}|(?: \d\d){3})")
 PHONE = (r"\+\d{1,3}[ .-]?\(\d{1,4}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,2}"
-         r"|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4}")
+         r"|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
+         rf"|{NATIONAL}")
 CANDIDATES = (rf"(?<![\p{{L}}\p{{N}}_%+.-])(?:{EMAIL}"
-              rf"|(?:{CARD}|{KEY}|{IP}|{DATE}|{SSN}|{PHONE})(?![\p{{L}}\p{{N}}_]|[.-]\d))")
+              rf"|(?:{CARD}|{KEY}|{IBAN}|{IP}|{DATE}|{SSN}|{PHONE})(?![\p{{L}}\p{{N}}_]|[.-]\d))")
+
+NO_SYMBOL = r"[^\p{L}\p{N}]"
 
 #: Dates are days from 1900-01-01 on, written as two digits of this radix (to 2099-08-04).
 DATE_RADIX = 270
-DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
+#: With slashes, the month is first unless that gives no date.
+DATE_FORMATS = [("-", "yyyy-MM-dd"), (".", "dd.MM.yyyy"), ("/", "MM/dd/yyyy"), ("/", "dd/MM/yyyy")]
 
 
 def permuted(digits: Column, radices: Column, key: str, kind: Column) -> Column:
@@ -67,15 +98,30 @@ def _luhn_digit(digits: Column) -> Column:
 
 
 def _symbol_values(symbols: Column) -> Column:
-    """'7f' as [7, 15]; letter case makes no difference."""
+    """'7f' as [7, 15]; letter case makes no difference.  Signs of large scripts count from behind all letters."""
     return F.transform(F.filter(F.split(symbols, ""), lambda c: c != ""),
-                       lambda c: F.instr(F.lit(SYMBOLS), F.lower(c)) - 1)
+                       lambda c: F.when(c.rlike("[a-zA-Z0-9]"), F.instr(F.lit(SYMBOLS), F.lower(c)) - 1)
+                       .when(F.instr(F.lit(LETTERS), F.lower(c)) > 0, F.instr(F.lit(LETTERS), F.lower(c)) - 1)
+                       .otherwise(F.ascii(c) + len(LETTERS)))
+
+
+def _symbol(value: Column) -> Column:
+    """The lower-case letter, digit or sign that has this value."""
+    sign = F.decode(F.unhex(F.lpad(F.hex(value - len(LETTERS)), 8, "0")), "UTF-32")
+    return (F.when(value < len(SYMBOLS), F.substring(F.lit(SYMBOLS), value + 1, F.lit(1)))
+            .when(value < len(LETTERS), F.substring(F.lit(LETTERS), value + 1, F.lit(1))).otherwise(sign))
+
+
+def _iban_rest(symbols: Column) -> Column:
+    """An account number's remainder by 97, with its first four symbols moved to the end."""
+    moved = F.concat(F.slice(symbols, F.lit(5), F.size(symbols)), F.slice(symbols, 1, 4))
+    return F.aggregate(moved, F.lit(0), lambda rest, v: ((rest * F.when(v < 10, 10).otherwise(100) + v) % 97).cast("int"))
 
 
 def _day(value: Column) -> Column:
     """Days from 1900-01-01 to a date in any of the formats; NULL if there is no such day."""
     dates = [F.when(value.contains(mark), F.try_to_timestamp(value, F.lit(form)).cast("date"))
-             for mark, form in DATE_FORMATS.items()]
+             for mark, form in DATE_FORMATS]
     return F.datediff(F.coalesce(*dates), F.lit("1900-01-01").cast("date"))
 
 
@@ -88,6 +134,7 @@ def _kind(value: Column) -> Column:
     payload = _symbol_values(F.substring(digits, F.lit(1), F.length(digits) - 1))
     octets = F.split(value, r"\.").try_cast("array<int>")
     return (F.when(value.contains("@"), F.lit("email"))
+            .when(is_a(IBAN), F.when(_iban_rest(_symbol_values(F.replace(value, F.lit(" "), F.lit("")))) == 1, F.lit("iban")))
             .when(is_a(IP), F.when(F.forall(octets, lambda o: o < 256), F.lit("ip")))
             .when(is_a(DATE), F.when(_day(value).between(0, DATE_RADIX ** 2 - 1), F.lit("date")))
             .when(is_a(SSN), F.when(~value.rlike("^(?:000|666|9)|-00-|-0000$"), F.lit("ssn")))
@@ -108,8 +155,9 @@ def _numbered(value: Column, kind: Column) -> Column:
                         F.lit(radix).cast("int").alias("radix"))
 
     digits = _only_digits(value)
-    name = F.regexp_replace(F.substring_index(value, "@", 1), "[^A-Za-z0-9]", "")
+    name = F.regexp_replace(F.substring_index(value, "@", 1), NO_SYMBOL, "")
     symbols = (F.when(kind == "email", name).when(kind == "key", value)
+               .when(kind == "iban", F.replace(value, F.lit(" "), F.lit("")))
                .when(kind == "card", F.substring(digits, F.lit(1), F.length(digits) - 1)).otherwise(digits))
     octets = F.transform(F.split(value, r"\."), lambda o: F.when(F.length(o) == 1, part(0, o.try_cast("int"), 10))
                          .when(F.length(o) == 2, part(10, o.try_cast("int"), 90))
@@ -117,26 +165,42 @@ def _numbered(value: Column, kind: Column) -> Column:
     area, group, serial = (F.get(F.split(value, "-").try_cast("array<int>"), F.lit(i)) for i in range(3))
     ssn = F.array(part(1, area - F.when(area > 666, 1).otherwise(0), 898), part(1, group, 99), part(1, serial, 9999))
     day = _day(value)
-    stays = (kind == "card") | (kind == "phone") & value.startswith("+")
+    stays = (kind == "card") | (kind == "phone") & value.rlike(rf"^(?:\+|(?:{NATIONAL})$)")
+    starts, own = [len(SYMBOLS)], []
+    for alphabet in ALPHABETS:
+        own.append((starts[-1], len(alphabet)))
+        starts.append(starts[-1] + len(alphabet))
+    own += [(first + len(LETTERS), n) for first, n in SIGNS]
+
+    def beyond_ascii(v: Column) -> Column:
+        return reduce(lambda rest, a: F.when(v.between(a[0], a[0] + a[1] - 1), part(a[0], v, a[1])).otherwise(rest),
+                      reversed(own), part(v, v, 1))
+
     return (F.when(kind == "ip", octets).when(kind == "ssn", ssn)
             .when(kind == "date", F.array(part(0, F.floor(day / DATE_RADIX), DATE_RADIX), part(0, day % DATE_RADIX, DATE_RADIX)))
-            .otherwise(F.transform(_symbol_values(symbols), lambda v, at: F.when(stays & (at == 0), part(v, v, 1))
+            .otherwise(F.transform(_symbol_values(symbols), lambda v, at: F.when(stays & (at == 0) | (kind == "iban") & (at < 2), part(v, v, 1))
+                                   .when((kind == "iban") & (at < 4), part(0, F.lit(0), 1))
                                    .when(kind == "key", part(0, v, 16))
-                                   .when(v < 10, part(0, v, 10)).otherwise(part(10, v, 26)))))
+                                   .when(v < 10, part(0, v, 10)).when(v < len(SYMBOLS), part(10, v, 26))
+                                   .otherwise(beyond_ascii(v)))))
 
 
 def _written(value: Column, kind: Column, numbers: Column) -> Column:
     """The new numbers in the format of the old value."""
     symbols = F.concat(numbers, F.when(kind == "card", F.array(_luhn_digit(numbers))).otherwise(F.array().cast("array<int>")))
+    check = 98 - _iban_rest(numbers)
+    symbols = F.when(kind == "iban", F.concat(F.slice(numbers, 1, 2), F.array(F.floor(check / 10).cast("int"), check % 10),
+                                              F.slice(numbers, F.lit(5), F.size(numbers)))).otherwise(symbols)
     end = F.when(kind == "email", F.instr(value, "@") - 1).otherwise(F.length(value))
 
     def character(old: Column, at: Column) -> Column:
-        before = F.length(F.regexp_replace(F.substring(value, F.lit(1), at), "[^A-Za-z0-9]", ""))
-        new = F.substring(F.lit(SYMBOLS), F.get(symbols, before) + 1, F.lit(1))
-        return F.when((at >= end) | ~old.rlike("[A-Za-z0-9]"), old).when(old.rlike("[A-Z]"), F.upper(new)).otherwise(new)
+        before = F.length(F.regexp_replace(F.substring(value, F.lit(1), at), NO_SYMBOL, ""))
+        new = _symbol(F.get(symbols, before))
+        return F.when((at >= end) | old.rlike(NO_SYMBOL), old).when(old != F.lower(old), F.upper(new)).otherwise(new)
 
     date = F.date_add(F.lit("1900-01-01").cast("date"), F.get(numbers, F.lit(0)) * DATE_RADIX + F.get(numbers, F.lit(1)))
-    dates = [F.when(value.contains(mark), F.date_format(date, form)) for mark, form in DATE_FORMATS.items()]
+    dates = [F.when(value.contains(mark) & F.try_to_timestamp(value, F.lit(form)).isNotNull(), F.date_format(date, form))
+             for mark, form in DATE_FORMATS]
     area, group, serial = (F.get(numbers, F.lit(i)) for i in range(3))
     area = area + F.when(area >= 666, 1).otherwise(0)
     return (F.when(kind == "ip", F.array_join(numbers.cast("array<string>"), "."))
