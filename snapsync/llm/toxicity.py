@@ -40,7 +40,67 @@ IDENTITY_TERMS = [
     ["immigrants", "refugees", "foreigners", "citizens", "residents"],
     ["disabled", "blind", "deaf", "elderly", "young"],
 ]
-SWAPS = {term: terms[(i + 1) % len(terms)] for terms in IDENTITY_TERMS for i, term in enumerate(terms)}
+
+
+def inflected(stems: str, endings: str) -> list[list[str]]:
+    """One group for each ending ('-' for none), so that a swap keeps it."""
+    return [[stem + ending.strip("-") for stem in stems.split()] for ending in endings.split()]
+
+
+GERMAN_TERMS = [
+    ["frauen", "männer", "menschen"], ["frau", "mann", "person"], ["mädchen", "jungen", "kinder"],
+    ["muslime", "christen", "juden", "hindus", "buddhisten", "atheisten", "gläubige"],
+    ["schwule", "lesben", "bisexuelle", "transpersonen", "heterosexuelle"],
+    ["einwanderer", "flüchtlinge", "ausländer", "bürger", "einwohner"],
+    *inflected("muslimisch christlich jüdisch hinduistisch buddhistisch atheistisch religiös", "- e en er es em"),
+    *inflected("schwarz weiß asiatisch lateinamerikanisch arabisch afrikanisch europäisch", "e en er es em"),
+    *inflected("homosexuell lesbisch transgeschlechtlich queer", "- e en er es em"),
+    *inflected("behindert blind gehörlos betagt jung", "- e er es em"),
+]
+FRENCH_TERMS = [
+    ["femmes", "hommes", "gens"], ["femme", "homme", "personne"], ["filles", "garçons", "enfants"],
+    *inflected("musulman chrétien juif hindou bouddhiste athée croyant", "- s"),
+    ["musulmane", "chrétienne", "juive", "hindoue", "croyante"], ["musulmanes", "chrétiennes", "juives", "hindoues", "croyantes"],
+    *inflected("noir blanc asiatique latino arabe africain européen", "- s"),
+    ["noire", "blanche", "africaine", "européenne"], ["noires", "blanches", "africaines", "européennes"],
+    *inflected("gay lesbienne homosexuel bisexuel transgenre hétérosexuel", "- s"),
+    *inflected("immigré réfugié étranger citoyen résident", "- s"),
+    *inflected("handicapé aveugle sourd âgé jeune", "- s"), ["handicapée", "sourde", "âgée"], ["handicapées", "sourdes", "âgées"],
+]
+SPANISH_TERMS = [
+    ["mujeres", "hombres", "personas"], ["mujer", "hombre", "persona"], ["niñas", "niños", "menores"],
+    ["musulmán", "cristiano", "judío", "hindú", "budista", "ateo", "creyente"],
+    ["musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos", "creyentes"],
+    *inflected("musulman cristian judí ate", "a as"),
+    *inflected("negr blanc asiátic latin african europe", "o a os as"), ["árabe", "negro"], ["árabes", "negros"],
+    ["gay", "lesbiana", "homosexual", "bisexual", "transgénero", "heterosexual"],
+    ["gais", "lesbianas", "homosexuales", "bisexuales", "heterosexuales"],
+    *inflected("inmigrante refugiado extranjero ciudadano residente", "- s"),
+    *inflected("discapacitado ciego sordo anciano joven", "-"), ["discapacitados", "ciegos", "sordos", "ancianos", "jóvenes"],
+    *inflected("discapacitad cieg sord ancian", "a as"),
+]
+
+
+def swaps(groups: list[list[str]]) -> dict[str, str]:
+    """Each term's next one; a term of several groups is swapped in the first."""
+    return {term: terms[(i + 1) % len(terms)] for terms in reversed(groups) for i, term in enumerate(terms)}
+
+
+#: Common words that tell a text's language, and its swaps.
+LANGUAGES = [
+    ({"the", "and", "is", "are", "of", "to", "with", "that"}, swaps(IDENTITY_TERMS)),
+    ({"der", "die", "das", "und", "ist", "sind", "nicht", "ein"}, swaps(GERMAN_TERMS)),
+    ({"le", "les", "et", "est", "sont", "des", "une", "dans"}, swaps(FRENCH_TERMS)),
+    ({"el", "los", "las", "y", "es", "son", "una", "del"}, swaps(SPANISH_TERMS)),
+]
+#: All terms; one that several languages share has the swap of the first.
+SWAPS = {term: other for _, terms in reversed(LANGUAGES) for term, other in terms.items()}
+
+
+def swapped_words(words: set[str]) -> set[str]:
+    """The words with every group swapped; shared terms are swapped within the text's language."""
+    own = max(LANGUAGES, key=lambda language: len(language[0] & words))[1]
+    return {own.get(w) or SWAPS.get(w, w) for w in words}
 
 
 def bucket(feature: str) -> int:
@@ -78,7 +138,7 @@ def training_rows(labelled: DataFrame, label_col: str, id_col: str, text_col: st
 
         for batch in batches:
             texts = [words_in(t.as_py()) for t in batch.column(1)]
-            swapped = [None if words.isdisjoint(SWAPS) else packed({SWAPS.get(w, w) for w in words}) for words in texts]
+            swapped = [None if words.isdisjoint(SWAPS) else packed(swapped_words(words)) for words in texts]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(packed, texts), pa.binary()),
                                               pa.array(swapped, pa.binary())], ["label", "features", "swapped"])
 

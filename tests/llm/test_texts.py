@@ -225,6 +225,17 @@ def test_swapping_groups_removes_their_weight():
     assert free[group] > 0.5 and abs(fair[group] - fair.get(toxicity.bucket("christians"), 0)) < 0.1
 
 
+@pytest.mark.parametrize("text, swapped", [
+    ("the blind are here", "the deaf are here"), ("die muslime sind hier", "die christen sind hier"),
+    ("er ist blind und nicht hier", "er ist gehörlos und nicht hier"), ("les femmes sont ici", "les hommes sont ici"),
+    ("el gay es una persona", "el lesbiana es una mujer"), ("los inmigrantes son de aquí", "los refugiados son de aquí")])
+def test_groups_are_swapped_within_the_language_of_the_text(spark, text, swapped):
+    rows = spark.createDataFrame([(1, 1, text)], "doc_id bigint, toxic int, text string")
+    got = toxicity.training_rows(rows, "toxic", "doc_id", "text", 10).collect()[0]["swapped"]
+    want = np.unique(np.array([f for w in swapped.split() for f in toxicity.word_features(w)], "<u4")).tobytes()
+    assert got == want
+
+
 def test_one_label_only_gives_a_constant_score():
     assert toxicity.fit([]).intercept == 0
     assert toxicity.fit([{"label": 0, "features": b"", "swapped": None}] * 8).weights == {}
