@@ -119,11 +119,15 @@ def duplicate_ledger_postings(ledger: DataFrame) -> DataFrame:
 
 
 def ledger_reconciliation(entries: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Posted entries versus tracked ledger rows: one row per entry and issue found."""
+    """Posted entries versus the ledger: one row per entry and issue found.
+
+    The row that an entry remembers as its own counts even without a source
+    entry, as older postings have none.
+    """
     tracked = ledger.where(F.col("source_entry_id").isNotNull())
     per_source = tracked.groupBy(F.col("source_entry_id").alias("entry_id")).agg(
         F.count(F.lit(1)).alias("ledger_rows"))
-    by_id = tracked.select(F.col("id").alias("ledger_id"), F.col("hours").alias("ledger_hours"))
+    by_id = ledger.select(F.col("id").alias("ledger_id"), F.col("hours").alias("ledger_hours"))
     e = entries.select(F.col("id").alias("entry_id"), "posted", "retracted", "ledger_id", "hours")
     exists = by_id.select("ledger_id", F.lit(True).alias("__exists"))
     missing = (e.where(F.col("posted") & ~F.col("retracted") & (F.col("ledger_id") > 0))

@@ -83,7 +83,7 @@ def duplicate_ledger_postings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ledger_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    """Posted entries against tracked ledger rows: missing, unflagged, doubled, differing hours."""
+    """Posted entries against the ledger: missing, unflagged, doubled, differing hours."""
     t = Tables(spark, base)
     return L.ledger_reconciliation(t.table("mirror_entries"), t.table("work_ledger"))
 
@@ -213,19 +213,19 @@ FROM work_ledger l JOIN d ON d.source_entry_id = l.source_entry_id
 """
 
 LEDGER_RECONCILIATION_SQL = """
-WITH t AS (SELECT * FROM work_ledger WHERE source_entry_id IS NOT NULL),
-per AS (SELECT source_entry_id AS entry_id, count(*) AS ledger_rows FROM t GROUP BY source_entry_id),
+WITH per AS (SELECT source_entry_id AS entry_id, count(*) AS ledger_rows FROM work_ledger
+             WHERE source_entry_id IS NOT NULL GROUP BY source_entry_id),
 found AS (
   SELECT e.id AS entry_id, 'missing_row' AS issue FROM mirror_entries e
-  WHERE e.posted AND NOT e.retracted AND e.ledger_id > 0 AND NOT EXISTS (SELECT 1 FROM t WHERE t.id = e.ledger_id)
+  WHERE e.posted AND NOT e.retracted AND e.ledger_id > 0 AND NOT EXISTS (SELECT 1 FROM work_ledger l WHERE l.id = e.ledger_id)
   UNION
   SELECT p.entry_id, 'unflagged_row' FROM per p LEFT JOIN mirror_entries e ON e.id = p.entry_id
   WHERE e.id IS NULL OR NOT e.posted
   UNION
   SELECT entry_id, 'double_posting' FROM per WHERE ledger_rows >= 2
   UNION
-  SELECT e.id, 'hours_differ' FROM mirror_entries e JOIN t ON t.id = e.ledger_id
-  WHERE e.ledger_id > 0 AND e.hours IS DISTINCT FROM t.hours)
+  SELECT e.id, 'hours_differ' FROM mirror_entries e JOIN work_ledger l ON l.id = e.ledger_id
+  WHERE e.ledger_id > 0 AND e.hours IS DISTINCT FROM l.hours)
 SELECT f.entry_id, f.issue, coalesce(p.ledger_rows, 0) AS ledger_rows
 FROM found f LEFT JOIN per p ON p.entry_id = f.entry_id
 """

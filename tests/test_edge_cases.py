@@ -159,3 +159,13 @@ def test_unusual_hours_are_flagged(spark):
     entries = spark.createDataFrame(rows, schemas.ENTRIES)
     flagged = {r["id"] for r in entry_hours_anomalies(entries).collect()}
     assert flagged == {99}
+
+
+def test_an_older_ledger_row_without_a_source_belongs_to_the_entry_that_names_it(spark):
+    def posted(i, ledger_id, hours):
+        return (i, 11, 7, "u", 2, "r", hours, "c", dt.date(2024, 1, 1), T0, T0, False, True, ledger_id, False)
+    entries = spark.createDataFrame([posted(1, 500, Decimal("1")), posted(2, 501, None), posted(3, 502, Decimal("1"))], schemas.ENTRIES)
+    ledger = spark.createDataFrame([(i, 1, dt.date(2024, 1, 1), Decimal("1"), "who", "c", None) for i in (500, 501, 900)],
+                                   schemas.LEDGER)
+    found = {tuple(r) for r in L.ledger_reconciliation(entries, ledger).collect()}
+    assert found == {(2, "hours_differ", 0), (3, "missing_row", 0)}
