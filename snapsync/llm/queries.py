@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapsync.llm import bpe, language_id, licenses, mixing, pseudonyms, quality, simhash, token_store, toxicity, vectors
+from snapsync.llm import bpe, exact, language_id, licenses, manifest, mixing, pseudonyms, quality, simhash, token_store, toxicity, vectors
 from snapsync.llm.documents import read_documents, text_digest, word_count
 from snapsync.session import fresh_folder
 
@@ -101,6 +101,25 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def exact_document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which one of those with the same text stays."""
+    docs = read_documents(spark, folder).select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    return exact.exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def checked_documents(docs: DataFrame, delivered_col: str) -> DataFrame:
+    """A manifest of documents, and whether the text in ``delivered_col`` still proves each one's root."""
+    def digest(text: str) -> Column:
+        return manifest.row_digest(*map(F.col, ["doc_id", "source", "lang", "n_chars", text]))
+
+    leaves = docs.select("doc_id", "source", digest("text").alias("leaf"), digest(delivered_col).alias("delivered"))
+    folded = manifest.folded_root(F.col("delivered"), F.col("proof"))
+    return (manifest.manifest(leaves)
+            .select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+                    folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by profiles of those that aren't held out."""
     docs = read_documents(spark, folder)
