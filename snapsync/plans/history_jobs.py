@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapsync.session import configure
+from snapsync.sources.tables import read_if_present
 
 MANIFEST = "started_at timestamp, counts array<struct<stage: string, rows: bigint>>"
 
@@ -16,7 +17,9 @@ def committed_runs(spark: SparkSession, runs: str) -> DataFrame:
     Only committed runs have a marker to read; others are left out.  A run's
     id is its start in microseconds.
     """
-    markers = configure(spark).read.text(f"{runs.rstrip('/')}/*/_committed")
+    markers = read_if_present(lambda: configure(spark).read.text(f"{runs.rstrip('/')}/*/_committed"))
+    if markers is None:
+        markers = spark.createDataFrame([], "value string")
     found = markers.select(F.from_json("value", MANIFEST).alias("m")).where("m.counts is not null")
     return found.select(F.unix_micros("m.started_at").alias("id"), "m.started_at", F.lit(True).alias("committed"), "m.counts")
 

@@ -26,7 +26,7 @@ from snapsync.plans.sync_run import apply_feeds
 from snapsync.session import fresh_folder
 from snapsync.sources import pages as P
 from snapsync.sources.sinks import RunFolder, committed_tables
-from snapsync.sources.tables import table_path
+from snapsync.sources.tables import read_if_present, table_path
 from snapsync.streaming.entry_stream import landing_stream
 
 
@@ -56,19 +56,21 @@ class SyncSink:
         if epoch and not earlier:
             raise RuntimeError(f"micro-batch {epoch - 1} was not committed to {self.out}")
         run, pages, versions = RunFolder(self.spark, self.root(epoch)), {}, {}
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         for feed, spec in P.SPECS.items():
-            parsed = P.parse_landings(batch.where(F.col("feed") == feed).drop("feed"), spec)
-            landed, latest = FD.landing_summary(parsed), FD.slot_groups(P.records_of_parsed(parsed, spec), feed)
-            if earlier:
-                landed = self.spark.read.parquet(f"{earlier}/landings_{feed}.parquet").unionByName(landed)
-                latest = merged_versions(self.spark.read.parquet(f"{earlier}/versions_{feed}.parquet"), latest)
-            bad = F.col("id").isNotNull() & F.col("in_scope") & F.col("reject_field").isNotNull()
-            versions[feed] = run.write(f"versions_{feed}", latest, {"rejected": F.count_if(bad)})
-            pages[feed] = run.write(f"landings_{feed}", landed, {
-                "landings": F.count(F.lit(1)), "malformed": F.count_if(~F.col("well_formed"))})
+            # The pages are parsed once and kept while both tables are written.
+            parsed = P.parse_landings(batch.where(F.col("feed") == feed).drop("feed"), spec).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                landed, latest = FD.landing_summary(parsed), FD.slot_groups(P.records_of_parsed(parsed, spec), feed)
+                if earlier:
+                    landed = self.spark.read.parquet(f"{earlier}/landings_{feed}.parquet").unionByName(landed)
+                    latest = merged_versions(self.spark.read.parquet(f"{earlier}/versions_{feed}.parquet"), latest)
+                bad = F.col("id").isNotNull() & F.col("in_scope") & F.col("reject_field").isNotNull()
+                versions[feed] = run.write(f"versions_{feed}", latest, {"rejected": F.count_if(bad)})
+                pages[feed] = run.write(f"landings_{feed}", landed, {
+                    "landings": F.count(F.lit(1)), "malformed": F.count_if(~F.col("well_formed"))})
+            finally:
+                parsed.unpersist()
             run.write(f"rejects_{feed}", FD.rejects_of_groups(versions[feed], feed))
-        batch.unpersist()
         apply_feeds(run, Tables(self.spark, self.base), pages, versions)
 
 
@@ -76,8 +78,9 @@ def run_sync_stream(spark: SparkSession, landings: str, base: str, out: str,
                     max_files_per_trigger: int | None = None) -> str:
     """Process all landings under ``landings`` that are new to ``out``, starting from the state tables in ``base``.
 
-    Returns the ``tables`` folder of the last micro-batch.  Progress is kept
-    in ``out``, so the stream can be stopped and started again at any time.
+    Returns the ``tables`` folder of the last micro-batch, or ``base`` as long
+    as no landing has arrived.  Progress is kept in ``out``, so the stream can
+    be stopped and started again at any time.
     """
     out = out.rstrip("/")
     feeds = [landing_stream(spark, table_path(landings, table), max_files_per_trigger).withColumn("feed", F.lit(feed))
@@ -86,7 +89,10 @@ def run_sync_stream(spark: SparkSession, landings: str, base: str, out: str,
     query = (reduce(DataFrame.unionByName, feeds).writeStream.foreachBatch(sink)
              .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    epochs = spark.read.text(f"{out}/epochs/*/_committed").select(
+    markers = read_if_present(lambda: spark.read.text(f"{out}/epochs/*/_committed"))
+    if markers is None:
+        return base
+    epochs = markers.select(
         F.regexp_extract("_metadata.file_path", r"/epochs/(\d+)/_committed/", 1).cast("bigint").alias("epoch"))
     return committed_tables(spark, sink.root(epochs.agg(F.max("epoch")).first()[0]))
 

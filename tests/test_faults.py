@@ -10,6 +10,7 @@ import pytest
 
 from snapsync.operators import planning, reports
 from snapsync.plans import feed_reports, sync
+from snapsync.plans.history_jobs import committed_runs
 from snapsync.plans.inputs import Tables
 from snapsync.plans.ledger_jobs import post_entries
 from snapsync.sources import pages as P
@@ -17,7 +18,8 @@ from snapsync.sources.sinks import RunFolder
 from snapsync.sources.tables import table_path
 from snapsync.sources.tracker_pages import fetch_pages
 from snapsync.streaming.completeness_stream import run_completeness_stream
-from snapsync.streaming.entry_stream import EntryMirrorSink, run_entry_stream
+from snapsync.streaming.entry_stream import run_entry_stream
+from snapsync.streaming.sync_stream import run_sync_stream
 from tests.conftest import data_root, spark_rows
 
 
@@ -78,11 +80,12 @@ def test_streams_read_tables_stored_as_folders(spark):
             == spark_rows(feed_reports.feed_completeness(spark, base))
 
 
-def test_a_missing_earlier_epoch_is_an_error(spark):
-    sink = EntryMirrorSink(spark, "unused", tempfile.mkdtemp(prefix="stream-"))
-    assert sink._previous(0) is None
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        sink._previous(2)
+def test_history_and_sync_stream_before_anything_has_run(spark):
+    empty = tempfile.mkdtemp(prefix="empty-")
+    assert committed_runs(spark, empty).count() == 0
+    for table in ("user_pages", "issue_pages", "entry_pages"):
+        os.makedirs(f"{empty}/{table}.parquet")
+    assert run_sync_stream(spark, empty, "the base", f"{empty}/out") == "the base"
 
 
 def test_posting_again_appends_nothing_and_restarts_are_safe(spark, monkeypatch):
