@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+DIGEST_BYTES = 32
 
 
 def new_rows(feed: DataFrame, mirror: DataFrame, key: str = "id") -> DataFrame:
@@ -18,15 +21,24 @@ def new_rows(feed: DataFrame, mirror: DataFrame, key: str = "id") -> DataFrame:
     return feed.join(mirror.select(key), key, "left_anti")
 
 
+def _comparable(c: str, df: DataFrame) -> Column:
+    """What two values are compared by: long texts by their SHA-256, so that a join needn't carry them."""
+    if not isinstance(df.schema[c].dataType, StringType):
+        return F.col(c)
+    text = F.col(c).cast("binary")
+    return F.when(F.length(text) > DIGEST_BYTES, F.unhex(F.sha2(text, 256))).otherwise(text)
+
+
 def changed_rows(feed: DataFrame, mirror: DataFrame, cols: list[str], key: str = "id") -> DataFrame:
     """Matched keys whose typed values differ, null-safely, with the changed column names.
 
     ``changed_columns`` lists differing names in ``cols`` order; the other
-    columns carry the feed's values.  Equal rows produce nothing.
+    columns carry the feed's values.  Equal rows produce nothing.  The mirror's
+    long texts are not shuffled, only their digests.
     """
-    m = mirror.select(key, *[F.col(c).alias(f"__m_{c}") for c in cols])
+    m = mirror.select(key, *[_comparable(c, mirror).alias(f"__m_{c}") for c in cols])
     diff = F.array_compact(F.array(*[
-        F.when(~F.col(c).eqNullSafe(F.col(f"__m_{c}")), F.lit(c)) for c in cols]))
+        F.when(~_comparable(c, feed).eqNullSafe(F.col(f"__m_{c}")), F.lit(c)) for c in cols]))
     return (feed.join(m, key, "inner")
             .select(key, diff.alias("changed_columns"), *cols)
             .where(F.size("changed_columns") > 0))

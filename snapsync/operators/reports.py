@@ -137,3 +137,28 @@ def orphan_entry_references(entries: DataFrame, users: DataFrame, issues: DataFr
                                 "issue_id", "left_anti")
                  .select("id", F.lit("unknown_issue").alias("problem"), F.col("issue_id").alias("ref_id"), "deleted"))
     return bad_user.unionByName(bad_issue)
+
+
+def timesheet_gaps(staff: DataFrame, users: DataFrame, entries: DataFrame) -> DataFrame:
+    """Runs of weeks in which an active employee logged nothing.
+
+    An employee's weeks run from the first with an entry, by any of their
+    accounts, to the last in which anyone logged time.  Employees who never
+    logged anything get one row without a start.  Entries are reduced to one row
+    per account and week before they are joined, so busy accounts don't matter.
+    """
+    week = F.date_trunc("week", "spent_on").cast("date")
+    logged = _live(entries).where(F.col("spent_on").isNotNull()).select("user_id", week.alias("week")).distinct()
+    accounts = users.where(F.col("employee_id") != 0).select(F.col("id").alias("user_id"), "employee_id")
+    employees = (staff.where(~F.col("dismissed")).select(F.col("id").alias("employee_id"), "user_name")
+                 .join(accounts.select("employee_id"), "employee_id", "left_semi"))
+    weeks = accounts.join(logged, "user_id").select("employee_id", "week").distinct()
+    end = logged.agg(F.date_add(F.max("week"), 7).alias("end"))
+    following = F.lead("week").over(Window.partitionBy("employee_id").orderBy("week"))
+    gaps = (weeks.withColumn("next", following).join(F.broadcast(end))
+            .select("employee_id", F.date_add("week", 7).alias("gap_start"),
+                    (F.datediff(F.coalesce("next", "end"), "week") / 7 - 1).cast("bigint").alias("weeks")))
+    never = employees.join(weeks, "employee_id", "left_anti").select(
+        "employee_id", "user_name", F.lit(None).cast("date").alias("gap_start"), F.lit(None).cast("bigint").alias("weeks"))
+    return (employees.join(gaps.where("weeks > 0"), "employee_id")
+            .select("employee_id", "user_name", "gap_start", "weeks").unionByName(never))

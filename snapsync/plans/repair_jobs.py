@@ -1,11 +1,18 @@
-"""Jobs that bring an older ledger in line with the entries it was posted from."""
+"""Jobs that bring a ledger and the mirrors back in line with each other."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from snapsync.operators import feeds as FD
+from snapsync.operators import identity as ID
+from snapsync.operators import ledger as L
 from snapsync.operators import ledger_repair as R
+from snapsync.operators import merge as M
 from snapsync.plans.inputs import Tables
+from snapsync.plans.sync import ENTITIES, land_feed
+from snapsync.schemas import STATE_TABLES
 from snapsync.session import fresh_folder
 from snapsync.sources.sinks import RunFolder
 
@@ -55,6 +62,41 @@ def repair_ledger_postings(spark: SparkSession, base: str) -> DataFrame:
     return Tables(spark, base, repair_postings(spark, base).tables).table("work_ledger")
 
 
+def rebuild(spark: SparkSession, base: str, out: str | None = None) -> RunFolder:
+    """New mirrors from the feeds, staff and the ledger alone, after the old ones were lost.
+
+    Entries that the ledger holds are recognised, by their source or else by
+    what was posted, and marked as posted; so posting from the written state
+    books nothing twice.  What only the old mirrors knew is gone: an entry that
+    they had deleted lives again if the feed shows it.  ``ledger_orphans`` lists
+    the ledger rows whose entry the feed lacks.  All tables count once the run
+    is committed.
+    """
+    t = Tables(spark, base)
+    run = RunFolder(spark, out or fresh_folder(spark, "rebuild"))
+    mirrors = {}
+    for e in ENTITIES:
+        _, versions = land_feed(run, t, e.feed)
+        nothing = spark.createDataFrame([], STATE_TABLES[e.mirror])
+        mirrors[e.name] = M.upsert(nothing, FD.feed_of_versions(versions, e.feed), e.feed_cols, e.defaults)
+    run.write("mirror_users", ID.link_identities(mirrors["users"], t.table("staff")))
+    issues = run.write("mirror_issues", mirrors["issues"])
+    entries = run.write("_entries_unposted", mirrors["time_entries"])
+    found = run.write("ledger_sources", R.ledger_sources(t.table("work_ledger"), entries, issues))
+    ledger = run.write("work_ledger", R.with_sources(t.table("work_ledger"), found))
+    run.write("mirror_entries", L.mark_posted(entries, ledger))
+    sourced = ledger.where(F.col("source_entry_id").isNotNull())
+    run.write("ledger_orphans", sourced.join(entries.select(F.col("id").alias("source_entry_id")), "source_entry_id", "left_anti")
+              .select(*ledger.columns))
+    run.commit({"tables": ["mirror_users", "mirror_issues", "mirror_entries", "work_ledger"]})
+    return run
+
+
+def rebuild_mirrors(spark: SparkSession, base: str) -> DataFrame:
+    """The entry mirror after a rebuild."""
+    return Tables(spark, base, rebuild(spark, base).tables).table("mirror_entries")
+
+
 # Independent SQL (DuckDB) stating what a backfill finds.
 LEDGER_SOURCES_SQL = """
 WITH u AS (SELECT * FROM work_ledger WHERE source_entry_id IS NULL),

@@ -60,6 +60,12 @@ def orphan_entry_references(spark: SparkSession, base: str) -> DataFrame:
     return R.orphan_entry_references(t.table("mirror_entries"), t.table("mirror_users"), t.table("mirror_issues"))
 
 
+def timesheet_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of weeks in which an active employee logged nothing."""
+    t = Tables(spark, base)
+    return R.timesheet_gaps(t.table("staff"), t.table("mirror_users"), t.table("mirror_entries"))
+
+
 # Independent SQL (DuckDB) stating what the reports above return.
 
 ACTIVITY_HOURS_SHARE_SQL = """
@@ -114,3 +120,19 @@ UNION ALL
 SELECT id, 'unknown_issue', issue_id, deleted FROM mirror_entries e
 WHERE issue_id <> 0 AND NOT EXISTS (SELECT 1 FROM mirror_issues i WHERE i.id = e.issue_id)
 """
+
+TIMESHEET_GAPS_SQL = """
+WITH live AS (SELECT user_id, CAST(date_trunc('week', spent_on) AS DATE) AS week FROM mirror_entries
+              WHERE NOT deleted AND spent_on IS NOT NULL),
+emp AS (SELECT id, user_name FROM staff WHERE NOT dismissed AND id <> 0 AND id IN (SELECT employee_id FROM mirror_users)),
+w AS (SELECT DISTINCT u.employee_id AS id, live.week FROM live JOIN mirror_users u ON u.id = live.user_id),
+missing AS (SELECT e.id, CAST(g.week AS DATE) AS week
+            FROM (SELECT id, min(week) AS first FROM w GROUP BY id) e,
+                 generate_series(CAST(e.first AS TIMESTAMP), CAST((SELECT max(week) FROM live) AS TIMESTAMP), INTERVAL 7 DAY) g(week)
+            WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.id = e.id AND w.week = CAST(g.week AS DATE))),
+runs AS (SELECT id, week, week - CAST(7 * row_number() OVER (PARTITION BY id ORDER BY week) AS INTEGER) AS run FROM missing)
+SELECT emp.id AS employee_id, emp.user_name, min(week) AS gap_start, count(*) AS weeks
+FROM emp JOIN runs USING (id) GROUP BY emp.id, emp.user_name, run
+UNION ALL
+SELECT id, user_name, NULL, NULL FROM emp WHERE id NOT IN (SELECT id FROM w)
+"""

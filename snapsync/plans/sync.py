@@ -247,7 +247,8 @@ def land_feed(run: RunFolder, t: Tables, feed: str) -> tuple[DataFrame, DataFram
     return summary, versions
 
 
-def _complete(summary: DataFrame, versions: DataFrame, feed: str) -> bool:
+def feed_is_complete(summary: DataFrame, versions: DataFrame, feed: str) -> bool:
+    """Whether a landed feed shows every record, so that what it lacks is gone."""
     return _logged(FD.completeness_of({feed: summary}, {feed: versions}))
 
 
@@ -295,7 +296,7 @@ def sync_time_entries(spark: SparkSession, base: str, out: str | None = None) ->
     t = Tables(spark, base)
     run = RunFolder(spark, out or fresh_folder(spark, "sync_time_entries"))
     summary, versions = land_feed(run, t, "time_entries")
-    complete = _complete(summary, versions, "time_entries")
+    complete = feed_is_complete(summary, versions, "time_entries")
     result = run.write("mirror_entries", synced_entries(t.table("mirror_entries"), versions, complete))
     run.commit({"tables": ["mirror_entries"], "entry_feed_complete": complete,
                 "landings": run.metrics["landings_time_entries"],
@@ -308,7 +309,7 @@ def mark_vanished_entries_deleted(spark: SparkSession, base: str, out: str | Non
     t = Tables(spark, base)
     run = RunFolder(spark, out or fresh_folder(spark, "mark_vanished"))
     summary, versions = land_feed(run, t, "time_entries")
-    complete = _complete(summary, versions, "time_entries")
+    complete = feed_is_complete(summary, versions, "time_entries")
     result = run.write("mirror_entries", soft_delete_entries(t.table("mirror_entries"), _present(versions),
                                                              complete))
     run.commit({"tables": ["mirror_entries"], "entry_feed_complete": complete})

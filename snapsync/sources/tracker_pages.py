@@ -21,13 +21,22 @@ import datetime as dt
 import math
 import sys
 import urllib.request
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
+import pyarrow as pa
 from pyspark import cloudpickle
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from snapsync.sources.merged_table import MergedTable
+
+#: What a fetch finds out about a page.
+ATTEMPT = {"page_offset": pa.int64(), "total_count": pa.int64(), "fetched_at": pa.timestamp("us", "UTC"),
+           "body": pa.string(), "problem": pa.string()}
+ATTEMPTS = "page_offset bigint, total_count bigint, fetched_at timestamp, body string, problem string, fetch int"
+
 
 def reported_total(body: bytes) -> int | None:
     """``total_count`` of the page's root element; None if there is no such number."""
@@ -109,3 +118,67 @@ def land_pages(spark: SparkSession, url: str, target: str, **kwargs) -> DataFram
     """Fetch every page once and write the landings, so later reads never fetch again."""
     fetch_pages(spark, url, **kwargs).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def fetched(offsets: DataFrame, url: str, page_size: int = 100, headers: dict | None = None) -> DataFrame:
+    """One row per offset: the landed page, or the ``problem`` that kept it from landing.
+
+    A page that can't be fetched or isn't whole XML keeps no other from
+    landing.  Executors fetch their offsets one page at a time.
+    """
+    # Ship this module's functions by value so Python workers need no install of the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for offset in batch.column(0).to_pylist():
+                body, total, problem = None, None, None
+                try:
+                    text = _fetch(url.format(offset=offset, limit=page_size), headers or {})
+                    total, body = int(ElementTree.fromstring(text).get("total_count") or 0), text.decode("utf-8")
+                except (OSError, ValueError, ElementTree.ParseError) as error:
+                    problem = f"{type(error).__name__}: {error}"
+                row = [offset, total, dt.datetime.now(dt.timezone.utc), body, problem]
+                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, ATTEMPT.values())], list(ATTEMPT))
+
+    slots = offsets.sparkSession.sparkContext.defaultParallelism
+    return offsets.select(F.col("page_offset").cast("bigint")).repartition(slots).mapInArrow(
+        run, "page_offset bigint, total_count bigint, fetched_at timestamp, body string, problem string")
+
+
+class PageLandings:
+    """Pages of one feed that are fetched in several goes.
+
+    Each fetch asks only for the pages that none before it could land, and
+    leaves landed pages as they are.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, url: str, page_size: int = 100, headers: dict | None = None):
+        self.spark, self.url, self.size, self.headers = spark, url, page_size, headers
+        self.attempts = MergedTable(spark, folder, ATTEMPTS)
+
+    def landed(self) -> DataFrame:
+        """All landed pages, ready to be parsed, and the number of the ``fetch`` that landed each."""
+        return self.attempts.read(self.attempts.last_step()).where(F.col("problem").isNull()).drop("problem")
+
+    def _expected(self) -> DataFrame:
+        """Offsets of all pages that the feed has, by the largest total that it reported."""
+        total = self.landed().agg(F.max("total_count")).first()[0]
+        if total is None:
+            total = reported_total(_fetch(self.url.format(offset=0, limit=self.size), self.headers or {}))
+        if total is None:
+            raise ValueError("the first page reports no total_count, so the number of pages is unknown")
+        return self.spark.range(0, max(1, math.ceil(total / self.size)) * self.size, self.size).select(F.col("id").alias("page_offset"))
+
+    def fetch(self, offsets: DataFrame | None = None) -> DataFrame:
+        """Fetch the pages that are still missing, and return ``(page_offset, problem)`` of those that still are.
+
+        ``offsets`` names the pages to have; by default all that the feed reports.
+        """
+        step = self.attempts.last_step()
+        step = 0 if step is None else step + 1
+        wanted = (self._expected() if offsets is None else offsets).select("page_offset").distinct()
+        missing = wanted.join(self.landed(), "page_offset", "left_anti")
+        self.attempts.append(step, fetched(missing, self.url, self.size, self.headers).withColumn("fetch", F.lit(step + 1)))
+        tried = self.attempts.scan(self.attempts.parts(step)[-1:])
+        return tried.where(F.col("problem").isNotNull()).select("page_offset", "problem")

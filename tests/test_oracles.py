@@ -38,6 +38,7 @@ CASES = {
     "late_logged_entries": (reports.late_logged_entries, reports.LATE_LOGGED_ENTRIES_SQL),
     "top_issues_by_hours": (reports.top_issues_by_hours, reports.TOP_ISSUES_BY_HOURS_SQL),
     "unlinked_user_hours": (reports.unlinked_user_hours, reports.UNLINKED_USER_HOURS_SQL),
+    "timesheet_gaps": (reports.timesheet_gaps, reports.TIMESHEET_GAPS_SQL),
     "orphan_entry_references": (reports.orphan_entry_references, reports.ORPHAN_ENTRY_REFERENCES_SQL),
 }
 
