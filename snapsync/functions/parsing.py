@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DIGITS = r"^[0-9]+\z"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
@@ -28,9 +29,9 @@ def parse_key(raw: Column) -> Column:
 
 
 def parse_int(raw: Column, missing_as=0) -> tuple[Column, Column]:
-    """Reference id: absent or '' give ``missing_as``; digits give a bigint."""
+    """Reference id: absent or '' give ``missing_as``; an integer within bigint range is taken as it is."""
     value = F.when(_missing(raw), F.lit(missing_as).cast("bigint")).when(
-        raw.rlike(DIGITS), raw.try_cast("bigint"))
+        raw.rlike(INTEGER_TEXT), raw.try_cast("bigint"))
     return value, _missing(raw) | value.isNotNull()
 
 

@@ -8,40 +8,47 @@ shorten paths by a factor per round, so a chain of ``n`` vertices needs about
 ``log n`` rounds, and the edge set never outgrows the input.
 
 Every round is written to the session's shared checkpoint folder, so a lost
-executor never replays earlier rounds.  The per-vertex minima are written too:
-the joins then shuffle both sides plainly, and adaptive execution can split
-the partition of a vertex that very many edges share.
+executor never replays earlier rounds.  The per-vertex minima of large graphs
+are written too: the joins then shuffle both sides plainly, and adaptive
+execution can split the partition of a vertex that very many edges share.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from snapsync.functions import normal_mail
 from snapsync.session import materialize
 
 USER, STAFF, ADDRESS = 0, 1, 2
+LARGE_EDGES = 1_000_000
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    """Order-free digest of an edge set, to see whether a round changed it."""
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _kept(rows: DataFrame, large: bool) -> DataFrame:
+    """Per-vertex minima as the joins need them: written if there are many (see above)."""
+    return materialize(rows, "components") if large else rows
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, large: bool) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = materialize(both.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("m"))
-                        .select("b", F.least("b", "m").alias("m")), "components")
+    least = _kept(both.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("m")).select("b", F.least("b", "m").alias("m")), large)
     return edges.join(least, "b").select("a", F.col("m").alias("b")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    least = materialize(edges.groupBy("a").agg(F.min("b").alias("m")), "components")
+def _small_star(edges: DataFrame, large: bool) -> DataFrame:
+    least = _kept(edges.groupBy("a").agg(F.min("b").alias("m")), large)
     ties = edges.join(least, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
     return ties.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
 
 
+def _written(edges: DataFrame) -> tuple[DataFrame, dict]:
+    """Edges written and read back, and an order-free digest of them, taken on the way."""
+    digest = Observation()
+    watched = edges.observe(digest, F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum"))
+    return materialize(watched, "components"), digest.get
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Undirected ``edges(a, b)`` to ``(v, label)``: the least vertex of each component.
 
@@ -49,14 +56,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends are ignored; a vertex without an edge to another is not returned (it
     is its own component).
     """
-    edges = materialize(edges.where(F.col("a") != F.col("b"))
-                        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-                        "components")
-    before = _fingerprint(edges)
-    while before[0]:
-        edges = materialize(_large_star(edges), "components")
-        edges = materialize(_small_star(edges), "components")
-        after = _fingerprint(edges)
+    edges, before = _written(edges.where(F.col("a") != F.col("b"))
+                             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    large = before["rows"] > LARGE_EDGES
+    while before["rows"]:
+        edges, after = _written(_small_star(materialize(_large_star(edges, large), "components"), large))
         if after == before:
             break
         before = after

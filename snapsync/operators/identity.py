@@ -52,8 +52,9 @@ def links_made(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def unmatched_staff(staff: DataFrame, users: DataFrame) -> DataFrame:
     """Active staff no tracker account links to, by e-mail or existing link."""
-    linked = users.select(F.col("employee_id").alias("id"))
-    mails = users.select(normal_mail(F.col("mail")).alias("nmail")).where(F.col("nmail").isNotNull())
+    # Most users may be unlinked (0), and many may share an address: each value is needed once.
+    linked = users.where(F.col("employee_id") != 0).select(F.col("employee_id").alias("id")).distinct()
+    mails = users.select(normal_mail(F.col("mail")).alias("nmail")).where(F.col("nmail").isNotNull()).distinct()
     s = (staff.where(~F.col("dismissed")).join(linked, "id", "left_anti")
          .withColumn("nmail", normal_mail(F.col("email"))))
     return (s.join(mails, "nmail", "left_anti")

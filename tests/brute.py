@@ -16,6 +16,7 @@ from decimal import Decimal
 import duckdb
 
 DIGITS = re.compile(r"^[0-9]+")
+INTEGER = re.compile(r"^-?[0-9]+")
 DEC = re.compile(r"^-?[0-9]+(\.[0-9]+)?")
 DATE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}")
 INSTANT = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z")
@@ -97,7 +98,7 @@ class Reject(Exception):
 def _ref(v):
     if v is None or v == "":
         return 0
-    if not DIGITS.fullmatch(v):
+    if not INTEGER.fullmatch(v):
         raise Reject
     return int(v)
 

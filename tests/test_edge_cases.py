@@ -47,6 +47,12 @@ def test_text_kept_exactly_and_refs_default(spark):
     assert typed[3]["user_id"] == 0 and typed[3]["hours"] is None and typed[3]["comments"] == ""
 
 
+def test_a_reference_id_may_be_negative(spark):
+    body = page([entry(1, issue='<issue id="-5"/>'), entry(2, issue='<issue id="5-"/>')], 2)
+    typed = FD.typed_entry_feed(P.page_records(landings(spark, [(0, 2, T0, body)]), P.ENTRIES)).collect()
+    assert [(r["id"], r["issue_id"]) for r in typed] == [(1, -5)]
+
+
 def test_bad_hours_rejected_and_last_version_wins(spark):
     early = page([entry(5, hours="1"), entry(6, hours="2.50")], 2)
     late = page([entry(5, hours="abc"), entry(6, hours="3")], 2)
