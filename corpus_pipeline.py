@@ -34,10 +34,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     # Rows with the same text are in the same group, so no two groups share a key, whatever their ids are.
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_digest("text").alias("digest"))
-    keyed = docs.withColumn("key", key)
+    # The row travels as one value, so no column of its own can clash with the key.
+    keyed = docs.select(F.struct("*").alias("row"), "text", key.alias("key"))
     groups = simhash.near_duplicates(keyed, queries.SHINGLE_WORDS, queries.MOST_BITS, id_col="key")
     first = groups.where(F.col("key") == F.col("component_id")).select("key")
-    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).drop("key")
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,12 +48,12 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: a document taken twice gives two equal rows."""
-    digested = docs.withColumn("digest", text_digest("text"))
-    mix = mixing.mixed(digested.select("doc_id", "source", "digest", word_count("text").alias("size")), digest_col="digest")
+    digested = docs.select(F.struct("*").alias("row"), F.struct("doc_id", "source", text_digest("text").alias("digest")).alias("key"),
+                           word_count("text").alias("size"))
+    mix = mixing.mixed(digested.select("key.*", "size"), digest_col="digest")
     taken = mix.where("copies > 0").select(F.struct("doc_id", "source", "digest").alias("key"),
                                            F.sequence(F.lit(1), "copies").alias("copy"))
-    return (digested.withColumn("key", F.struct("doc_id", "source", "digest")).join(taken, "key")
-            .withColumn("copy", F.explode("copy")).select(*docs.columns))
+    return digested.join(taken, "key").select("row", F.explode("copy")).select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
