@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from itertools import filterfalse
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -14,6 +16,8 @@ from pyspark.sql.types import LongType, StructType
 
 from snapsync.sources.tables import spread_for_parsing
 
+SLICE_BYTES = 4_000_000
+
 
 class Memory:
     """Remembers results by key within a bounded size, and forgets those not used lately.
@@ -42,6 +46,16 @@ class Memory:
         return self.recent
 
 
+def small_slices(batch: pa.RecordBatch, text_at: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of about ``size`` bytes of text; a longer text is a slice of its own."""
+    before = np.cumsum([0, *pc.fill_null(pc.binary_length(batch.column(text_at)), 0).to_pylist()])
+    at = 0
+    while at < len(batch):
+        end = max(at + 1, int(np.searchsorted(before, before[at] + size, "right")) - 1)
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def read_documents(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     """A corpus table, spread over all task slots where its files give fewer splits."""
     return spread_for_parsing(spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet"))

@@ -15,6 +15,8 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +25,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapsync.llm.bpe import PIECES, packed
-from snapsync.llm.documents import Memory
+from snapsync.llm.bpe import PIECES, byte_characters, packed
+from snapsync.llm.documents import Memory, small_slices
 
 BLOCK_IDS = 16_384
 CHUNK_IDS = 262_144
 PLANES = 4
+#: A word of Latin letters, with or without a space before it.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+").fullmatch
 #: Distinct pieces, and distinct words, that a worker remembers in each of two generations.
 REMEMBERED = 250_000
 STORE = ("part int, start bigint, n_ids bigint, doc_ids array<bigint>, doc_lengths array<bigint>, "
@@ -68,25 +72,37 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.texts = Memory(self._encode_all, REMEMBERED)
+        self.added = [t["content"] for t in spec["added_tokens"]]
+        self.to_bytes = {b: c for c, b in byte_characters().items()}
+        self.stems = Memory(self._encode_stems, REMEMBERED)
         self.pieces = Memory(self._encode_pieces, REMEMBERED)
-        self.marks = {mark: self.texts.results([mark])[mark] for mark in ",."}
 
-    def _encode_all(self, texts: list[str]) -> Iterator[bytes]:
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
         return (packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
-    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        """A comma or full stop after a letter or digit is a word of its own, so one encoding serves both forms."""
-        marks = [piece[-1] if piece[-1] in self.marks and piece[-2:-1].isalnum() else "" for piece in pieces]
-        stems = [piece[:-1] if mark else piece for piece, mark in zip(pieces, marks)]
-        known = self.texts.results(stems)
-        return (known[stem] + self.marks[mark] if mark else known[stem] for stem, mark in zip(stems, marks))
+    def _encode_stems(self, stems: list[str]) -> Iterator[bytes]:
+        """A plain word needs no cutting, so the library's model takes it as it is, which is quicker."""
+        others = [stem for stem in stems if not PLAIN_WORD(stem)]
+        known, tokens = dict(zip(others, self._encode(others))), self.tokenizer.model.tokenize
+        for stem in stems:
+            yield known[stem] if stem in known else packed(
+                [token.id for token in tokens(stem.encode().decode("latin-1").translate(self.to_bytes))])
 
-    def __call__(self, text: str) -> bytes:
-        if not self.by_piece:
-            return next(self._encode_all([text]))
-        pieces = PIECES.findall(text)
-        return b"".join(map(self.pieces.results(pieces).__getitem__, pieces))
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        """Marks after a letter or digit are a word of their own, so one encoding of what they follow serves all."""
+        stems = [piece.rstrip(punctuation) for piece in pieces]
+        stems = [stem if stem[-1:].isalnum() else piece for stem, piece in zip(stems, pieces)]
+        known = self.stems.results([*stems, *{piece[len(stem):] for stem, piece in zip(stems, pieces)} - {""}])
+        return (known[stem] if len(stem) == len(piece) else known[stem] + known[piece[len(stem):]]
+                for stem, piece in zip(stems, pieces))
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of each text; many at once are quicker than one by one."""
+        whole = [text for text in texts if not self.by_piece or any(token in text for token in self.added)]
+        encoded = dict(zip(whole, self._encode(whole)))
+        pieces = [[] if text in encoded else PIECES.findall(text) for text in texts]
+        known = self.pieces.results(chain.from_iterable(pieces))
+        return [encoded.get(text) or b"".join(map(known.__getitem__, found)) for text, found in zip(texts, pieces)]
 
 
 @lru_cache(1)
@@ -106,7 +122,7 @@ def write_store(docs: DataFrame, tokenizer_path: str, path: str, end_id: int,
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = text_encoder(shared.value), packed([end_id])
+        encode_all, end = text_encoder(shared.value).encode_all, packed([end_id])
         compressor, part = zstandard.ZstdCompressor(level=3), TaskContext.get().partitionId()
         start, doc_ids, texts, held = 0, [], [], 0
 
@@ -117,10 +133,10 @@ def write_store(docs: DataFrame, tokenizer_path: str, path: str, end_id: int,
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)],
                                               ["part", "start", "n_ids", "doc_ids", "doc_lengths", "planes"])
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                doc_ids.append(doc_id.as_py())
-                texts.append(encode(text.as_py() or "") + end)
+        for rows in (rows for batch in batches for rows in small_slices(batch, 1)):
+            for doc_id, ids in zip(rows.column(0).to_pylist(), encode_all([text or "" for text in rows.column(1).to_pylist()])):
+                doc_ids.append(doc_id)
+                texts.append(ids + end)
                 held += len(texts[-1]) // 4
                 if held >= CHUNK_IDS:
                     yield chunk()

@@ -18,7 +18,8 @@ COLUMNS = "doc_id bigint, text string, fp string, ids string, n_words string, ke
 PROSE = "the quick brown fox jumps over a lazy dog while seven calm owls watch from their old oak and say nothing at all tonight"
 TEXTS = [None, "", " \n\t ", "one", PROSE, PROSE, PROSE.upper() + "!", PROSE.replace("calm", "cold"), "naïve café 東京 　 x",
          "a b c d e f g h i " * 40, "x" * 50_000, "word " * 30_000, "a b\x1cc  d<|endoftext|>e", "###$$$ " * 30,
-         "\n".join(["same line here"] * 12 + [PROSE])]
+         "\n".join(["same line here"] * 12 + [PROSE]),
+        "Ends here<|endoftext|>", "it's. WE'LL!! don't's ²., ŉ? é.é _x_ 'tis"]
 
 
 @pytest.fixture(scope="module")
