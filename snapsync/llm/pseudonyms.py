@@ -1,11 +1,11 @@
 """Format-preserving pseudonyms for personal data in texts.
 
 E-mail names, phone, card, bank account (IBAN) and social security numbers, IP
-addresses, dates and hexadecimal keys are found by pattern, validated, and replaced by another value
-of the same format.  The replacement is a keyed permutation (a Feistel network)
-of the value's digits, so equal values get equal pseudonyms in every document,
-different values never share one, and the text keeps its length.  Everything
-runs on Spark's own functions.
+addresses, dates, hexadecimal keys and access tokens are found by pattern,
+validated, and replaced by another value of the same format.  The replacement is
+a keyed permutation (a Feistel network) of the value's digits, so equal values
+get equal pseudonyms in every document, and different values never share one.
+Everything runs on Spark's own functions.
 """
 
 from __future__ import annotations
@@ -38,10 +38,22 @@ LETTERS = SYMBOLS + "".join(ALPHABETS)
 #: Candidate values; possessive repeats keep the search linear in the text's length.
 EMAIL = r"[\p{L}\p{N}_%+-]++(?:\.[\p{L}\p{N}_%+-]++)*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 CARD = r"\d{13,19}+|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5}"
-KEY = r"[0-9a-f]{32,64}+"
+KEY = r"[0-9a-f]{32,64}+|[0-9A-F]{32,64}+"
+#: Access tokens by the marks that services put before them, which stay.
+TOKEN_MARKS = "gh[opsru]_|github_pat_|glpat-|xox[abprs]-|sk-|AKIA|ASIA|AIza"
+TOKEN = rf"(?:{TOKEN_MARKS})[A-Za-z0-9_-]{{16,255}}+"
+HEX = "[0-9A-Fa-f]{1,4}"
+IP6 = rf"(?:{HEX}:){{7}}{HEX}|(?:{HEX}:){{1,6}}(?::{HEX}){{1,6}}|(?:{HEX}:){{2,7}}:"
 OCTET = r"(?:0|[1-9]\d{0,2}+)"
 IP = rf"{OCTET}(?:\.{OCTET}){{3}}"
-DATE = r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
+#: Months in English, German, French and Spanish.
+MONTHS = [*"january february march april may june july august september october november december".split(),
+          *"januar februar märz april mai juni juli august september oktober november dezember".split(),
+          *"janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split(),
+          *"enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split()]
+MONTH = f"(?iu:{'|'.join(dict.fromkeys(MONTHS))})"
+WORDED_DATE = rf"\d{{1,2}}(?:\.| de)? {MONTH}(?: de)? \d{{4}}|{MONTH} \d{{1,2}}, \d{{4}}"
+DATE = rf"\d{{4}}([-/])\d\d\1\d\d|\d{{1,2}}\.\d{{1,2}}\.\d{{4}}|\d{{1,2}}/\d{{1,2}}/\d{{4}}|{WORDED_DATE}"
 SSN = r"\d{3}-\d\d-\d{4}"
 #: Countries by the length of their account numbers.
 IBAN_COUNTRIES = {15: "NO", 16: "BE", 18: "DK|FI|NL", 19: "SI", 20: "AT|EE|LT|LU", 21: "CH|HR|LI|LV", 22: "BG|DE|GB|IE",
@@ -52,17 +64,25 @@ NATIONAL = (r"0[1-9](?:[ .-]?\d\d){4}|01[5-7]\d{8,9}"
             r"|(?:0[1-9]\d{1,3}(?: ?[/-] ?| )|\(0[1-9]\d{1,3}\) ?)\d{3,8}(?:[ -]\d{2,5}){0,2}"
             r"|[6-9]\d\d(?:(?: \d{3}){2}|(?: \d\d){3})")
 PHONE = (r"\+\d{1,3}[ .-]?\(\d{1,4}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,2}"
-         r"|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
+         r"|(?:\+|00)\d{1,3}(?:[ .-]?\d{2,4}){2,4}|[2-9]\d\d [2-9]\d\d \d{4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
          rf"|{NATIONAL}")
+#: Groups are counted over the whole pattern, in which cards come first.
+DATE_FOUND = DATE.replace(r"([-/])\d\d\1", r"([-/])\d\d\3")
 CANDIDATES = (rf"(?<![\p{{L}}\p{{N}}_%+.-])(?:{EMAIL}"
-              rf"|(?:{CARD}|{KEY}|{IBAN}|{IP}|{DATE}|{SSN}|{PHONE})(?![\p{{L}}\p{{N}}_]|[.-]\d))")
+              rf"|(?:{CARD}|{KEY}|{TOKEN}|{IBAN}|{IP6}|{IP}|{DATE_FOUND}|{SSN}|{PHONE})(?![\p{{L}}\p{{N}}_]|[.-]\d))")
 
 NO_SYMBOL = r"[^\p{L}\p{N}]"
 
-#: Dates are days from 1900-01-01 on, written as two digits of this radix (to 2099-08-04).
+#: Days are counted from 1900-01-01 in eras of about 200 years (the first one ends on 2099-08-04).  A date stays in
+#: its era, where its day is written as two digits of this radix.
 DATE_RADIX = 270
+ERA = DATE_RADIX ** 2
 #: With slashes, the month is first unless that gives no date.
-DATE_FORMATS = [("-", "yyyy-MM-dd"), (".", "dd.MM.yyyy"), ("/", "MM/dd/yyyy"), ("/", "dd/MM/yyyy")]
+DATE_FORMATS = [("-", "yyyy-MM-dd"), (".", "dd.MM.yyyy"), (".", "d.M.yyyy"), ("/", "yyyy/MM/dd"), ("/", "MM/dd/yyyy"),
+                ("/", "dd/MM/yyyy"), ("/", "M/d/yyyy"), ("/", "d/M/yyyy")]
+
+
+SHORT_NUMBER = r"(?<!\d)\d{1,2}(?!\d)"
 
 
 def permuted(digits: Column, radices: Column, key: str, kind: Column) -> Column:
@@ -118,10 +138,23 @@ def _iban_rest(symbols: Column) -> Column:
     return F.aggregate(moved, F.lit(0), lambda rest, v: ((rest * F.when(v < 10, 10).otherwise(100) + v) % 97).cast("int"))
 
 
+def _is_worded(value: Column) -> Column:
+    return value.rlike(f"^(?:{WORDED_DATE})$")
+
+
+def _month_place(value: Column) -> Column:
+    """Where the month named in a date is in the list of all months; a full stop after the day tells German names from English ones."""
+    place = F.array_position(F.array(*map(F.lit, MONTHS)), F.lower(F.regexp_extract(value, MONTH, 0))).cast("int") - 1
+    return F.when(value.rlike(r"^\d{1,2}\. ") & (place < 12), place + 12).otherwise(place)
+
+
 def _day(value: Column) -> Column:
     """Days from 1900-01-01 to a date in any of the formats; NULL if there is no such day."""
-    dates = [F.when(value.contains(mark), F.try_to_timestamp(value, F.lit(form)).cast("date"))
+    dates = [F.when(value.contains(mark) & ~_is_worded(value), F.try_to_timestamp(value, F.lit(form)).cast("date"))
              for mark, form in DATE_FORMATS]
+    month = _month_place(value) % 12 + 1
+    worded = F.concat_ws("-", F.regexp_extract(value, r"\d{4}", 0), month.cast("string"), F.regexp_extract(value, SHORT_NUMBER, 0))
+    dates.append(F.when(_is_worded(value), F.try_to_timestamp(worded, F.lit("yyyy-M-d")).cast("date")))
     return F.datediff(F.coalesce(*dates), F.lit("1900-01-01").cast("date"))
 
 
@@ -135,11 +168,13 @@ def _kind(value: Column) -> Column:
     octets = F.split(value, r"\.").try_cast("array<int>")
     return (F.when(value.contains("@"), F.lit("email"))
             .when(is_a(IBAN), F.when(_iban_rest(_symbol_values(F.replace(value, F.lit(" "), F.lit("")))) == 1, F.lit("iban")))
+            .when(is_a(TOKEN), F.when(value.rlike("[0-9]"), F.lit("token")))
+            .when(is_a(IP6), F.when(value.rlike("[0-9]") & (F.size(F.split(value, ":+")) > 2), F.lit("ip6")))
             .when(is_a(IP), F.when(F.forall(octets, lambda o: o < 256), F.lit("ip")))
-            .when(is_a(DATE), F.when(_day(value).between(0, DATE_RADIX ** 2 - 1), F.lit("date")))
+            .when(is_a(DATE), F.when(_day(value).isNotNull(), F.lit("date")))
             .when(is_a(SSN), F.when(~value.rlike("^(?:000|666|9)|-00-|-0000$"), F.lit("ssn")))
             .when(is_a(CARD), F.when(_luhn_digit(payload) == F.right(digits, F.lit(1)).try_cast("int"), F.lit("card")))
-            .when(is_a(KEY), F.when(value.rlike("[a-f]") & value.rlike("[0-9]"), F.lit("key")))
+            .when(is_a(KEY), F.when(value.rlike("[a-fA-F]") & value.rlike("[0-9]"), F.lit("key")))
             .when(is_a(PHONE), F.when(F.length(digits).between(8, 15), F.lit("phone"))))
 
 
@@ -157,6 +192,7 @@ def _numbered(value: Column, kind: Column) -> Column:
     digits = _only_digits(value)
     name = F.regexp_replace(F.substring_index(value, "@", 1), NO_SYMBOL, "")
     symbols = (F.when(kind == "email", name).when(kind == "key", value)
+               .when(kind.isin("ip6", "token"), F.regexp_replace(value, NO_SYMBOL, ""))
                .when(kind == "iban", F.replace(value, F.lit(" "), F.lit("")))
                .when(kind == "card", F.substring(digits, F.lit(1), F.length(digits) - 1)).otherwise(digits))
     octets = F.transform(F.split(value, r"\."), lambda o: F.when(F.length(o) == 1, part(0, o.try_cast("int"), 10))
@@ -164,8 +200,11 @@ def _numbered(value: Column, kind: Column) -> Column:
                          .otherwise(part(100, o.try_cast("int"), 156)))
     area, group, serial = (F.get(F.split(value, "-").try_cast("array<int>"), F.lit(i)) for i in range(3))
     ssn = F.array(part(1, area - F.when(area > 666, 1).otherwise(0), 898), part(1, group, 99), part(1, serial, 9999))
-    day = _day(value)
-    stays = (kind == "card") | (kind == "phone") & value.rlike(rf"^(?:\+|(?:{NATIONAL})$)")
+    day = F.pmod(_day(value), F.lit(ERA))
+    mark = F.regexp_replace(F.regexp_extract(value, f"^(?:{TOKEN_MARKS})", 0), NO_SYMBOL, "")
+    # How many symbols stay: a token's mark, a card's network, or a phone's world zone.
+    stays = (F.when(kind == "token", F.length(mark)).when((kind == "phone") & value.startswith("00"), 3)
+             .when((kind == "card") | (kind == "phone") & value.rlike(rf"^(?:\+|(?:{NATIONAL})$)"), 1).otherwise(0))
     starts, own = [len(SYMBOLS)], []
     for alphabet in ALPHABETS:
         own.append((starts[-1], len(alphabet)))
@@ -178,9 +217,9 @@ def _numbered(value: Column, kind: Column) -> Column:
 
     return (F.when(kind == "ip", octets).when(kind == "ssn", ssn)
             .when(kind == "date", F.array(part(0, F.floor(day / DATE_RADIX), DATE_RADIX), part(0, day % DATE_RADIX, DATE_RADIX)))
-            .otherwise(F.transform(_symbol_values(symbols), lambda v, at: F.when(stays & (at == 0) | (kind == "iban") & (at < 2), part(v, v, 1))
+            .otherwise(F.transform(_symbol_values(symbols), lambda v, at: F.when((at < stays) | (kind == "iban") & (at < 2), part(v, v, 1))
                                    .when((kind == "iban") & (at < 4), part(0, F.lit(0), 1))
-                                   .when(kind == "key", part(0, v, 16))
+                                   .when(kind.isin("key", "ip6"), part(0, v, 16))
                                    .when(v < 10, part(0, v, 10)).when(v < len(SYMBOLS), part(10, v, 26))
                                    .otherwise(beyond_ascii(v)))))
 
@@ -198,14 +237,22 @@ def _written(value: Column, kind: Column, numbers: Column) -> Column:
         new = _symbol(F.get(symbols, before))
         return F.when((at >= end) | old.rlike(NO_SYMBOL), old).when(old != F.lower(old), F.upper(new)).otherwise(new)
 
-    date = F.date_add(F.lit("1900-01-01").cast("date"), F.get(numbers, F.lit(0)) * DATE_RADIX + F.get(numbers, F.lit(1)))
+    era = F.floor(_day(value) / ERA).cast("int") * ERA
+    date = F.date_add(F.lit("1900-01-01").cast("date"), era + F.get(numbers, F.lit(0)) * DATE_RADIX + F.get(numbers, F.lit(1)))
+    place = _month_place(value)
+    month = F.get(F.array(*map(F.lit, MONTHS)), place - place % 12 + F.month(date) - 1)
+    month = F.when(value.rlike(r"\p{Lu}"), F.initcap(month)).otherwise(month)
+    worded = F.regexp_replace(value, F.lit(r"\d{4}"), F.lpad(F.year(date).cast("string"), 4, "0"))
+    worded = F.regexp_replace(F.regexp_replace(worded, F.lit(SHORT_NUMBER), F.day(date).cast("string")), F.lit(MONTH), month)
     dates = [F.when(value.contains(mark) & F.try_to_timestamp(value, F.lit(form)).isNotNull(), F.date_format(date, form))
              for mark, form in DATE_FORMATS]
+    dates.insert(0, F.when(_is_worded(value), worded))
     area, group, serial = (F.get(numbers, F.lit(i)) for i in range(3))
     area = area + F.when(area >= 666, 1).otherwise(0)
     return (F.when(kind == "ip", F.array_join(numbers.cast("array<string>"), "."))
             .when(kind == "ssn", F.format_string("%03d-%02d-%04d", area, group, serial))
             .when(kind == "date", F.coalesce(*dates))
+            .when((kind == "key") & value.rlike("[A-F]"), F.upper(F.array_join(F.transform(numbers, _symbol), "")))
             .otherwise(F.array_join(F.transform(F.split(value, ""), character), "")))
 
 

@@ -8,6 +8,7 @@ the environment variable ``TOKENIZER_DIR``.
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,11 @@ def tokenizer_path() -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, "corpus")
+    """The secret from the session's settings; without one, anybody can undo the pseudonyms."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if key is None:
+        warnings.warn(f"{KEY_SETTING} is not set: pseudonyms under the public default key can be undone")
+    return key or "corpus"
 
 
 def held_out() -> Column:
