@@ -142,9 +142,13 @@ def _is_worded(value: Column) -> Column:
     return value.rlike(f"^(?:{WORDED_DATE})$")
 
 
+def _month_names() -> Column:
+    return F.split(F.lit(" ".join(MONTHS)), " ")
+
+
 def _month_place(value: Column) -> Column:
     """Where the month named in a date is in the list of all months; a full stop after the day tells German names from English ones."""
-    place = F.array_position(F.array(*map(F.lit, MONTHS)), F.lower(F.regexp_extract(value, MONTH, 0))).cast("int") - 1
+    place = F.array_position(_month_names(), F.lower(F.regexp_extract(value, MONTH, 0))).cast("int") - 1
     return F.when(value.rlike(r"^\d{1,2}\. ") & (place < 12), place + 12).otherwise(place)
 
 
@@ -158,8 +162,8 @@ def _day(value: Column) -> Column:
     return F.datediff(F.coalesce(*dates), F.lit("1900-01-01").cast("date"))
 
 
-def _kind(value: Column) -> Column:
-    """What a candidate is; NULL if it is no valid value of any kind."""
+def _kind(value: Column, day: Column) -> Column:
+    """What a candidate is, given the day that it may name; NULL if it is no valid value of any kind."""
     def is_a(pattern: str) -> Column:
         return value.rlike(f"^(?:{pattern})$")
 
@@ -171,14 +175,14 @@ def _kind(value: Column) -> Column:
             .when(is_a(TOKEN), F.when(value.rlike("[0-9]"), F.lit("token")))
             .when(is_a(IP6), F.when(value.rlike("[0-9]") & (F.size(F.split(value, ":+")) > 2), F.lit("ip6")))
             .when(is_a(IP), F.when(F.forall(octets, lambda o: o < 256), F.lit("ip")))
-            .when(is_a(DATE), F.when(_day(value).isNotNull(), F.lit("date")))
+            .when(is_a(DATE), F.when(day.isNotNull(), F.lit("date")))
             .when(is_a(SSN), F.when(~value.rlike("^(?:000|666|9)|-00-|-0000$"), F.lit("ssn")))
             .when(is_a(CARD), F.when(_luhn_digit(payload) == F.right(digits, F.lit(1)).try_cast("int"), F.lit("card")))
             .when(is_a(KEY), F.when(value.rlike("[a-fA-F]") & value.rlike("[0-9]"), F.lit("key")))
             .when(is_a(PHONE), F.when(F.length(digits).between(8, 15), F.lit("phone"))))
 
 
-def _numbered(value: Column, kind: Column) -> Column:
+def _numbered(value: Column, kind: Column, day: Column) -> Column:
     """The value as an array of (least, digit, radix): each written part is ``least + digit``.
 
     Radices leave valid values only: octets keep their length, security numbers
@@ -200,7 +204,7 @@ def _numbered(value: Column, kind: Column) -> Column:
                          .otherwise(part(100, o.try_cast("int"), 156)))
     area, group, serial = (F.get(F.split(value, "-").try_cast("array<int>"), F.lit(i)) for i in range(3))
     ssn = F.array(part(1, area - F.when(area > 666, 1).otherwise(0), 898), part(1, group, 99), part(1, serial, 9999))
-    day = F.pmod(_day(value), F.lit(ERA))
+    day = F.pmod(day, F.lit(ERA))
     mark = F.regexp_replace(F.regexp_extract(value, f"^(?:{TOKEN_MARKS})", 0), NO_SYMBOL, "")
     # How many symbols stay: a token's mark, a card's network, or a phone's world zone.
     stays = (F.when(kind == "token", F.length(mark)).when((kind == "phone") & value.startswith("00"), 3)
@@ -224,7 +228,7 @@ def _numbered(value: Column, kind: Column) -> Column:
                                    .otherwise(beyond_ascii(v)))))
 
 
-def _written(value: Column, kind: Column, numbers: Column) -> Column:
+def _written(value: Column, kind: Column, day: Column, numbers: Column) -> Column:
     """The new numbers in the format of the old value."""
     symbols = F.concat(numbers, F.when(kind == "card", F.array(_luhn_digit(numbers))).otherwise(F.array().cast("array<int>")))
     check = 98 - _iban_rest(numbers)
@@ -237,10 +241,10 @@ def _written(value: Column, kind: Column, numbers: Column) -> Column:
         new = _symbol(F.get(symbols, before))
         return F.when((at >= end) | old.rlike(NO_SYMBOL), old).when(old != F.lower(old), F.upper(new)).otherwise(new)
 
-    era = F.floor(_day(value) / ERA).cast("int") * ERA
+    era = F.floor(day / ERA).cast("int") * ERA
     date = F.date_add(F.lit("1900-01-01").cast("date"), era + F.get(numbers, F.lit(0)) * DATE_RADIX + F.get(numbers, F.lit(1)))
     place = _month_place(value)
-    month = F.get(F.array(*map(F.lit, MONTHS)), place - place % 12 + F.month(date) - 1)
+    month = F.get(_month_names(), place - place % 12 + F.month(date) - 1)
     month = F.when(value.rlike(r"\p{Lu}"), F.initcap(month)).otherwise(month)
     worded = F.regexp_replace(value, F.lit(r"\d{4}"), F.lpad(F.year(date).cast("string"), 4, "0"))
     worded = F.regexp_replace(F.regexp_replace(worded, F.lit(SHORT_NUMBER), F.day(date).cast("string")), F.lit(MONTH), month)
@@ -258,13 +262,16 @@ def _written(value: Column, kind: Column, numbers: Column) -> Column:
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one candidate; the candidate itself if it isn't valid."""
-    kinds = F.transform(F.array(value), lambda v: F.struct(v.alias("value"), _kind(v).alias("kind")))
-    parts = F.transform(kinds, lambda x: F.struct(x["value"], x["kind"], _numbered(x["value"], x["kind"]).alias("parts")))
+    # Each step is a lambda of its own, so what it finds is computed once and not again wherever it is used.
+    days = F.transform(F.array(value), lambda v: F.struct(v.alias("value"), F.when(v.rlike(f"^(?:{DATE})$"), _day(v)).alias("day")))
+    kinds = F.transform(days, lambda x: F.struct(x["value"], x["day"], _kind(x["value"], x["day"]).alias("kind")))
+    parts = F.transform(kinds, lambda x: F.struct(x["value"], x["day"], x["kind"],
+                                                  _numbered(x["value"], x["kind"], x["day"]).alias("parts")))
 
     def replaced(x: Column) -> Column:
         new = permuted(x["parts"]["digit"], x["parts"]["radix"], key, x["kind"])
         numbers = F.zip_with(x["parts"]["least"], new, lambda least, digit: least + digit)
-        return F.get(F.transform(F.array(numbers), lambda n: _written(x["value"], x["kind"], n)), F.lit(0))
+        return F.get(F.transform(F.array(numbers), lambda n: _written(x["value"], x["kind"], x["day"], n)), F.lit(0))
 
     return F.get(F.transform(parts, lambda x: F.when(x["kind"].isNull(), x["value"]).otherwise(replaced(x))), F.lit(0))
 
