@@ -23,6 +23,7 @@ from snapsync.session import materialize
 
 USER, STAFF, ADDRESS = 0, 1, 2
 LARGE_EDGES = 1_000_000
+TASK_EDGES = 100_000
 
 
 def _kept(rows: DataFrame, large: bool) -> DataFrame:
@@ -42,6 +43,11 @@ def _small_star(edges: DataFrame, large: bool) -> DataFrame:
     return ties.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
 
 
+def _packed(edges: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` edges in as many partitions as they fill, so that a small graph isn't written as many tiny files."""
+    return edges.coalesce(max(edges.sparkSession.sparkContext.defaultParallelism, -(-most // TASK_EDGES)))
+
+
 def _written(edges: DataFrame) -> tuple[DataFrame, dict]:
     """Edges written and read back, and an order-free digest of them, taken on the way."""
     digest = Observation()
@@ -60,7 +66,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
                              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     large = before["rows"] > LARGE_EDGES
     while before["rows"]:
-        edges, after = _written(_small_star(materialize(_large_star(edges, large), "components"), large))
+        bent = materialize(_packed(_large_star(edges, large), before["rows"]), "components")
+        edges, after = _written(_packed(_small_star(bent, large), before["rows"]))
         if after == before:
             break
         before = after
