@@ -77,24 +77,28 @@ def _cells(distinct: DataFrame, centroids: dict[int, np.ndarray], reach: float)
 
 
 def _links_in_block(cosine: float):
+    """Links between a block of a cell's own vectors and a block of all vectors in that cell, visitors included."""
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        _, _, cell, low, high = key
-        points = unit(np.stack(rows["vector"]))
-        block, home = rows["block"].to_numpy(), rows["home"].to_numpy()
-        linked = points @ points.T >= cosine
-        linked &= np.minimum.outer(home, home) == cell
-        if low != high:
-            linked &= block[:, None] != block
-        np.fill_diagonal(linked, False)
-        n_links = linked @ rows["copies"].to_numpy()
+        _, _, _, own_block, block = key
+        points, copies = unit(np.stack(rows["vector"])), rows["copies"].to_numpy()
+        own = np.flatnonzero(rows["own_block"] == own_block)
+        others = np.flatnonzero(rows["block"] == block)
+        a, b = np.nonzero(points[own] @ points[others].T >= cosine)
+        a, b = own[a], others[b]
+        a, b = a[a != b], b[a != b]
+        # Two of the cell's own vectors meet a second time with their parts swapped; a visitor is only ever the other one.
+        visits = rows["own_block"].isna().to_numpy()[b]
+        n_links = np.bincount(a, copies[b], len(rows)) + np.bincount(b[visits], copies[a[visits]], len(rows))
         root = np.arange(len(rows))
         while True:
-            lower = np.minimum(root, np.where(linked, root, len(rows)).min(axis=1))
+            lower = root.copy()
+            np.minimum.at(lower, a, root[b])
+            np.minimum.at(lower, b, root[a])
             if (lower == root).all():
                 break
             root = lower
-        node = rows["node"].to_numpy()
-        return pd.DataFrame({"node": node, "root": node[root], "n": n_links})[n_links > 0]
+        node, linked = rows["node"].to_numpy(), np.union1d(a, b)
+        return pd.DataFrame({"node": node[linked], "root": node[root[linked]], "n": n_links[linked].astype(np.int64)})
     return compare
 
 
@@ -126,11 +130,24 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE, id_col: s
 
     placed = materialize(_cells(distinct, centroids, float(np.sqrt(2 - 2 * cosine))), "vectors")
     cell = ["label", "dims", "cell"]
-    blocks = placed.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
-    blocked = placed.join(blocks, cell).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    paired = (blocked.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-    found = materialize(paired.groupBy(*cell, "low", "high")
+    is_own = F.col("home") == F.col("cell")
+    blocks = placed.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"),
+                                       F.ceil(F.count_if(is_own) / BLOCK_ROWS).alias("own_blocks"))
+    # A cell's own vectors meet all vectors in it; visitors don't meet each other, as another cell compares them.
+    blocked = (placed.join(blocks.where("own_blocks > 0"), cell)
+               .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+               .withColumn("own_block", F.when(is_own, F.pmod(F.xxhash64("node"), "own_blocks"))))
+
+    def meetings(count: str, own_block: Column, block: Column) -> Column:
+        numbers = F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1)
+        return F.transform(numbers, lambda i: F.struct(F.coalesce(own_block, i).alias("i"), F.coalesce(block, i).alias("j")))
+
+    free = F.lit(None).cast("bigint")
+    as_other = meetings("own_blocks", free, F.col("block"))
+    as_own = F.when(is_own, meetings("blocks", F.col("own_block"), free)).otherwise(F.array())
+    paired = (blocked.withColumn("pair", F.explode(F.array_union(as_other, as_own)))
+              .select(*cell, "pair.i", "pair.j", "node", "copies", "vector", "block", "own_block"))
+    found = materialize(paired.groupBy(*cell, "i", "j")
                         .applyInPandas(_links_in_block(cosine), "node bigint, root bigint, n bigint"), "vectors")
 
     components = (connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
