@@ -1,16 +1,19 @@
 """Parallel page fetcher for a tracker feed served in offset pages.
 
 A Python data source (``spark.read.format("tracker_pages")``): the driver
-fetches page 0 once to learn ``total_count``, then splits the offsets
-``0, size, 2*size, ...`` into input partitions, and executors fetch their
-pages concurrently.  Every row is one landing: offset, the total that this page
+fetches page 0 once to learn ``total_count``, then deals the offsets
+``0, size, 2*size, ...`` out to input partitions, and executors fetch their
+pages concurrently.  A page that the tracker doesn't have gives no row, and
+``feed_completeness`` then counts it as missing; any other failure ends the
+fetch.  Every row is one landing: offset, the total that this page
 reported (the first page's if it can't be read), fetch time and the raw body, ready for ``snapsync.sources.pages``.
 
 Options:
 - ``url``: page address with ``{offset}`` and ``{limit}`` placeholders
   (``http(s)://`` or ``file://``); filters such as the work-order scope go
   into the query string here.
-- ``page_size`` (default 100), ``pages_per_partition`` (default 16).
+- ``page_size`` (default 100), ``pages_per_partition`` (default 16; more when
+  the feed would need over ``MOST_PARTITIONS`` partitions).
 - ``header.<Name>``: request headers, e.g. an API key; they are sent as
   given and never logged.
 """
@@ -20,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import sys
+import urllib.error
 import urllib.request
 from collections.abc import Iterator
 from xml.etree import ElementTree
@@ -32,6 +36,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from snapsync.sources.merged_table import MergedTable
 
+#: A feed is fetched by at most so many tasks; the number of pages isn't limited.
+MOST_PARTITIONS = 400
 #: What a fetch finds out about a page.
 ATTEMPT = {"page_offset": pa.int64(), "total_count": pa.int64(), "fetched_at": pa.timestamp("us", "UTC"),
            "body": pa.string(), "problem": pa.string()}
@@ -55,11 +61,17 @@ def _fetch(url: str, headers: dict, timeout: float = 60.0) -> bytes:
         return resp.read()
 
 
-class OffsetRange(InputPartition):
-    def __init__(self, first: int, count: int):
-        super().__init__((first, count))
-        self.first = first
-        self.count = count
+def _is_absent(error: urllib.error.URLError) -> bool:
+    """Whether the tracker answered that there is no such page."""
+    return getattr(error, "code", None) in (404, 410) or isinstance(error.reason, FileNotFoundError)
+
+
+class PageNumbers(InputPartition):
+    """Every ``step``-th page from ``first``, so that pages missing at the end of a feed are shared out evenly."""
+
+    def __init__(self, first: int, pages: int, step: int):
+        super().__init__((first, pages, step))
+        self.numbers = range(first, pages, step)
 
 
 class TrackerPagesReader(DataSourceReader):
@@ -78,15 +90,22 @@ class TrackerPagesReader(DataSourceReader):
 
     def partitions(self):
         pages = max(1, math.ceil(self.total / self.size))
-        return [OffsetRange(p, min(self.per_partition, pages - p)) for p in range(0, pages, self.per_partition)]
+        partitions = min(math.ceil(pages / self.per_partition), MOST_PARTITIONS)
+        return [PageNumbers(p, pages, partitions) for p in range(partitions)]
 
-    def read(self, partition: OffsetRange):
-        for p in range(partition.first, partition.first + partition.count):
+    def read(self, partition: PageNumbers):
+        for p in partition.numbers:
             offset = p * self.size
-            body = _fetch(self._page_url(offset), self.headers)
+            try:
+                body = _fetch(self._page_url(offset), self.headers)
+            except urllib.error.URLError as error:
+                if _is_absent(error):
+                    continue
+                raise
             total = reported_total(body)
-            yield (offset, self.total if total is None else total, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                   body.decode("utf-8"))
+            row = [offset, self.total if total is None else total, dt.datetime.now(dt.timezone.utc), body.decode("utf-8")]
+            # One page a batch, so that a task holds one body however many pages it fetches.
+            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, ATTEMPT.values())], list(ATTEMPT)[:len(row)])
 
 
 class TrackerPagesSource(DataSource):
@@ -115,7 +134,7 @@ def fetch_pages(spark: SparkSession, url: str, page_size: int = 100, headers: di
 
 
 def land_pages(spark: SparkSession, url: str, target: str, **kwargs) -> DataFrame:
-    """Fetch every page once and write the landings, so later reads never fetch again."""
+    """Fetch every page that the tracker has once and write the landings, so later reads never fetch again."""
     fetch_pages(spark, url, **kwargs).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 

@@ -75,3 +75,16 @@ def test_fetcher_reads_every_page_once(spark, total, pages):
     assert {r["total_count"] for r in rows} == {total}
     records = P.page_records(got, P.USERS)
     assert records.count() == total
+
+
+def test_a_page_that_the_tracker_lacks_keeps_no_other_from_landing(spark):
+    from snapsync.sources.tracker_pages import land_pages
+    folder = tempfile.mkdtemp(prefix="served-")
+    # Made-up user pages: the feed reports far more records than it has pages for, and one page in between is gone.
+    for offset in (0, 200, 300):
+        with open(os.path.join(folder, f"{offset}.xml"), "w", encoding="utf-8") as f:
+            f.write(f'<users total_count="500000"><user><id>{offset}</id></user></users>')
+    landed = land_pages(spark, f"file://{folder}/{{offset}}.xml", os.path.join(folder, "landed"))
+    assert sorted(tuple(r) for r in landed.select("page_offset", "total_count").collect()) == [
+        (0, 500000), (200, 500000), (300, 500000)]
+    assert sorted(r["id"] for r in P.page_records(landed, P.USERS).select("id").collect()) == ["0", "200", "300"]
