@@ -16,6 +16,20 @@ from pyspark.sql import functions as F
 
 from snapsync.session import materialize
 
+#: Rows that one task of a large join sorts at a time.
+ROWS_PER_TASK = 250_000
+
+
+def in_parts(df: DataFrame, rows: int, key: str) -> DataFrame:
+    """``df`` split by ``key`` into as many parts as a join of ``rows`` rows needs.
+
+    Adaptive execution sizes the tasks of a join by compressed bytes, so rows
+    that compress well meet in few tasks, whose memory then grows with the
+    table.  Joins of few rows are left to it.  Give both sides the same ``rows``.
+    """
+    parts = -(-rows // ROWS_PER_TASK)
+    return df.repartition(parts, key) if parts > df.sparkSession.sparkContext.defaultParallelism else df
+
 
 def hot_keys(df: DataFrame, key: str, hot_share: float = 0.01) -> list:
     """Keys holding more than ``hot_share`` of the non-NULL rows (at most ``1 / hot_share``)."""
@@ -40,19 +54,21 @@ def hot_keys_by_column(df: DataFrame, keys: list[str], hot_share: float = 0.01)
 
 
 def split_hot_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                   hot_share: float = 0.01, hot: list | None = None) -> DataFrame:
+                   hot_share: float = 0.01, hot: list | None = None, rows: int = 0) -> DataFrame:
     """``fact.join(dim, key, how)`` with hot fact keys joined against a broadcast.
 
     ``dim`` must hold each key at most once (a dimension keyed by ``key``),
     which bounds the broadcast side by the number of hot keys.  Supports
-    inner, left, left_semi and left_anti joins.
+    inner, left, left_semi and left_anti joins.  ``rows`` is about how many
+    facts there are, if known: many are joined in parts (``in_parts``).
     """
     hot = hot_keys(fact, key, hot_share) if hot is None else hot
     if not hot:
-        return fact.join(dim, key, how)
+        return in_parts(fact, rows, key).join(in_parts(dim, rows, key), key, how)
     is_hot = F.col(key).isin(hot)
     hot_part = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
-    cold_part = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
+    cold_part = (in_parts(fact.where(~is_hot | F.col(key).isNull()), rows, key)
+                 .join(in_parts(dim.where(~is_hot), rows, key), key, how))
     return hot_part.unionByName(cold_part)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsync import schemas
-from snapsync.operators.joins import hot_keys_by_column, split_hot_join
+from snapsync.operators.joins import hot_keys_by_column, in_parts, split_hot_join
 
 IMPORT_SUFFIX = " Imported from tracker."
 
@@ -37,8 +37,9 @@ def enrich_entries(entries: DataFrame, users: DataFrame, staff: DataFrame, issue
     iss = issues.select(F.col("id").alias("issue_id"), "work_order_id")
     pending = pending_entries(entries)
     hot = hot_keys_by_column(pending, ["issue_id", "user_id"])
-    with_issue = split_hot_join(pending, iss, "issue_id", "inner", hot=hot["issue_id"])
-    return (split_hot_join(with_issue, names, "user_id", "left", hot=hot["user_id"])
+    rows = pending.count()
+    with_issue = split_hot_join(pending, iss, "issue_id", "inner", hot=hot["issue_id"], rows=rows)
+    return (split_hot_join(with_issue, names, "user_id", "left", hot=hot["user_id"], rows=rows)
             .select("id", "work_order_id", F.col("spent_on").alias("work_date"), "hours", "who", "comments"))
 
 
@@ -55,10 +56,17 @@ def next_ledger_base(ledger: DataFrame, entries: DataFrame) -> int:
 
 
 def new_ledger_rows(enriched: DataFrame, ledger: DataFrame, base_id: int,
-                    suffix: str = IMPORT_SUFFIX) -> DataFrame:
-    """One ledger row per enriched entry the ledger does not already hold."""
+                    suffix: str = IMPORT_SUFFIX, rows: int = 0) -> DataFrame:
+    """One ledger row per enriched entry the ledger does not already hold.
+
+    ``rows`` is about how many entries there are, if known; with many entries
+    or ledger rows, both are compared in parts of bounded size.
+    """
+    rows = max(rows, ledger.count())
     held = ledger.where(F.col("source_entry_id").isNotNull()).select(F.col("source_entry_id").alias("id"))
-    return (enriched.join(held, "id", "left_anti")
+    # An anti join would be moved below the enrichment, past the parts and into each of its branches.
+    held = in_parts(held, rows, "id").distinct().withColumn("__held", F.lit(True))
+    return (in_parts(enriched, rows, "id").join(held, "id", "left").where(F.col("__held").isNull())
             .select((F.lit(base_id + 1).cast("bigint") + F.col("id")).alias("id"), "work_order_id", "work_date",
                     "hours", "who", F.concat(F.col("comments"), F.lit(suffix)).alias("notes"),
                     F.col("id").alias("source_entry_id")))

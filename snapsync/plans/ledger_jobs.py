@@ -34,7 +34,7 @@ def enriched_pending_entries(spark: SparkSession, base: str) -> DataFrame:
 
 def _new_rows(t: Tables) -> DataFrame:
     ledger, entries = t.table("work_ledger"), t.table("mirror_entries")
-    return L.new_ledger_rows(_enriched(t), ledger, L.next_ledger_base(ledger, entries))
+    return L.new_ledger_rows(_enriched(t), ledger, L.next_ledger_base(ledger, entries), rows=entries.count())
 
 
 def new_ledger_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -101,8 +101,8 @@ def apply_feeds(run: RunFolder, t: Tables, pages: dict[str, DataFrame], versions
     final = entries
     if complete:
         enriched = L.enrich_entries(entries, users, staff, issues)
-        added = run.write("_ledger_added", L.new_ledger_rows(enriched, ledger, L.next_ledger_base(ledger, entries)),
-                          {"rows": _count()})
+        new = L.new_ledger_rows(enriched, ledger, L.next_ledger_base(ledger, entries), rows=entries.count())
+        added = run.write("_ledger_added", new, {"rows": _count()})
         counts["ledger_added"] = run.metrics["_ledger_added"]["rows"]
         ledger = ledger.unionByName(added)
         final = L.mark_posted(entries, ledger)
