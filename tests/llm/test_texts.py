@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -123,6 +124,38 @@ def test_a_token_store_returns_what_was_written(spark, docs, library, monkeypatc
     assert token_store.read_store(spark, empty).count() == 0
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return token_store.TextEncoder(open(tokenizer_file(), encoding="utf-8").read())
+
+
+def test_texts_cut_into_pieces_have_the_librarys_ids(encoder, library):
+    parts = ["a", "Re", "s", "'", "'s", "'ll", " ", "  ", "\n", "\r\n", "\t", "\x00", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "é", "ß", "п", "²",
+             "€", "×", "“", "\u0301", "東", "한국", "हि", "🙂", ".", "!", "_", "1", "23", "<|", "<|endoftext|>"]
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(parts, n)) for n in rng.integers(0, 12, 5000)]
+    texts += [f"{chr(c)}, {chr(c)} a{chr(c)}'s  " for c in range(0x80, 0x800)]
+    assert encoder.encode_all(texts) == [bpe.packed(library.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert encoder.encode_all([]) == [] and encoder.encode_all(["", ""]) == [b"", b""]
+
+
+def test_new_words_reach_the_library_many_at_once(encoder, library):
+    text = " ".join("".join("abcdefghij"[int(d)] for d in str(n)) + "," * (n % 2) for n in range(10_000, 14_000))
+    calls = Counter()
+
+    def count(frame, event, called):
+        if event == "c_call" and called.__name__ in ("tokenize", "encode", "encode_batch", "encode_batch_fast"):
+            calls[type(called.__self__).__module__] += 1
+
+    sys.setprofile(count)
+    try:
+        ids = encoder.encode_all([text])
+    finally:
+        sys.setprofile(None)
+    assert ids == [bpe.packed(library.encode(text, add_special_tokens=False).ids)]
+    assert 0 < sum(n for module, n in calls.items() if module.startswith("tokenizers")) < 100
+
+
 def test_planes_round_trip_over_block_borders():
     import zstandard
     for n in (0, 1, token_store.BLOCK_IDS, 2 * token_store.BLOCK_IDS + 5):
